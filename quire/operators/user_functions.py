@@ -22,10 +22,17 @@ import functools
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+import quire
+
+# Functions from this package travel to the executors by value, so Python
+# workers need no installed copy of the package to run them.
+cloudpickle.register_pickle_by_value(quire)
+
 
 def map_rows(df: DataFrame, column: str, fn: Callable, return_type: DataType | str, name: str = "value") -> DataFrame:
     """Add ``name`` = ``fn(value)`` for every value of ``column``."""

@@ -273,3 +273,173 @@ def chapter_lists(spark: SparkSession, folder: str) -> DataFrame:
     return chapters.groupBy("book").agg(F.array_sort(F.collect_list("chapter")).alias("chapters")).withColumn(
         "chapter_count", F.size("chapters")
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named after the input tables) stating what
+# the jobs above return; the tests compare each job with it.
+# ---------------------------------------------------------------------------
+
+# Parse of every line with both rule sets: fields split the Java way, the
+# status, the two integer fields and the trimmed book and body.
+PARSED_VERSE_LINES_CTE = r"""
+parts AS (
+  SELECT file, line_no, line, lower(line) AS l,
+         regexp_split_to_array(lower(line), '[ \t\n\x0B\f\r]*\|[ \t\n\x0B\f\r]*') AS p
+  FROM verse_lines
+),
+fields AS (
+  SELECT file, line_no, line,
+         CASE WHEN strpos(l, '|') = 0 THEN [l]
+              ELSE p[1 : len(p) + 1 - coalesce(list_position(list_reverse(list_transform(p, lambda x: x <> '')), true), len(p) + 1)]
+         END AS f
+  FROM parts
+),
+typed AS (
+  SELECT file, line_no, line, f, len(f) AS n,
+         CASE WHEN regexp_full_match(f[2], '[+-]?[0-9]+') THEN TRY_CAST(f[2] AS INTEGER) END AS ch,
+         CASE WHEN regexp_full_match(f[3], '[+-]?[0-9]+') THEN TRY_CAST(f[3] AS INTEGER) END AS vs
+  FROM fields
+),
+parsed AS (
+  SELECT *,
+         CASE WHEN n = 0 THEN 'skip' WHEN n >= 4 AND ch IS NOT NULL AND vs IS NOT NULL THEN 'ok' ELSE 'bad' END AS status,
+         regexp_replace(f[1], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS tbook,
+         regexp_replace(f[4], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS tbody
+  FROM typed
+)"""
+
+CURRENT_VERSES_CTE = (
+    PARSED_VERSE_LINES_CTE
+    + r""",
+current_verses AS (
+  SELECT book, chapter, verse, body FROM (
+    SELECT f[1] AS book, ch AS chapter, vs AS verse, f[4] AS body,
+           row_number() OVER (PARTITION BY f[1], ch, vs ORDER BY file DESC, line_no DESC) AS rn
+    FROM parsed WHERE status = 'ok')
+  WHERE rn = 1
+)"""
+)
+
+PARSED_LINES_SQL = (
+    "WITH"
+    + PARSED_VERSE_LINES_CTE
+    + """
+SELECT file, line_no, status = 'ok' AS ok,
+       CASE WHEN status = 'ok' THEN f[1] END AS book,
+       CASE WHEN status = 'ok' THEN ch END AS chapter,
+       CASE WHEN status = 'ok' THEN vs END AS verse,
+       CASE WHEN status = 'ok' THEN f[4] END AS body
+FROM parsed"""
+)
+
+TRIMMED_PARSED_LINES_SQL = (
+    "WITH"
+    + PARSED_VERSE_LINES_CTE
+    + """
+SELECT file, line_no, status,
+       CASE WHEN status = 'ok' THEN tbook END AS book,
+       CASE WHEN status = 'ok' THEN ch END AS chapter,
+       CASE WHEN status = 'ok' THEN vs END AS verse,
+       CASE WHEN status = 'ok' THEN tbody END AS body
+FROM parsed"""
+)
+
+LINES_PER_FILE_SQL = "SELECT file, count(*) AS lines FROM verse_lines GROUP BY file"
+
+LOAD_REPORT_SQL = (
+    "WITH"
+    + PARSED_VERSE_LINES_CTE
+    + """,
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY f[1], ch, vs ORDER BY file DESC, line_no DESC) AS rn
+  FROM parsed WHERE status = 'ok'
+)
+SELECT p.file, count(*) AS lines,
+       count(*) FILTER (WHERE status = 'skip') AS skipped,
+       count(*) FILTER (WHERE status = 'bad') AS malformed,
+       count(*) FILTER (WHERE status = 'ok') AS loaded,
+       coalesce(max(s.surviving), 0) AS surviving
+FROM parsed p
+LEFT JOIN (SELECT file, count(*) AS surviving FROM ranked WHERE rn = 1 GROUP BY file) s ON s.file = p.file
+GROUP BY p.file"""
+)
+
+CURRENT_VERSES_SQL = "WITH" + CURRENT_VERSES_CTE + "\nSELECT * FROM current_verses"
+
+CHAPTER_TABLE_SQL = (
+    "WITH"
+    + PARSED_VERSE_LINES_CTE
+    + """
+SELECT book, chapter, verse, body FROM (
+  SELECT tbook AS book, ch AS chapter, vs AS verse, tbody AS body,
+         row_number() OVER (PARTITION BY tbook, ch ORDER BY vs DESC, file DESC, line_no DESC) AS rn
+  FROM parsed WHERE status = 'ok')
+WHERE rn = 1"""
+)
+
+KEY_CONFLICTS_SQL = (
+    "WITH"
+    + PARSED_VERSE_LINES_CTE
+    + """
+SELECT book, chapter, verse, writes, bodies, first_file, first_line_no, last_file, last_line_no FROM (
+  SELECT f[1] AS book, ch AS chapter, vs AS verse, count(*) AS writes, count(DISTINCT f[4]) AS bodies,
+         arg_min(file, (file, line_no)) AS first_file, arg_min(line_no, (file, line_no)) AS first_line_no,
+         arg_max(file, (file, line_no)) AS last_file, arg_max(line_no, (file, line_no)) AS last_line_no
+  FROM parsed WHERE status = 'ok'
+  GROUP BY 1, 2, 3)
+WHERE bodies >= 2"""
+)
+
+CHAPTER_LOSSES_SQL = (
+    "WITH"
+    + PARSED_VERSE_LINES_CTE
+    + """
+SELECT tbook AS book, ch AS chapter, count(*) AS lines, count(DISTINCT vs) AS verses,
+       max(vs) AS kept_verse, count(DISTINCT vs) - 1 AS lost
+FROM parsed WHERE status = 'ok'
+GROUP BY 1, 2"""
+)
+
+UNMATCHED_CODES_SQL = (
+    "WITH"
+    + CURRENT_VERSES_CTE
+    + """
+SELECT book, count(*) AS verses FROM current_verses
+WHERE book NOT IN (SELECT lower(code) FROM book_codes)
+GROUP BY book"""
+)
+
+VERSES_WITH_NAMES_SQL = (
+    "WITH"
+    + CURRENT_VERSES_CTE
+    + r"""
+SELECT v.book, v.chapter, v.verse, v.body,
+       regexp_replace(c.name, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g') AS name
+FROM current_verses v LEFT JOIN book_codes c ON lower(c.code) = v.book"""
+)
+
+FIRST_VERSES_SQL = (
+    "WITH"
+    + CURRENT_VERSES_CTE
+    + """
+SELECT CAST(row_number() OVER (ORDER BY book, chapter, verse) AS INTEGER) AS pos, book, chapter, verse, body
+FROM current_verses ORDER BY book, chapter, verse LIMIT 20"""
+)
+
+CHAPTER_SUMMARY_SQL = (
+    "WITH"
+    + CURRENT_VERSES_CTE
+    + """
+SELECT book, chapter, count(DISTINCT verse) AS verses, max(verse) AS max_verse,
+       max(verse) - count(DISTINCT verse) AS gaps
+FROM current_verses GROUP BY book, chapter"""
+)
+
+CHAPTER_LISTS_SQL = (
+    "WITH"
+    + CURRENT_VERSES_CTE
+    + """
+SELECT book, list_sort(list(DISTINCT chapter)) AS chapters, CAST(count(DISTINCT chapter) AS INTEGER) AS chapter_count
+FROM current_verses GROUP BY book"""
+)
