@@ -56,3 +56,7 @@ def key_value_drop_reload(spark: SparkSession, folder: str) -> DataFrame:
     rows = code_pairs(spark, folder)
     drop_reload(rows, space)
     return keyed.table_scan(spark, drop_reload(rows, space))
+
+
+# Reference SQL (DuckDB): the table after either refresh.
+CODE_PAIRS_SQL = "SELECT code AS key, name AS value FROM book_codes"

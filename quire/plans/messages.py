@@ -222,3 +222,110 @@ def word_counts_by_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     current = current_messages(read_message_writes(spark, folder), ["ch", "cu", "dt"])
     labeled = current.withColumn("label", sentiment_label()).where(F.col("label").isNotNull())
     return count_words(explode_words(labeled, "body", ["label"], lowercase=True), ["label"])
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the default parameters; the tests compare each
+# job with it.
+# ---------------------------------------------------------------------------
+
+_WRITES_CTE = """
+writes AS (SELECT DISTINCT * FROM message_writes),
+cur_ccd AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY ch, cu, dt ORDER BY batch_no DESC, seq DESC) AS rn
+    FROM writes WHERE ch IS NOT NULL AND cu IS NOT NULL AND dt IS NOT NULL)
+  WHERE rn = 1
+)"""
+
+
+def _latest_sql(key: list[str]) -> str:
+    not_null = " AND ".join(f"{k} IS NOT NULL" for k in key)
+    part = ", ".join(key)
+    return (
+        "SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER "
+        f"(PARTITION BY {part} ORDER BY batch_no DESC, seq DESC) AS rn FROM writes WHERE {not_null}) WHERE rn = 1"
+    )
+
+
+FANOUT_TABLES_SQL = (
+    "WITH"
+    + _WRITES_CTE
+    + "\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT {shape} AS shape, batch_no, seq, body, dt, ch, cu, sent FROM ({_latest_sql(pk + ck)})"
+        for shape, (pk, ck) in SHAPES.items()
+    )
+)
+
+SURVIVOR_COUNTS_SQL = (
+    "WITH"
+    + _WRITES_CTE
+    + "\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT {shape} AS shape, "
+        f"count(*) FILTER (WHERE {' AND '.join(k + ' IS NOT NULL' for k in pk + ck)}) AS accepted, "
+        f"count(*) FILTER (WHERE NOT ({' AND '.join(k + ' IS NOT NULL' for k in pk + ck)})) AS rejected, "
+        f"count(DISTINCT ({', '.join(pk + ck)})) FILTER (WHERE {' AND '.join(k + ' IS NOT NULL' for k in pk + ck)}) AS rows, "
+        f"accepted - rows AS overwritten FROM writes"
+        for shape, (pk, ck) in SHAPES.items()
+    )
+)
+
+LATEST_MESSAGES_SQL = "WITH" + _WRITES_CTE + "\nSELECT batch_no, seq, body, dt, ch, cu, sent FROM cur_ccd"
+
+CHANNEL_TIMELINE_SQL = (
+    "WITH"
+    + _WRITES_CTE
+    + ",\ncur AS ("
+    + _latest_sql(["ch", "dt"])
+    + """)
+SELECT CAST(row_number() OVER (ORDER BY dt) AS INTEGER) AS pos, dt, batch_no, seq, body, cu, sent
+FROM cur WHERE ch = 'app'"""
+)
+
+CHANNEL_CUSTOMER_TIMELINE_SQL = (
+    "WITH"
+    + _WRITES_CTE
+    + """
+SELECT CAST(row_number() OVER (ORDER BY cu, dt) AS INTEGER) AS pos, cu, dt, batch_no, seq, body, sent
+FROM cur_ccd WHERE ch = 'app'"""
+)
+
+DISTINCT_WRITES_SQL = "SELECT DISTINCT * FROM message_writes"
+
+KEY_ERRORS_SQL = (
+    "WITH"
+    + _WRITES_CTE
+    + """
+SELECT batch_no, seq,
+       concat_ws(',', CASE WHEN dt IS NULL THEN 'dt' END, CASE WHEN ch IS NULL THEN 'ch' END,
+                 CASE WHEN cu IS NULL THEN 'cu' END) AS missing
+FROM writes WHERE dt IS NULL OR ch IS NULL OR cu IS NULL"""
+)
+
+MESSAGES_IN_RANGE_SQL = (
+    "WITH"
+    + _WRITES_CTE
+    + """
+SELECT batch_no, seq, body, dt, ch, cu, sent FROM cur_ccd
+WHERE ch = 'app' AND dt BETWEEN '20260201' AND '20260228'"""
+)
+
+SENTIMENT_BY_CHANNEL_DAY_SQL = (
+    "WITH" + _WRITES_CTE + "\nSELECT ch, dt, sent, count(*) AS messages FROM cur_ccd GROUP BY ch, dt, sent"
+)
+
+WORD_COUNTS_BY_SENTIMENT_SQL = (
+    "WITH"
+    + _WRITES_CTE
+    + r""",
+labeled AS (
+  SELECT lower(trim(sent)) AS label, body FROM cur_ccd WHERE lower(trim(sent)) IN ('pos', 'neg')
+),
+words AS (
+  SELECT label, unnest(list_filter(regexp_split_to_array(lower(body), '[ \t\n\x0B\f\r]+'), lambda w: w <> '')) AS word
+  FROM labeled
+)
+SELECT label, word, count(*) AS count FROM words GROUP BY label, word"""
+)

@@ -173,3 +173,57 @@ def history(spark: SparkSession, folder: str) -> DataFrame:
         F.max("write_no").alias("last_write_no"),
     )
     return agg.select("id", "writes", F.transform("_named", lambda s: s["name"]).alias("names"), "last_write_no")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the default parameters; the tests compare each
+# job with it.
+# ---------------------------------------------------------------------------
+
+_PEOPLE_CTE = """
+people AS (
+  SELECT id, name, birth_date FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY write_no DESC) AS rn
+    FROM person_writes WHERE id IS NOT NULL)
+  WHERE rn = 1
+)"""
+
+CURRENT_PEOPLE_SQL = "WITH" + _PEOPLE_CTE + "\nSELECT * FROM people"
+
+PEOPLE_AFTER_INSERTS_SQL = (
+    "WITH"
+    + _PEOPLE_CTE
+    + """
+SELECT * FROM people WHERE id NOT IN (1, 2, 3)
+UNION ALL
+SELECT * FROM (VALUES (1, 'Ira Demo', NULL::TIMESTAMPTZ), (2, 'Remy Demo', NULL), (3, 'Sam Demo', NULL)) t(id, name, birth_date)"""
+)
+
+BORN_BEFORE_SQL = "WITH" + _PEOPLE_CTE + "\nSELECT * FROM people WHERE birth_date < TIMESTAMPTZ '1970-01-01 00:00:00+00'"
+
+ID_LOOKUP_SQL = "WITH" + _PEOPLE_CTE + "\nSELECT id FROM people WHERE id = 45"
+
+NAME_LOOKUP_SQL = (
+    "WITH" + _PEOPLE_CTE + "\nSELECT * FROM people WHERE name = (SELECT name FROM people ORDER BY id LIMIT 1)"
+)
+
+PROJECTION_SQL = "WITH" + _PEOPLE_CTE + "\nSELECT id, name FROM people"
+
+FORMATTED_PEOPLE_SQL = (
+    "WITH"
+    + _PEOPLE_CTE
+    + """
+SELECT id, 'Person{id=' || id || ', name=' || coalesce(name, 'null') || ', birthDate='
+       || coalesce(strftime(birth_date AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S'), 'null') || '}' AS text
+FROM people"""
+)
+
+STAMPED_PEOPLE_SQL = (
+    "WITH" + _PEOPLE_CTE + "\nSELECT id, name, TIMESTAMPTZ '2026-03-02 00:00:00+00' AS stamped FROM people"
+)
+
+HISTORY_SQL = """
+SELECT id, count(*) AS writes,
+       coalesce(list(name ORDER BY write_no) FILTER (WHERE name IS NOT NULL), []) AS names,
+       max(write_no) AS last_write_no
+FROM person_writes WHERE id IS NOT NULL GROUP BY id"""

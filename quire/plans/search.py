@@ -19,6 +19,7 @@ from quire.functions.text import word_count
 from quire.operators import keyed, search
 from quire.operators.ordering import top_k
 from quire.operators.words import count_words, explode_words, remove_stop_words
+from quire.plans import verses as verses_sql
 from quire.plans.verses import book_names, current_verses, read_book_codes, read_verse_lines
 from quire.sources.readers import read_table
 
@@ -135,3 +136,89 @@ def verse_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def book_word_frequencies(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences of each white-space separated word per book."""
     return count_words(explode_words(_verses(spark, folder), "body", ["book"]), ["book"])
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the default parameters; the tests compare each
+# job with it.
+# ---------------------------------------------------------------------------
+
+_VERSE_CTE = verses_sql.CURRENT_VERSES_CTE + r""",
+tokenized AS (
+  SELECT *, regexp_extract_all(body, '[\p{L}\p{N}_]+(?:[''’.][\p{L}\p{N}_]+)*') AS tokens
+  FROM current_verses
+),
+hits AS (
+  SELECT book, chapter, verse, body FROM tokenized
+  WHERE len(list_filter(tokens, lambda t: t LIKE '%thr%')) > 0
+),
+busiest AS (
+  SELECT book FROM current_verses GROUP BY book ORDER BY count(*) DESC, book LIMIT 1
+),
+book_hits AS (
+  SELECT * FROM hits WHERE book IN (SELECT book FROM busiest)
+),
+hit_words AS (
+  SELECT unnest(list_filter(regexp_split_to_array(body, '[ \t\n\x0B\f\r]+'), lambda w: w <> '')) AS word
+  FROM book_hits
+)"""
+
+WILDCARD_HITS_SQL = "WITH" + _VERSE_CTE + "\nSELECT * FROM hits"
+
+TERM_HITS_SQL = (
+    "WITH"
+    + _VERSE_CTE
+    + """
+SELECT book, chapter, verse, body FROM tokenized
+WHERE list_contains(tokens, 'the') AND book IN (SELECT book FROM busiest)"""
+)
+
+BOOK_WILDCARD_HITS_SQL = "WITH" + _VERSE_CTE + "\nSELECT * FROM book_hits"
+
+HITS_PER_BOOK_SQL = "WITH" + _VERSE_CTE + "\nSELECT book, count(*) AS hits FROM hits GROUP BY book"
+
+HITS_PER_BOOK_NAME_SQL = (
+    "WITH"
+    + _VERSE_CTE
+    + r"""
+SELECT regexp_replace(c.name, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g') AS name, count(*) AS hits
+FROM hits h LEFT JOIN book_codes c ON lower(c.code) = h.book
+GROUP BY 1"""
+)
+
+HIT_WORD_COUNTS_SQL = "WITH" + _VERSE_CTE + "\nSELECT word, count(*) AS count FROM hit_words GROUP BY word"
+
+HIT_LENGTHS_SQL = (
+    "WITH"
+    + _VERSE_CTE
+    + r"""
+SELECT book, chapter, verse,
+       CAST(len(list_filter(regexp_split_to_array(body, '[ \t\n\x0B\f\r]+'), lambda w: w <> '')) AS INTEGER) AS words
+FROM book_hits"""
+)
+
+TOP_HIT_WORDS_SQL = (
+    "WITH"
+    + _VERSE_CTE
+    + """
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, word) AS INTEGER) AS pos, word, count(*) AS count
+FROM hit_words WHERE lower(word) NOT IN (SELECT word FROM stop_words)
+GROUP BY word ORDER BY count(*) DESC, word LIMIT 20"""
+)
+
+VERSE_TOKENS_SQL = (
+    "WITH"
+    + _VERSE_CTE
+    + "\nSELECT book, chapter, verse, tokens, CAST(len(tokens) AS INTEGER) AS token_count FROM tokenized"
+)
+
+BOOK_WORD_COUNTS_SQL = (
+    "WITH"
+    + _VERSE_CTE
+    + r""",
+words AS (
+  SELECT book, unnest(list_filter(regexp_split_to_array(body, '[ \t\n\x0B\f\r]+'), lambda w: w <> '')) AS word
+  FROM current_verses
+)
+SELECT book, word, count(*) AS count FROM words GROUP BY book, word"""
+)

@@ -51,3 +51,16 @@ def starter_steps(values: DataFrame, column: str) -> DataFrame:
 def starter_transforms(spark: SparkSession, folder: str) -> DataFrame:
     """The starter job over the non-null person ids of the person writes."""
     return starter_steps(read_table(spark, folder, "person_writes"), "id")
+
+
+# Reference SQL (DuckDB) stating the starter job's result.
+STARTER_STEPS_SQL = """
+WITH ids AS (SELECT CAST(id AS HUGEINT) AS x FROM person_writes WHERE id IS NOT NULL),
+flat AS (SELECT x * 9 * k AS v FROM ids, (VALUES (1), (2), (3)) t(k))
+SELECT (SELECT count(*) FROM ids) AS input_rows,
+       (SELECT CAST(sum(x) AS DECIMAL(38,0)) FROM ids) AS input_sum,
+       (SELECT CAST(sum(x * 9) AS DECIMAL(38,0)) FROM ids) AS mapped_sum,
+       (SELECT count(*) FROM flat) AS flat_rows,
+       (SELECT CAST(sum(v) AS DECIMAL(38,0)) FROM flat) AS flat_sum,
+       (SELECT count(DISTINCT v) FROM flat) AS distinct_rows,
+       (SELECT CAST(sum(DISTINCT v) AS DECIMAL(38,0)) FROM flat) AS distinct_sum"""
