@@ -35,11 +35,25 @@ cloudpickle.register_pickle_by_value(quire)
 
 
 def map_rows(df: DataFrame, column: str, fn: Callable, return_type: DataType | str, name: str = "value") -> DataFrame:
-    """Add ``name`` = ``fn(value)`` for every value of ``column``."""
+    """Add ``name`` = ``fn(value)`` for every value of ``column``.
 
-    @F.pandas_udf(return_type)
+    With a struct return type, ``fn`` returns a dict per value (a record).
+    Null inputs are not passed to ``fn``; they give a null value, or a record
+    of nulls for a struct return type.
+    """
+    out_type = return_type if isinstance(return_type, DataType) else DataType.fromDDL(return_type)
+    record = isinstance(out_type, StructType)
+    fields = out_type.fieldNames() if record else []
+
+    def one(v):
+        return None if v is None or (isinstance(v, float) and pd.isna(v)) else fn(v)
+
+    @F.pandas_udf(out_type)
     def apply(values: pd.Series) -> pd.Series:
-        return values.map(lambda v: None if v is None or (isinstance(v, float) and pd.isna(v)) else fn(v))
+        results = [one(v) for v in values]
+        if record:
+            return pd.DataFrame([r if r is not None else {} for r in results], columns=fields)
+        return pd.Series(results)
 
     return df.withColumn(name, apply(F.col(column)))
 
@@ -96,6 +110,5 @@ def reduce_values(
     partials = df.select(*keys, value).mapInPandas(partial, partial_schema)
     if keys:
         return partials.groupBy(*keys).applyInPandas(final, partial_schema)
-    return partials.groupBy(F.lit(0).alias("_all")).applyInPandas(
-        lambda g: final(g.drop(columns=["_all"])), partial_schema
-    )
+    # One partial per map partition reaches this single final group.
+    return partials.groupBy(F.lit(0).alias("_all")).applyInPandas(final, partial_schema)

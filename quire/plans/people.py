@@ -190,6 +190,8 @@ people AS (
 
 CURRENT_PEOPLE_SQL = "WITH" + _PEOPLE_CTE + "\nSELECT * FROM people"
 
+TYPED_PEOPLE_SQL = "WITH" + _PEOPLE_CTE + '\nSELECT id, name, birth_date AS "birthDate" FROM people'
+
 PEOPLE_AFTER_INSERTS_SQL = (
     "WITH"
     + _PEOPLE_CTE

@@ -138,3 +138,34 @@ def event_window_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_users_per_window(spark: SparkSession, folder: str) -> DataFrame:
     return _run(spark, folder, run_users_per_window, "users-checkpoint")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the final state of each event job.
+# ---------------------------------------------------------------------------
+
+_ONCE_CTE = """
+once AS (SELECT DISTINCT topic, "partition", "offset", key, value, ts FROM event_feed)"""
+
+EVENT_LOG_SQL = "WITH" + _ONCE_CTE + "\nSELECT * FROM once"
+
+EVENT_COUNTERS_SQL = "WITH" + _ONCE_CTE + "\nSELECT key, count(*) AS events FROM once GROUP BY key"
+
+EVENT_WINDOW_COUNTS_SQL = (
+    "WITH"
+    + _ONCE_CTE
+    + "\nSELECT make_timestamptz((epoch_us(ts) // 60000000) * 60000000) AS window_start, key, count(*) AS events"
+    + "\nFROM once GROUP BY 1, 2"
+)
+
+USERS_PER_WINDOW_SQL = (
+    "WITH"
+    + _ONCE_CTE
+    + r""",
+users AS (
+  SELECT ts, nullif(trim(regexp_extract(value, '(?:^|;)[ \t]*user=([^;]*)', 1)), '') AS user FROM once
+)
+SELECT make_timestamptz((epoch_us(ts) // 600000000) * 600000000) AS window_start,
+       CAST(count(DISTINCT user) AS DOUBLE) AS users
+FROM users WHERE user IS NOT NULL GROUP BY 1"""
+)

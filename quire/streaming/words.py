@@ -207,3 +207,75 @@ def stream_distinct_words_per_window(spark: SparkSession, folder: str) -> DataFr
     return counts.groupBy("timewindow").agg(
         F.count(F.lit(1)).alias("distinct_words"), F.sum("count").cast("long").alias("words")
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the final state of each word-stream job; the
+# tests compare the jobs with it.  Each row counts in the three windows whose
+# end is one, two or three slides after its slide.
+# ---------------------------------------------------------------------------
+
+_STREAM_WORDS_CTE = r"""
+words AS (
+  SELECT conn, ts, unnest(list_filter(regexp_split_to_array(lower(value), '[ \t\n\x0B\f\r]+'), lambda w: w <> '')) AS word
+  FROM word_feed
+),
+windowed AS (
+  SELECT conn, word, make_timestamptz((epoch_us(ts) // 10000000 + i) * 10000000) AS timewindow
+  FROM words, (VALUES (1), (2), (3)) t(i)
+),
+counts AS (SELECT timewindow, word, count(*) AS count FROM windowed GROUP BY timewindow, word)"""
+
+SLIDING_COUNTS_SQL = "WITH" + _STREAM_WORDS_CTE + "\nSELECT * FROM counts"
+
+INTERVAL_COUNTS_SQL = (
+    "WITH"
+    + _STREAM_WORDS_CTE
+    + "\nSELECT make_timestamptz((epoch_us(ts) // 1000000) * 1000000) AS window_start, word, count(*) AS count"
+    + "\nFROM words GROUP BY 1, 2"
+)
+
+SNAPSHOTS_SQL = (
+    "WITH"
+    + _STREAM_WORDS_CTE
+    + """,
+per_series AS (SELECT conn AS series, timewindow, word, count(*) AS count FROM windowed GROUP BY 1, 2, 3)
+SELECT series, timewindow, map_from_entries(list((word, count))) AS quantities FROM per_series GROUP BY 1, 2"""
+)
+
+LATEST_SNAPSHOTS_SQL = (
+    "WITH"
+    + _STREAM_WORDS_CTE
+    + """,
+per_window AS (
+  SELECT conn AS series, timewindow, count(DISTINCT word) AS words, count(*) AS total FROM windowed GROUP BY 1, 2
+)
+SELECT series, rank, timewindow, CAST(words AS INTEGER) AS words, total FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY series ORDER BY timewindow DESC) AS INTEGER) AS rank FROM per_window)
+WHERE rank <= 3"""
+)
+
+WINDOW_LABELS_SQL = (
+    "WITH"
+    + _STREAM_WORDS_CTE
+    + """
+SELECT DISTINCT timewindow,
+       dayofyear(timewindow AT TIME ZONE 'UTC') || hour(timewindow AT TIME ZONE 'UTC')
+       || minute(timewindow AT TIME ZONE 'UTC') || second(timewindow AT TIME ZONE 'UTC') AS label
+FROM counts"""
+)
+
+TOP_WORDS_PER_WINDOW_SQL = (
+    "WITH"
+    + _STREAM_WORDS_CTE
+    + """
+SELECT timewindow, rank, word, count FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY timewindow ORDER BY count DESC, word) AS INTEGER) AS rank FROM counts)
+WHERE rank <= 3"""
+)
+
+DISTINCT_WORDS_PER_WINDOW_SQL = (
+    "WITH"
+    + _STREAM_WORDS_CTE
+    + "\nSELECT timewindow, count(*) AS distinct_words, sum(count)::BIGINT AS words FROM counts GROUP BY timewindow"
+)

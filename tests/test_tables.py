@@ -25,7 +25,7 @@ CASES = [
     (people.id_lookup, people.ID_LOOKUP_SQL),
     (people.name_lookup, people.NAME_LOOKUP_SQL),
     (people.projection, people.PROJECTION_SQL),
-    (people.typed_scan, people.CURRENT_PEOPLE_SQL),
+    (people.typed_scan, people.TYPED_PEOPLE_SQL),
     (people.format_people, people.FORMATTED_PEOPLE_SQL),
     (people.stamp_time, people.STAMPED_PEOPLE_SQL),
     (people.history, people.HISTORY_SQL),
