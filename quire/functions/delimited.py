@@ -47,13 +47,26 @@ STATUS_BAD = "bad"
 STATUS_SKIP = "skip"
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
+
+    Catalyst copies a projected expression into every filter pushed below it,
+    so a derived array used several times would be recomputed per use; a
+    one-element ``transform`` binds it once instead.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def java_split(text: Column) -> Column:
     """Fields of ``text`` split on :data:`SEPARATOR` with Java's rules."""
-    parts = F.split(text, SEPARATOR)
-    # 1-based position, counted from the end, of the last non-empty field.
-    from_end = F.array_position(F.reverse(F.transform(parts, lambda p: p != F.lit(""))), F.lit(True))
-    keep = F.when(from_end > 0, F.size(parts) - from_end + 1).otherwise(F.lit(0))
-    return F.when(F.instr(text, "|") == 0, F.array(text)).otherwise(F.slice(parts, F.lit(1), keep))
+
+    def drop_trailing_empty(parts: Column) -> Column:
+        # 1-based position, counted from the end, of the last non-empty field.
+        from_end = F.array_position(F.reverse(F.transform(parts, lambda p: p != F.lit(""))), F.lit(True))
+        keep = F.when(from_end > 0, F.size(parts) - from_end + 1).otherwise(F.lit(0))
+        return F.slice(parts, F.lit(1), keep)
+
+    return F.when(F.instr(text, "|") == 0, F.array(text)).otherwise(let(F.split(text, SEPARATOR), drop_trailing_empty))
 
 
 def java_int(text: Column) -> Column:
@@ -66,35 +79,35 @@ def strip_control(text: Column) -> Column:
     return F.regexp_replace(text, CONTROL_EDGES, "")
 
 
-def parse_verse_lines(lines: DataFrame, line_col: str = "line", trimmed: bool = False) -> DataFrame:
-    """Add ``status, book, chapter, verse, body`` parsed from ``line_col``.
-
-    ``status`` is ``ok``, ``bad`` (malformed) or ``skip`` (no field left; the
-    first loader counts such lines as malformed, see :func:`is_loaded`).  The
-    four value columns are null unless ``status`` is ``ok``.
-    """
-    fields = "_fields"
-    staged = lines.withColumn(fields, java_split(F.lower(F.col(line_col))))
-    f = F.col(fields)
-    chapter = java_int(F.get(f, 1))
-    verse = java_int(F.get(f, 2))
-    n = F.size(f)
-    status = (
-        F.when(n == 0, F.lit(STATUS_SKIP))
-        .when((n >= 4) & chapter.isNotNull() & verse.isNotNull(), F.lit(STATUS_OK))
-        .otherwise(F.lit(STATUS_BAD))
-    )
-    staged = staged.withColumn("status", status)
-    ok = F.col("status") == STATUS_OK
-    book = F.get(f, 0)
-    body = F.get(f, 3)
+def _record(fields: Column, trimmed: bool) -> Column:
+    """Status and values of one record from its split ``fields``."""
+    chapter = java_int(F.get(fields, 1))
+    verse = java_int(F.get(fields, 2))
+    n = F.size(fields)
+    ok = (n >= 4) & chapter.isNotNull() & verse.isNotNull()
+    status = F.when(n == 0, F.lit(STATUS_SKIP)).when(ok, F.lit(STATUS_OK)).otherwise(F.lit(STATUS_BAD))
+    book = F.get(fields, 0)
+    body = F.get(fields, 3)
     if trimmed:
         book, body = strip_control(book), strip_control(body)
-    return staged.select(
-        *[c for c in lines.columns],
-        "status",
+    return F.struct(
+        status.alias("status"),
         F.when(ok, book).alias("book"),
         F.when(ok, chapter).alias("chapter"),
         F.when(ok, verse).alias("verse"),
         F.when(ok, body).alias("body"),
     )
+
+
+def parse_verse_lines(lines: DataFrame, line_col: str = "line", trimmed: bool = False) -> DataFrame:
+    """Add ``status, book, chapter, verse, body`` parsed from ``line_col``.
+
+    ``status`` is ``ok``, ``bad`` (malformed) or ``skip`` (no field left; the
+    first loader counts such lines as malformed).  The four value columns are
+    null unless ``status`` is ``ok``.  The line is split once per row; the
+    record is built from that one array, and it is produced by ``inline``, a
+    generator: filters on its columns (``status = 'ok'``) stay above it
+    instead of being pushed below with a copy of the whole parse.
+    """
+    record = let(java_split(F.lower(F.col(line_col))), lambda f: _record(f, trimmed))
+    return lines.select("*", F.inline(F.array(record)))

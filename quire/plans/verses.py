@@ -28,7 +28,7 @@ from quire.functions.text import WHITESPACE_CLASS
 from quire.operators import keyed
 from quire.operators.joins import small_side
 from quire.operators.ordering import top_k
-from quire.sources.readers import read_table
+from quire.sources.readers import read_table, spread
 
 VERSE_SCHEMA = StructType(
     [
@@ -46,7 +46,7 @@ WRITE_POSITION_TYPE = "STRUCT<file: STRING, line_no: BIGINT>"
 
 
 def read_verse_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "verse_lines").select("file", "line_no", "line")
+    return spread(read_table(spark, folder, "verse_lines").select("file", "line_no", "line"))
 
 
 def write_position() -> F.Column:

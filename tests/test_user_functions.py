@@ -48,8 +48,8 @@ def test_reduce_global_and_with_nulls(spark):
 
 def test_map_and_flat_map_on_small_rows(spark):
     df = spark.createDataFrame([(1,), (None,), (3,)], "x long")
-    mapped = sorted((r["x"], r["value"]) for r in map_rows(df, "x", lambda v: v * 3, "long").collect())
-    assert mapped == [(None, None), (1, 3), (3, 9)]
+    mapped = {r["x"]: r["value"] for r in map_rows(df, "x", lambda v: v * 3, "long").collect()}
+    assert mapped == {None: None, 1: 3, 3: 9}
     flat = flat_map_rows(
         df.where("x is not null"), lambda r: ({"y": r["x"] * k} for k in (1, 2, 3)), "y long"
     ).collect()
