@@ -128,11 +128,11 @@ def name_lookup(spark: SparkSession, folder: str, name: str | None = None) -> Da
     table would answer it.
     """
     people = current_people(read_person_writes(spark, folder))
-    if name is not None:
-        return people.where(F.col("name") == F.lit(name))
-    first = people.orderBy("id").limit(1).select(F.col("name").alias("_v"))
-    # One row, so broadcasting it is bounded; a null name matches nothing.
-    return people.join(F.broadcast(first), F.col("name") == F.col("_v"), "left_semi")
+    if name is None:
+        first = people.orderBy("id").limit(1).select("name").first()
+        name = first["name"] if first is not None else None
+    # A null name matches nothing, as equality with null is never true.
+    return people.where(F.col("name") == F.lit(name))
 
 
 def projection(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,8 +6,8 @@ on ``body`` with an exact clause on ``book``; its hits can be faceted, counted
 word by word, measured, or reduced to the most frequent non-stop words.
 
 When no book is given, the default is the book with the most verses (ties to
-the smaller code).  It is found with one aggregate and applied as a semi-join
-against a one-row frame, so the choice never leaves the cluster.
+the smaller code).  It is found first, with one aggregate returning one row,
+and then applied as a literal filter.
 """
 
 from __future__ import annotations
@@ -35,11 +35,18 @@ def busiest_book(verses: DataFrame) -> DataFrame:
 
 
 def restrict_to_book(hits: DataFrame, verses: DataFrame, book: str | None) -> DataFrame:
-    """Hits of ``book``; ``None`` selects the :func:`busiest_book` of ``verses``."""
-    if book is not None:
-        return hits.where(search.exact("book", book))
-    # One row, so the broadcast is bounded whatever the data size.
-    return hits.join(F.broadcast(busiest_book(verses)), "book", "left_semi")
+    """Hits of ``book``; ``None`` selects the :func:`busiest_book` of ``verses``.
+
+    The default is resolved first, with one aggregate that returns one row,
+    so the search then filters on a literal book: the filter sits on the
+    deduplication key and is applied before the shuffle.
+    """
+    if book is None:
+        first = busiest_book(verses).first()
+        if first is None:
+            return hits.limit(0)
+        book = first["book"]
+    return hits.where(search.exact("book", book))
 
 
 def wildcard_hits(verses: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataFrame:
