@@ -8,8 +8,8 @@ used for training, and they are the rows scored by
 
 The model is a Spark ML pipeline: bodies are lower-cased and split on white
 space only (``sick!`` and ``sick.`` stay different features), words and word
-pairs are hashed into a sparse vector, and a multinomial naive Bayes model is
-fitted.  Everything runs distributed; the fitted pipeline is saved to the
+pairs are hashed together into one sparse vector, and a multinomial naive
+Bayes model is fitted: one pass to count terms per label.  Everything runs distributed; the fitted pipeline is saved to the
 shared folder so new messages can be scored later with :func:`score`.
 """
 
@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,14 +48,13 @@ def sentiment_pipeline() -> Pipeline:
         inputCol="body", outputCol="words", pattern=WHITESPACE_CLASS + "+", gaps=True, toLowercase=True
     )
     pairs = NGram(n=2, inputCol="words", outputCol="pairs")
-    words_tf = HashingTF(inputCol="words", outputCol="word_tf", numFeatures=FEATURES)
-    pairs_tf = HashingTF(inputCol="pairs", outputCol="pair_tf", numFeatures=FEATURES)
-    features = VectorAssembler(inputCols=["word_tf", "pair_tf"], outputCol="features")
+    terms = SQLTransformer(statement="SELECT *, concat(words, pairs) AS terms FROM __THIS__")
+    features = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES)
     model = NaiveBayes(featuresCol="features", labelCol="label", smoothing=1.0, modelType="multinomial")
     label_text = SQLTransformer(
         statement="SELECT *, CASE WHEN prediction = 1.0 THEN 'pos' ELSE 'neg' END AS predicted FROM __THIS__"
     )
-    return Pipeline(stages=[tokens, pairs, words_tf, pairs_tf, features, model, label_text])
+    return Pipeline(stages=[tokens, pairs, terms, features, model, label_text])
 
 
 def train(writes: DataFrame) -> PipelineModel:

@@ -44,7 +44,10 @@ def _lines(spark, rows):
 
 
 def test_sliding_counts_survive_restart_and_replay(spark, tmp_path):
-    """Three micro-batches across two runs give the same table as one batch."""
+    """Three micro-batches across two runs give the same table as one batch.
+
+    The three lines are made up for the test.
+    """
     t0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
     rows = [
         (t0 + dt.timedelta(seconds=1), "Ash elm ash"),
