@@ -6,18 +6,25 @@ already exists replaces the old row.  Parquet has no MERGE, so the table is
 append-only and reads resolve the latest row per key:
 
 * every write carries ``_version`` (the order of writes within one load, e.g.
-  the position of a line in its file) and lands in partition ``_load`` (one
-  per load, higher loads are later);
+  the position of a line in its file) and ``_origin``, the number of the load
+  that wrote it (higher loads are later); it lands in partition ``_load``;
 * a load is written with ``INSERT OVERWRITE ... PARTITION (_load = n)``, so
   repeating a load replaces its own partition and changes nothing;
 * :func:`table_scan` keeps, per key, the row with the highest
-  ``(_load, _version)``.  Spark plans this as ``row_number() = 1`` with a
+  ``(_origin, _version)``.  Spark plans this as ``row_number() = 1`` with a
   partial ``WindowGroupLimit`` before the shuffle, so even a key holding a
   third of all rows ships at most one row per map partition;
 * writes with a null key column are kept apart in partition
   ``_accepted = false`` of the same load, where :func:`rejected_writes` finds
   them; scans prune that partition away.
 
+Every load adds a partition, so a table fed by many small loads (a stream's
+micro-batches) is folded now and then by :func:`compact_loads`: the current
+rows of all earlier loads are written, with their ``_origin`` and
+``_version``, into one new partition, and the folded partitions are dropped.
+It never overwrites data it has not copied, so it is safe to interrupt and to
+repeat.
+
 Filters on key columns pass through the window to the Parquet scan; filters on
 other columns must be applied after :func:`table_scan`, otherwise overwritten
 rows would come back.
@@ -38,8 +45,10 @@ from pyspark.sql.types import StructType
 from quire import storage
 
 VERSION = "_version"
+ORIGIN = "_origin"
 LOAD = "_load"
 ACCEPTED = "_accepted"
+BOOKKEEPING = (VERSION, ORIGIN, LOAD, ACCEPTED)
 PARTITION_KEY_PROP = "quire.partition_key"
 CLUSTERING_PROP = "quire.clustering"
 CLUSTERING_ORDER_PROP = "quire.clustering_order"
@@ -116,7 +125,8 @@ def create_keyed_table(
     }
     prop_sql = ", ".join(f"'{k}'='{v}'" for k, v in props.items())
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} ({cols}, {VERSION} {version_type}, {LOAD} BIGINT, {ACCEPTED} BOOLEAN) "
+        f"CREATE TABLE IF NOT EXISTS {table} "
+        f"({cols}, {VERSION} {version_type}, {ORIGIN} BIGINT, {LOAD} BIGINT, {ACCEPTED} BOOLEAN) "
         f"USING parquet PARTITIONED BY ({LOAD}, {ACCEPTED}) TBLPROPERTIES ({prop_sql})"
     )
 
@@ -135,13 +145,21 @@ def key_spec(spark: SparkSession, table: str) -> KeySpec:
 
 
 def value_columns(spark: SparkSession, table: str) -> list[str]:
-    return [c for c in spark.table(table).columns if c not in (VERSION, LOAD, ACCEPTED)]
+    return [c for c in spark.table(table).columns if c not in BOOKKEEPING]
+
+
+def partitions(spark: SparkSession, table: str) -> list[tuple[int, bool]]:
+    """``(load, accepted)`` of every stored partition of ``table``."""
+    out = []
+    for r in spark.sql(f"SHOW PARTITIONS {table}").collect():
+        parts = dict(p.split("=", 1) for p in r[0].split("/"))
+        out.append((int(parts[LOAD]), parts[ACCEPTED] == "true"))
+    return out
 
 
 def next_load(spark: SparkSession, table: str) -> int:
     """One more than the highest load number stored in ``table``."""
-    loads = [int(r[0].split("/")[0].split("=", 1)[1]) for r in spark.sql(f"SHOW PARTITIONS {table}").collect()]
-    return max(loads, default=0) + 1
+    return max((load for load, _ in partitions(spark, table)), default=0) + 1
 
 
 def upsert(
@@ -161,7 +179,12 @@ def upsert(
         load = next_load(spark, table)
     cols = value_columns(spark, table)
     accepted = F.lit(True) if allow_null_keys else ~has_null_key(spec.key)
-    staged = df.select(*[F.col(c) for c in cols], version.alias(VERSION), accepted.alias(ACCEPTED))
+    staged = df.select(
+        *[F.col(c) for c in cols],
+        version.alias(VERSION),
+        F.lit(int(load)).cast("bigint").alias(ORIGIN),
+        accepted.alias(ACCEPTED),
+    )
     # One pass over the input: the static load number replaces that whole
     # load, the dynamic _accepted value routes each write.
     spark.sql(
@@ -175,16 +198,19 @@ def upsert(
 def rejected_writes(spark: SparkSession, table: str) -> DataFrame:
     """Writes that ``table`` refused because a key column was null."""
     spark.catalog.refreshTable(table)
-    return spark.table(table).where(~F.col(ACCEPTED)).drop(ACCEPTED)
+    return spark.table(table).where(~F.col(ACCEPTED)).drop(ACCEPTED, ORIGIN)
 
 
 def table_scan(spark: SparkSession, table: str, keep_version: bool = False) -> DataFrame:
-    """Current rows of keyed ``table``: the latest write per primary key."""
+    """Current rows of keyed ``table``: the latest write per primary key.
+
+    With ``keep_version`` the rows keep ``_version`` and ``_origin``.
+    """
     spark.catalog.refreshTable(table)
     spec = key_spec(spark, table)
-    rows = spark.table(table).where(F.col(ACCEPTED)).drop(ACCEPTED)
-    current = latest_per_key(rows, spec.key, [LOAD, VERSION])
-    return current if keep_version else current.drop(VERSION, LOAD)
+    rows = spark.table(table).where(F.col(ACCEPTED)).drop(ACCEPTED, LOAD)
+    current = latest_per_key(rows, spec.key, [ORIGIN, VERSION])
+    return current if keep_version else current.drop(VERSION, ORIGIN)
 
 
 def partition_scan(spark: SparkSession, table: str, partition: dict[str, object]) -> DataFrame:
@@ -218,20 +244,50 @@ def compact(spark: SparkSession, table: str, new_table: str) -> str:
     """Copy the current rows of ``table`` into ``new_table``.
 
     Overwritten writes are left behind, which reclaims their space.  Each kept
-    row keeps its ``_version`` and is stored under the source's latest load
-    number, so loads written later to the new table still order after it.
-    The source table is not modified.
+    row keeps its ``_version`` and ``_origin``, so loads written later to the
+    new table (numbered after the source's loads) still order after it.  The
+    source table is not modified.
     """
     spec = key_spec(spark, table)
-    schema = StructType([f for f in spark.table(table).schema.fields if f.name not in (VERSION, LOAD, ACCEPTED)])
-    version_type = spark.table(table).schema[VERSION].dataType.simpleString()
+    source = spark.table(table).schema
+    schema = StructType([f for f in source.fields if f.name not in BOOKKEEPING])
+    version_type = source[VERSION].dataType.simpleString()
     create_keyed_table(spark, new_table, schema, spec.partition_key, spec.clustering, version_type, spec.descending)
-    load = next_load(spark, table) - 1
-    current = table_scan(spark, table, keep_version=True).drop(LOAD)
+    load = max(next_load(spark, table) - 1, 1)
+    current = table_scan(spark, table, keep_version=True)
     spark.sql(
-        f"INSERT OVERWRITE TABLE {new_table} PARTITION ({LOAD} = {max(load, 1)}, {ACCEPTED} = true) "
-        "SELECT * FROM {src}",
+        f"INSERT OVERWRITE TABLE {new_table} PARTITION ({LOAD} = {load}, {ACCEPTED} = true) SELECT * FROM {{src}}",
         src=current,
     )
     spark.catalog.refreshTable(new_table)
     return new_table
+
+
+def compact_loads(spark: SparkSession, table: str, before: int) -> int | None:
+    """Fold the accepted rows of all loads numbered below ``before``.
+
+    Their current rows are checkpointed (which also lets the table be written
+    while they are read), stored in a new partition with an unused negative
+    number, and only then are the folded partitions dropped.  An interruption
+    leaves either extra partitions whose rows are superseded or an incomplete
+    new partition whose sources still exist; both read correctly, and running
+    the compaction again finishes the job.  Returns the new partition's number,
+    or ``None`` when fewer than two partitions qualified.
+    """
+    stored = partitions(spark, table)
+    folded = [load for load, accepted in stored if accepted and load < before]
+    if len(folded) < 2:
+        return None
+    target = min(min(load for load, _ in stored), 0) - 1
+    storage.ensure_checkpoint_dir(spark)
+    spec = key_spec(spark, table)
+    rows = spark.table(table).where(F.col(ACCEPTED) & F.col(LOAD).isin(folded)).drop(LOAD, ACCEPTED)
+    current = latest_per_key(rows, spec.key, [ORIGIN, VERSION]).checkpoint(eager=True)
+    spark.sql(
+        f"INSERT OVERWRITE TABLE {table} PARTITION ({LOAD} = {target}, {ACCEPTED} = true) SELECT * FROM {{src}}",
+        src=current,
+    )
+    for load in folded:
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({LOAD} = {load}, {ACCEPTED} = true)")
+    spark.catalog.refreshTable(table)
+    return target

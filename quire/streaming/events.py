@@ -18,7 +18,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 
 from quire import storage
 from quire.operators import keyed
-from quire.streaming.sinks import run_to_completion
+from quire.streaming.sinks import run_to_completion, upsert_batches
 from quire.streaming.sources import replay
 
 RECORD_ID = ["topic", "partition", "offset"]
@@ -49,10 +49,8 @@ def record_user(value: F.Column) -> F.Column:
 
 
 def _counts_sink(table: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        keyed.upsert(batch, table, F.lit(0).cast("bigint"), load=batch_id + 1, allow_null_keys=True)
-
-    return write
+    # Null is a key of its own in counter tables.
+    return upsert_batches(table, allow_null_keys=True)
 
 
 def run_event_log(records: DataFrame, space: keyed.Keyspace, checkpoint: str) -> str:
@@ -60,10 +58,7 @@ def run_event_log(records: DataFrame, space: keyed.Keyspace, checkpoint: str) ->
     table = space.table("event_log")
     keyed.create_keyed_table(space.spark, table, RECORD_SCHEMA, ["topic", "partition"], ["offset"])
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        keyed.upsert(batch, table, F.lit(0).cast("bigint"), load=batch_id + 1)
-
-    run_to_completion(deliveries_once(records), write, checkpoint, output_mode="append")
+    run_to_completion(deliveries_once(records), upsert_batches(table), checkpoint, output_mode="append")
     return table
 
 

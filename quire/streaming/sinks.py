@@ -21,11 +21,28 @@ from pyspark.sql.streaming import StreamingQuery
 from quire.operators import keyed
 
 
-def upsert_batches(table: str, version: F.Column | None = None) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function upserting each micro-batch into ``table``."""
+# Micro-batches between two foldings of a sink table's partitions.
+COMPACT_EVERY = 100
+
+
+def upsert_batches(
+    table: str, version: F.Column | None = None, allow_null_keys: bool = False, compact_every: int | None = COMPACT_EVERY
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function upserting each micro-batch into ``table``.
+
+    Every ``compact_every`` batches the partitions of earlier batches are
+    folded into one (:func:`quire.operators.keyed.compact_loads`), so the
+    table does not grow a partition per batch forever.  Only batches already
+    committed are folded; a replay of the current batch rewrites just its own
+    partition.
+    """
+    ordering = version if version is not None else F.lit(0).cast("bigint")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        keyed.upsert(batch, table, version if version is not None else F.lit(0).cast("bigint"), load=batch_id + 1)
+        load = batch_id + 1
+        keyed.upsert(batch, table, ordering, load=load, allow_null_keys=allow_null_keys)
+        if compact_every and load % compact_every == 0:
+            keyed.compact_loads(batch.sparkSession, table, before=load)
 
     return write
 

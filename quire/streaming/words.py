@@ -26,7 +26,7 @@ from quire.functions.formatting import time_label
 from quire.functions.text import split_words
 from quire.operators import keyed
 from quire.operators.ordering import top_k_per_group
-from quire.streaming.sinks import run_to_completion, upsert_batches
+from quire.streaming.sinks import COMPACT_EVERY, run_to_completion, upsert_batches
 from quire.streaming.sources import replay
 
 WINDOW_LENGTH = "30 seconds"
@@ -128,6 +128,9 @@ def run_word_analytics(
                 rebuild_snapshots(batch, span, load)
         finally:
             batch.unpersist()
+        if load % COMPACT_EVERY == 0:
+            keyed.compact_loads(batch.sparkSession, counts_table, before=load)
+            keyed.compact_loads(batch.sparkSession, snapshot_table, before=load)
 
     def rebuild_snapshots(batch: DataFrame, span, load: int) -> None:
         touched = batch.select("series", "timewindow").distinct()

@@ -155,3 +155,23 @@ def test_positions_follow_order_across_partitions(spark):
     df = spark.range(0, 5000, numPartitions=7).select((F.col("id") * 7919 % 5000).alias("v"))
     got = with_position(df, ["v"]).select("pos", "v").collect()
     assert sorted((r["pos"], r["v"]) for r in got) == [(i + 1, i) for i in range(5000)]
+
+
+def test_compacting_loads_keeps_current_rows(spark):
+    space = keyed.Keyspace.fresh(spark, "small")
+    table = space.table("kv")
+    keyed.create_keyed_table(spark, table, spark.createDataFrame([], "k string, v long").schema, ["k"])
+    for load, rows in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("c", 3), (None, 9)], [("b", 4)]], start=1):
+        keyed.upsert(spark.createDataFrame(rows, "k string, v long"), table, F.col("v"), load=load)
+    before = sorted(tuple(r) for r in keyed.table_scan(spark, table).collect())
+    assert before == [("a", 2), ("b", 4), ("c", 3)]
+    target = keyed.compact_loads(spark, table, before=4)
+    assert target is not None and target < 0
+    accepted = sorted(load for load, ok in keyed.partitions(spark, table) if ok)
+    assert accepted == [target, 4]
+    assert sorted(tuple(r) for r in keyed.table_scan(spark, table).collect()) == before
+    assert [r["v"] for r in keyed.rejected_writes(spark, table).collect()] == [9]
+    # A later load still wins over folded rows, and folding again changes nothing.
+    keyed.upsert(spark.createDataFrame([("a", 5)], "k string, v long"), table, F.col("v"), load=5)
+    keyed.compact_loads(spark, table, before=6)
+    assert sorted(tuple(r) for r in keyed.table_scan(spark, table).collect()) == [("a", 5), ("b", 4), ("c", 3)]

@@ -80,7 +80,7 @@ def test_sliding_counts_survive_restart_and_replay(spark, tmp_path):
     run(fresh=False)
     # Replaying the last committed batch rewrites its own load only.
     last = keyed.next_load(spark, table) - 1
-    stored = spark.table(table).where(F.col(keyed.LOAD) == last).drop(keyed.LOAD, keyed.ACCEPTED, keyed.VERSION)
+    stored = spark.table(table).where(F.col(keyed.LOAD) == last).drop(*keyed.BOOKKEEPING)
     replayed = spark.createDataFrame(stored.collect(), stored.schema)
     keyed.upsert(replayed, table, F.lit(0).cast("bigint"), load=last)
     got = {
