@@ -18,8 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
@@ -93,21 +92,21 @@ def _load(
     )
     # The first loader fails delimiter-only lines, the second skips them.
     bad_statuses = [STATUS_BAD] if trimmed else [STATUS_BAD, STATUS_SKIP]
-    bad_sql = "status IN (" + ", ".join(f"'{s}'" for s in bad_statuses) + ")"
-    # Parsed once; the count, the quarantine and the upsert all read it.
-    parsed = parsed_lines(lines, trimmed).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        counts = parsed.agg(
-            F.count(F.lit(1)).alias("lines"), F.count_if(F.col("status").isin(bad_statuses)).alias("bad")
-        ).first()
-        spark.sql(
-            f"INSERT OVERWRITE TABLE {quarantine} PARTITION (_load = {int(load)}) "
-            f"SELECT file, line_no, line FROM {{src}} WHERE {bad_sql}",
-            src=parsed,
-        )
-        keyed.upsert(parsed.where(F.col("status") == STATUS_OK), table, version, load=load)
-    finally:
-        parsed.unpersist()
+    bad = F.col("status").isin(bad_statuses)
+    # Pass 1 upserts the well-formed lines; an observation counts every line
+    # and the malformed ones on the way, so no separate counting job runs.
+    observed = Observation(f"load {table}")
+    parsed = parsed_lines(lines, trimmed).observe(
+        observed, F.count(F.lit(1)).alias("lines"), F.count_if(bad).alias("bad")
+    )
+    keyed.upsert(parsed.where(F.col("status") == STATUS_OK), table, version, load=load)
+    counts = observed.get
+    # Pass 2 keeps only the malformed lines, a small output.
+    bad_lines = parsed_lines(lines, trimmed).where(bad).select("file", "line_no", "line")
+    spark.sql(
+        f"INSERT OVERWRITE TABLE {quarantine} PARTITION (_load = {int(load)}) SELECT * FROM {{src}}",
+        src=bad_lines,
+    )
     return LoadResult(table, counts["lines"], counts["bad"], load)
 
 

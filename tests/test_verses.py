@@ -27,3 +27,26 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, sf001, duck001, job, sql):
     assert_same(job(spark, sf001), duck001, sql)
+
+
+def test_load_reports_and_quarantines(spark, sf001, duck001):
+    from quire.operators import keyed
+
+    lines = verses.read_verse_lines(spark, sf001)
+    space = keyed.Keyspace.fresh(spark, "verses")
+    first = verses.load_verse_table(lines, space)
+    second = verses.load_chapter_table(lines, space)
+    total = duck001.execute("SELECT count(*) FROM verse_lines").fetchone()[0]
+    statuses = dict(duck001.execute("WITH" + verses.PARSED_VERSE_LINES_CTE + " SELECT status, count(*) FROM parsed GROUP BY 1").fetchall())
+    assert first.input_lines == second.input_lines == total
+    assert first.quarantined == statuses.get("bad", 0) + statuses.get("skip", 0)
+    assert second.quarantined == statuses.get("bad", 0)
+    assert spark.table(space.table("verses_malformed")).count() == first.quarantined
+    assert spark.table(space.table("chapters_malformed")).count() == second.quarantined
+    # Loading the same lines again under the same number changes nothing.
+    again = verses.load_verse_table(lines, space)
+    assert again.input_lines == total
+    assert spark.table(space.table("verses_malformed")).count() == first.quarantined
+    assert keyed.table_scan(spark, first.table).count() == duck001.execute(
+        "SELECT count(*) FROM (" + verses.CURRENT_VERSES_SQL + ")"
+    ).fetchone()[0]
