@@ -18,15 +18,15 @@ def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, which must be on shared storage.
 
     A cluster must name it in ``spark.checkpoint.dir``.  Only a local-mode
-    session without one gets a new temporary folder, set for the session.
+    session without one gets a new temporary folder, set as the context's
+    checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
-        root = tempfile.mkdtemp(prefix="quire-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quire-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
