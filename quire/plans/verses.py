@@ -153,6 +153,21 @@ def load_chapters(spark: SparkSession, folder: str) -> DataFrame:
     return keyed.table_scan(spark, result.table)
 
 
+def quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines the first loader sets aside as malformed, read back from its quarantine."""
+    space = keyed.Keyspace.fresh(spark, "verses")
+    load_verse_table(read_verse_lines(spark, folder), space)
+    return spark.table(space.table("verses_malformed")).select("file", "line_no", "line")
+
+
+def first_chapters(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
+    """The first ``n`` rows of the chapter table in key order, as a load preview."""
+    space = keyed.Keyspace.fresh(spark, "chapters")
+    result = load_chapter_table(read_verse_lines(spark, folder), space)
+    head = top_k(keyed.table_scan(spark, result.table), ["book", "chapter"], n)
+    return head.select("pos", *VERSE_SCHEMA.fieldNames())
+
+
 def parse_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw line parsed with the first loader's rules, flagged ``ok``."""
     p = parsed_lines(read_verse_lines(spark, folder))
@@ -344,6 +359,24 @@ SELECT file, line_no, status,
 FROM parsed"""
 )
 
+QUARANTINED_LINES_SQL = (
+    "WITH" + PARSED_VERSE_LINES_CTE + "\nSELECT file, line_no, line FROM parsed WHERE status IN ('bad', 'skip')"
+)
+
+FIRST_CHAPTERS_SQL = (
+    "WITH"
+    + PARSED_VERSE_LINES_CTE
+    + """,
+chapters AS (
+  SELECT tbook AS book, ch AS chapter, vs AS verse, tbody AS body FROM (
+    SELECT *, row_number() OVER (PARTITION BY tbook, ch ORDER BY vs DESC, file DESC, line_no DESC) AS rn
+    FROM parsed WHERE status = 'ok')
+  WHERE rn = 1
+)
+SELECT CAST(row_number() OVER (ORDER BY book, chapter) AS INTEGER) AS pos, book, chapter, verse, body
+FROM chapters ORDER BY book, chapter LIMIT 20"""
+)
+
 LINES_PER_FILE_SQL = "SELECT file, count(*) AS lines FROM verse_lines GROUP BY file"
 
 LOAD_REPORT_SQL = (

@@ -21,6 +21,8 @@ CASES = [
     (verses.first_verses, verses.FIRST_VERSES_SQL),
     (verses.chapter_summary, verses.CHAPTER_SUMMARY_SQL),
     (verses.chapter_lists, verses.CHAPTER_LISTS_SQL),
+    (verses.quarantine, verses.QUARANTINED_LINES_SQL),
+    (verses.first_chapters, verses.FIRST_CHAPTERS_SQL),
 ]
 
 
