@@ -114,6 +114,32 @@ def fanout_message_load(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def partition_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Current rows per partition-key value of each of the five key shapes.
+
+    Shows how each layout spreads the data: ``partition`` renders the
+    partition key as ``col=value`` pairs joined by ``/``.  Computed from the
+    writes in one pass: each write is paired with its five shape identities,
+    the latest write per (shape, identity) is kept, and the survivors are
+    counted per (shape, partition).
+    """
+    writes = read_message_writes(spark, folder)
+    per_shape = F.array(
+        *[
+            F.struct(
+                F.lit(shape).alias("shape"),
+                keyed.has_null_key(pk + ck).alias("bad"),
+                F.array(*[F.col(c) for c in pk + ck]).alias("identity"),
+                F.concat_ws("/", *[F.concat(F.lit(c + "="), F.col(c)) for c in pk]).alias("partition"),
+            )
+            for shape, (pk, ck) in SHAPES.items()
+        ]
+    )
+    paired = writes.select(*WRITE_ORDER, F.inline(per_shape)).where(~F.col("bad"))
+    current = keyed.latest_per_key(paired, ["shape", "identity"], WRITE_ORDER)
+    return current.groupBy("shape", "partition").agg(F.count(F.lit(1)).alias("rows"))
+
+
 def fanout_survivor_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per key shape: accepted and rejected writes, surviving rows, overwrites.
 
@@ -292,6 +318,18 @@ SELECT CAST(row_number() OVER (ORDER BY cu, dt) AS INTEGER) AS pos, cu, dt, batc
 FROM cur_ccd WHERE ch = 'app'"""
 )
 
+PARTITION_SIZES_SQL = (
+    "WITH"
+    + _WRITES_CTE
+    + "\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT {shape} AS shape, "
+        + " || '/' || ".join(f"'{c}=' || {c}" for c in pk)
+        + f" AS partition, count(*) AS rows FROM ({_latest_sql(pk + ck)}) GROUP BY 1, 2"
+        for shape, (pk, ck) in SHAPES.items()
+    )
+)
+
 DISTINCT_WRITES_SQL = "SELECT DISTINCT * FROM message_writes"
 
 KEY_ERRORS_SQL = (

@@ -19,6 +19,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 from quire import storage
 from quire.operators import keyed
 from quire.streaming.sinks import run_to_completion, upsert_batches
+from quire.sources.readers import read_table
 from quire.streaming.sources import replay
 
 RECORD_ID = ["topic", "partition", "offset"]
@@ -104,6 +105,25 @@ def run_users_per_window(
     return table
 
 
+def payload_fields(value: F.Column) -> F.Column:
+    """Distinct field names of a ``name=value;...`` payload, spaces trimmed.
+
+    Empty fields and fields without ``=`` carry no name and are ignored.
+    """
+    fields = F.split(value, ";")
+    names = F.transform(
+        F.filter(fields, lambda f: F.instr(f, "=") > 0), lambda f: F.trim(F.substring_index(f, "=", 1))
+    )
+    return F.array_distinct(F.filter(names, lambda n: n != F.lit("")))
+
+
+def field_usage(records: DataFrame) -> DataFrame:
+    """Per event key and payload field name, the records carrying that field."""
+    once = records.dropDuplicates(RECORD_ID)
+    fields = once.select("key", F.explode(payload_fields(F.col("value"))).alias("field"))
+    return fields.groupBy("key", "field").agg(F.count(F.lit(1)).alias("records"))
+
+
 # ---------------------------------------------------------------------------
 # Jobs over (spark, folder)
 # ---------------------------------------------------------------------------
@@ -135,6 +155,11 @@ def approx_users_per_window(spark: SparkSession, folder: str) -> DataFrame:
     return _run(spark, folder, run_users_per_window, "users-checkpoint")
 
 
+def event_payload_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Which payload fields each event kind carries, over the recorded topic."""
+    return field_usage(read_table(spark, folder, "event_feed"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the final state of each event job.
 # ---------------------------------------------------------------------------
@@ -153,6 +178,20 @@ EVENT_WINDOW_COUNTS_SQL = (
     + "\nFROM once GROUP BY 1, 2"
 )
 
+PAYLOAD_FIELDS_SQL = (
+    "WITH"
+    + _ONCE_CTE
+    + """,
+fields AS (
+  SELECT key, list_distinct(list_filter(
+           list_transform(list_filter(string_split(value, ';'), lambda f: strpos(f, '=') > 0),
+                          lambda f: trim(split_part(f, '=', 1))),
+           lambda n: n <> '')) AS names
+  FROM once
+)
+SELECT key, field, count(*) AS records FROM (SELECT key, unnest(names) AS field FROM fields) GROUP BY key, field"""
+)
+
 USERS_PER_WINDOW_SQL = (
     "WITH"
     + _ONCE_CTE

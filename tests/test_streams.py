@@ -23,6 +23,7 @@ CASES = [
     (events.event_log_stream, events.EVENT_LOG_SQL),
     (events.event_counters_stream, events.EVENT_COUNTERS_SQL),
     (events.event_window_counts, events.EVENT_WINDOW_COUNTS_SQL),
+    (events.event_payload_fields, events.PAYLOAD_FIELDS_SQL),
 ]
 
 

@@ -15,6 +15,7 @@ CASES = [
     (messages.channel_customer_timeline, messages.CHANNEL_CUSTOMER_TIMELINE_SQL),
     (messages.compact_message_table, messages.LATEST_MESSAGES_SQL),
     (messages.distinct_writes, messages.DISTINCT_WRITES_SQL),
+    (messages.partition_sizes, messages.PARTITION_SIZES_SQL),
     (messages.key_errors, messages.KEY_ERRORS_SQL),
     (messages.messages_in_range, messages.MESSAGES_IN_RANGE_SQL),
     (messages.sentiment_by_channel_day, messages.SENTIMENT_BY_CHANNEL_DAY_SQL),
