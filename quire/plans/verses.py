@@ -187,22 +187,43 @@ def count_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Per file: lines, skipped, malformed, loaded and surviving lines."""
+    """Per file: lines, skipped, malformed, loaded and surviving lines.
+
+    One scan and one parse serve both halves of the report through grouping
+    sets: per file the line counts, and per verse key the location of its
+    latest well-formed line (a max over ``(file, line_no)``, aggregated
+    partially before the shuffle).  A second, small aggregate adds the counts
+    and the surviving lines up per file.
+    """
     p = parsed_lines(read_verse_lines(spark, folder))
-    per_file = p.groupBy("file").agg(
+    ok = F.col("status") == STATUS_OK
+    grouped = p.groupingSets(
+        [[F.col("file")], [F.col("book"), F.col("chapter"), F.col("verse")]],
+        F.col("file"),
+        F.col("book"),
+        F.col("chapter"),
+        F.col("verse"),
+    ).agg(
+        F.grouping_id().alias("_set"),
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("status") == STATUS_SKIP).alias("skipped"),
         F.count_if(F.col("status") == STATUS_BAD).alias("malformed"),
-        F.count_if(F.col("status") == STATUS_OK).alias("loaded"),
+        F.count_if(ok).alias("loaded"),
+        F.max(F.when(ok, F.struct(F.col("file"), F.col("line_no")))).alias("_latest"),
     )
-    # Survivors: the latest line of each key; a partial top-1 runs before
-    # the shuffle, then survivors are counted by their file.
-    winners = keyed.latest_per_key(p.where(F.col("status") == STATUS_OK), VERSE_KEY, WRITE_ORDER)
-    surviving = winners.groupBy("file").agg(F.count(F.lit(1)).alias("surviving"))
-    return (
-        per_file.join(surviving, "file", "left")
-        .fillna(0, ["surviving"])
-        .select("file", "lines", "skipped", "malformed", "loaded", "surviving")
+    # grouping_id is 0b0111 for a per-file row and 0b1000 for a per-key row.
+    # Each row becomes a contribution to one file: its own counts, or one
+    # surviving line for the file holding the key's latest line.  Keeping one
+    # linear plan (no branches over ``grouped``) keeps it to one scan.
+    per_file = F.col("_set") == 7
+    counts = ["lines", "skipped", "malformed", "loaded"]
+    contributions = grouped.select(
+        F.when(per_file, F.col("file")).otherwise(F.col("_latest.file")).alias("file"),
+        *[F.when(per_file, F.col(c)).otherwise(F.lit(0)).alias(c) for c in counts],
+        F.when(~per_file & F.col("_latest").isNotNull(), F.lit(1)).otherwise(F.lit(0)).alias("surviving"),
+    ).where(F.col("file").isNotNull())
+    return contributions.groupBy("file").agg(
+        *[F.sum(c).cast("long").alias(c) for c in counts + ["surviving"]]
     )
 
 
