@@ -28,3 +28,11 @@ def test_text_lines_keep_file_and_order(spark, tmp_path):
 def test_collection_source(spark):
     df = collection(spark, [(1, "Ira"), (2, "Noor")], "key int, value string")
     assert sorted(tuple(r) for r in df.collect()) == [(1, "Ira"), (2, "Noor")]
+
+
+def test_job_catalog_lists_runnable_jobs():
+    from quire.jobs import available
+
+    jobs = available()
+    assert "search.top_words" in jobs and "verses.load_report" in jobs and "events.event_log_stream" in jobs
+    assert not any(name.split(".")[1].startswith("read_") for name in jobs)
