@@ -10,10 +10,10 @@ import pytest
 from quire.plans import messages, novels, people, search, verses
 
 
-def plan_text(df) -> str:
+def plan_text(df, mode: str = "formatted") -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        df.explain(mode="formatted")
+        df.explain(mode=mode)
     return out.getvalue()
 
 
@@ -28,7 +28,7 @@ def test_key_range_filter_reaches_the_scan(spark, sf001):
 
 
 def test_dedup_limits_before_the_shuffle(spark, sf001):
-    text = plan_text(verses.load_report(spark, sf001))
+    text = plan_text(verses.chapter_summary(spark, sf001))
     assert "WindowGroupLimit" in text and ", Partial" in text
 
 
@@ -56,3 +56,8 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 def test_no_python_in_builtin_jobs(spark, sf001, job):
     text = plan_text(job(spark, sf001))
     assert "ArrowEvalPython" not in text and "BatchEvalPython" not in text and "MapInPandas" not in text
+
+
+def test_load_report_scans_once(spark, sf001):
+    text = plan_text(verses.load_report(spark, sf001), mode="simple")
+    assert text.count("FileScan parquet") == 1 and "Expand" in text
