@@ -123,7 +123,10 @@ def run_word_analytics(
         batch = batch.persist()
         try:
             keyed.upsert(batch, counts_table, F.lit(0).cast("bigint"), load=load)
-            span = batch.agg(F.min("timewindow").alias("lo"), F.max("timewindow").alias("hi")).first()
+            # Bounds as epoch microseconds, free of any local time zone.
+            span = batch.agg(
+                F.unix_micros(F.min("timewindow")).alias("lo"), F.unix_micros(F.max("timewindow")).alias("hi")
+            ).first()
             if span["lo"] is not None:
                 rebuild_snapshots(batch, span, load)
         finally:
@@ -136,7 +139,11 @@ def run_word_analytics(
         touched = batch.select("series", "timewindow").distinct()
         current = (
             keyed.table_scan(batch.sparkSession, counts_table)
-            .where(F.col("timewindow").between(F.lit(span["lo"]), F.lit(span["hi"])))
+            .where(
+                F.col("timewindow").between(
+                    F.timestamp_micros(F.lit(span["lo"])), F.timestamp_micros(F.lit(span["hi"]))
+                )
+            )
             .join(touched, ["series", "timewindow"], "left_semi")
         )
         snaps = current.groupBy("series", "timewindow").agg(
