@@ -58,5 +58,5 @@ def key_value_drop_reload(spark: SparkSession, folder: str) -> DataFrame:
     return keyed.table_scan(spark, drop_reload(rows, space))
 
 
-# Reference SQL (DuckDB): the table after either refresh.
+# Expected table after either refresh, as DuckDB SQL.
 CODE_PAIRS_SQL = "SELECT code AS key, name AS value FROM book_codes"

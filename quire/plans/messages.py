@@ -251,7 +251,7 @@ def word_counts_by_sentiment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the default parameters; the tests compare each
+# Expected results as DuckDB SQL for the default parameters; the tests compare each
 # job with it.
 # ---------------------------------------------------------------------------
 

@@ -53,7 +53,7 @@ def starter_transforms(spark: SparkSession, folder: str) -> DataFrame:
     return starter_steps(read_table(spark, folder, "person_writes"), "id")
 
 
-# Reference SQL (DuckDB) stating the starter job's result.
+# Expected result of the starter job as DuckDB SQL.
 STARTER_STEPS_SQL = """
 WITH ids AS (SELECT CAST(id AS HUGEINT) AS x FROM person_writes WHERE id IS NOT NULL),
 flat AS (SELECT x * 9 * k AS v FROM ids, (VALUES (1), (2), (3)) t(k))

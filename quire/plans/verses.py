@@ -311,7 +311,7 @@ def chapter_lists(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, over views named after the input tables) stating what
+# Expected results as DuckDB SQL (over views named after the input tables): what
 # the jobs above return; the tests compare each job with it.
 # ---------------------------------------------------------------------------
 

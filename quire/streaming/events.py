@@ -161,7 +161,7 @@ def event_payload_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the final state of each event job.
+# Expected final state of each event job as DuckDB SQL.
 # ---------------------------------------------------------------------------
 
 _ONCE_CTE = """

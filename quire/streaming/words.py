@@ -220,7 +220,7 @@ def stream_distinct_words_per_window(spark: SparkSession, folder: str) -> DataFr
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the final state of each word-stream job; the
+# Expected final state of each word-stream job as DuckDB SQL; the
 # tests compare the jobs with it.  Each row counts in the three windows whose
 # end is one, two or three slides after its slide.
 # ---------------------------------------------------------------------------
