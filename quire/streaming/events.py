@@ -20,7 +20,7 @@ from quire import storage
 from quire.operators import keyed
 from quire.streaming.sinks import run_to_completion, upsert_batches
 from quire.sources.readers import read_table
-from quire.streaming.sources import replay
+from quire.streaming.sources import replay, stream_session
 
 RECORD_ID = ["topic", "partition", "offset"]
 WATERMARK = "1 hour"
@@ -130,7 +130,7 @@ def field_usage(records: DataFrame) -> DataFrame:
 
 
 def _feed(spark: SparkSession, folder: str) -> DataFrame:
-    return replay(spark, folder, "event_feed").select(*RECORD_SCHEMA.fieldNames())
+    return replay(stream_session(spark), folder, "event_feed").select(*RECORD_SCHEMA.fieldNames())
 
 
 def _run(spark: SparkSession, folder: str, job, label: str) -> DataFrame:

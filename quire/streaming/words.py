@@ -27,7 +27,7 @@ from quire.functions.text import split_words
 from quire.operators import keyed
 from quire.operators.ordering import top_k_per_group
 from quire.streaming.sinks import COMPACT_EVERY, run_to_completion, upsert_batches
-from quire.streaming.sources import replay
+from quire.streaming.sources import replay, stream_session
 
 WINDOW_LENGTH = "30 seconds"
 WINDOW_SLIDE = "10 seconds"
@@ -161,7 +161,7 @@ def run_word_analytics(
 
 
 def _feed(spark: SparkSession, folder: str) -> DataFrame:
-    return replay(spark, folder, "word_feed").select("conn", "ts", "value")
+    return replay(stream_session(spark), folder, "word_feed").select("conn", "ts", "value")
 
 
 def stream_window_word_counts(spark: SparkSession, folder: str) -> DataFrame:
