@@ -89,3 +89,13 @@ def test_sliding_counts_survive_restart_and_replay(spark, tmp_path):
         for r in keyed.table_scan(spark, table).collect()
     }
     assert got == expected
+
+
+def test_stream_session_leaves_caller_settings(spark):
+    from quire.streaming.sources import stream_session
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    child = stream_session(spark)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert int(child.conf.get("spark.sql.shuffle.partitions")) <= spark.sparkContext.defaultParallelism
+    assert child.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
