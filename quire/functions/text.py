@@ -85,8 +85,8 @@ def any_token_like(tokens: Column | str, pattern: str) -> Column:
 def text_may_match(text: Column | str, pattern: str) -> Column:
     """Cheap necessary condition for :func:`any_token_like`.
 
-    A token that matches the wildcard is a substring of the text, so the text
-    itself matches the wildcard padded with ``%``.  Evaluated before
+    A token that matches the wildcard is a substring of the lower-cased text,
+    so that text itself matches the wildcard padded with ``%``.  Evaluated before
     tokenizing, it skips the regular expression for most rows.
     """
-    return _col(text).like("%" + wildcard_to_like(pattern) + "%")
+    return F.lower(_col(text)).like("%" + wildcard_to_like(pattern) + "%")

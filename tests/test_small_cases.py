@@ -175,3 +175,13 @@ def test_compacting_loads_keeps_current_rows(spark):
     keyed.upsert(spark.createDataFrame([("a", 5)], "k string, v long"), table, F.col("v"), load=5)
     keyed.compact_loads(spark, table, before=6)
     assert sorted(tuple(r) for r in keyed.table_scan(spark, table).collect()) == [("a", 5), ("b", 4), ("c", 3)]
+
+
+def test_search_clauses_ignore_case_of_text_and_pattern(spark):
+    df = spark.createDataFrame([("The Thrush sang",), ("no match here",), ("THRONE room",)], "body string")
+    assert sorted(r["body"] for r in search.search(df, search.wildcard("body", "*THR*")).collect()) == [
+        "THRONE room",
+        "The Thrush sang",
+    ]
+    assert [r["body"] for r in search.search(df, search.term("body", "Thrush")).collect()] == ["The Thrush sang"]
+    assert search.search(df, search.term("body", "thrush sang")).count() == 0
