@@ -43,7 +43,8 @@ def split_words(text: Column | str, lowercase: bool = False, keep_empty: bool =
     parts = F.split(c, WHITESPACE_CLASS + "+")
     if keep_empty:
         return parts
-    return F.filter(parts, lambda w: w != F.lit(""))
+    # array_remove is code-generated, unlike a lambda filter.
+    return F.array_remove(parts, F.lit(""))
 
 
 def word_count(text: Column | str) -> Column:
