@@ -14,6 +14,7 @@ Sub-packages:
   search, word counts, ordering, user functions)
 * ``plans``      end-to-end batch jobs, one function per job
 * ``streaming``  stream sources, windowed aggregations and idempotent sinks
+* ``jobs``       the catalog of runnable jobs; ``python -m quire list`` shows it
 """
 
 __version__ = "0.1.0"

@@ -51,6 +51,24 @@ def text_lines(spark: SparkSession, paths: str | Sequence[str], file_col: str =
     )
 
 
+def delimited_file(
+    spark: SparkSession, paths: str | Sequence[str], schema: StructType | str, sep: str = "\t", header: bool = False
+) -> DataFrame:
+    """Rows of headerless delimited text files (a code-to-name list, say).
+
+    Values are kept exactly as written: no trimming, no quote handling beyond
+    the CSV reader's defaults, trailing spaces preserved.
+    """
+    return (
+        spark.read.schema(schema)
+        .option("sep", sep)
+        .option("header", header)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(paths)
+    )
+
+
 def collection(spark: SparkSession, rows: Iterable, schema: StructType | str) -> DataFrame:
     """A DataFrame from literal rows, for small parameters such as a few inserts."""
     return spark.createDataFrame(list(rows), schema)

@@ -36,3 +36,14 @@ def test_job_catalog_lists_runnable_jobs():
     jobs = available()
     assert "search.top_words" in jobs and "verses.load_report" in jobs and "events.event_log_stream" in jobs
     assert not any(name.split(".")[1].startswith("read_") for name in jobs)
+
+
+def test_delimited_file_keeps_values_as_written(spark, tmp_path):
+    from quire.plans.verses import book_names
+    from quire.sources.readers import delimited_file
+
+    # A made-up code list in the usual headerless, tab-separated shape.
+    (tmp_path / "codes.tsv").write_text("Aaa\tFirst Book \nBbb\tSecond Böok \n")
+    codes = delimited_file(spark, str(tmp_path / "codes.tsv"), "code string, name string")
+    assert sorted(tuple(r) for r in codes.collect()) == [("Aaa", "First Book "), ("Bbb", "Second Böok ")]
+    assert sorted(tuple(r) for r in book_names(codes).collect()) == [("aaa", "First Book"), ("bbb", "Second Böok")]
