@@ -9,7 +9,8 @@ append-only and reads resolve the latest row per key:
   the position of a line in its file) and ``_origin``, the number of the load
   that wrote it (higher loads are later); it lands in partition ``_load``;
 * a load is written with ``INSERT OVERWRITE ... PARTITION (_load = n)``, so
-  repeating a load replaces its own partition and changes nothing;
+  repeating a load replaces its own partition and changes nothing; only the
+  latest write per key of a load is stored;
 * :func:`table_scan` keeps, per key, the row with the highest
   ``(_origin, _version)``.  Spark plans this as ``row_number() = 1`` with a
   partial ``WindowGroupLimit`` before the shuffle, so even a key holding a
@@ -163,15 +164,23 @@ def next_load(spark: SparkSession, table: str) -> int:
 
 
 def upsert(
-    df: DataFrame, table: str, version: Column, load: int | None = None, allow_null_keys: bool = False
+    df: DataFrame,
+    table: str,
+    version: Column,
+    load: int | None = None,
+    allow_null_keys: bool = False,
+    unique: bool = False,
 ) -> int:
     """Write ``df`` into keyed ``table`` as one load and return its number.
 
     ``version`` orders the writes within the load; among writes to one key the
-    highest wins.  Writes with a null key column go to the table's quarantine
-    instead, unless ``allow_null_keys`` (a counter table, say, where null is
-    a group of its own).  Passing the number of an earlier load replaces that
-    load, which makes a replayed load harmless.
+    highest wins, and only that one is stored, so a table holds at most one
+    row per key per load.  Pass ``unique=True`` when ``df`` has one row per
+    key already (a streaming aggregate's output, say) to skip that step.
+    Writes with a null key column go to the table's quarantine instead, unless
+    ``allow_null_keys`` (a counter table, where null is a group of its own);
+    quarantined writes are all kept.  Passing the number of an earlier load
+    replaces that load, which makes a replayed load harmless.
     """
     spark = df.sparkSession
     spec = key_spec(spark, table)
@@ -185,8 +194,14 @@ def upsert(
         F.lit(int(load)).cast("bigint").alias(ORIGIN),
         accepted.alias(ACCEPTED),
     )
-    # One pass over the input: the static load number replaces that whole
-    # load, the dynamic _accepted value routes each write.
+    if not unique:
+        # Each quarantined write gets an id of its own so none is dropped;
+        # accepted writes keep their latest per key, limited before the
+        # shuffle as in table_scan.
+        staged = staged.withColumn("_rid", F.when(~F.col(ACCEPTED), F.monotonically_increasing_id()))
+        staged = latest_per_key(staged, [*spec.key, "_rid"], [VERSION]).drop("_rid")
+    # The static load number replaces that whole load, the dynamic _accepted
+    # value routes each write.
     spark.sql(
         f"INSERT OVERWRITE TABLE {table} PARTITION ({LOAD} = {int(load)}, {ACCEPTED}) SELECT * FROM {{src}}",
         src=staged,

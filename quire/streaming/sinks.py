@@ -40,7 +40,8 @@ def upsert_batches(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         load = batch_id + 1
-        keyed.upsert(batch, table, ordering, load=load, allow_null_keys=allow_null_keys)
+        # A streaming aggregate or deduplicated stream has one row per key.
+        keyed.upsert(batch, table, ordering, load=load, allow_null_keys=allow_null_keys, unique=True)
         if compact_every and load % compact_every == 0:
             keyed.compact_loads(batch.sparkSession, table, before=load)
 

@@ -122,7 +122,7 @@ def run_word_analytics(
         # Used three times below; kept so the stateful aggregate runs once.
         batch = batch.persist()
         try:
-            keyed.upsert(batch, counts_table, F.lit(0).cast("bigint"), load=load)
+            keyed.upsert(batch, counts_table, F.lit(0).cast("bigint"), load=load, unique=True)
             # Bounds as epoch microseconds, free of any local time zone.
             span = batch.agg(
                 F.unix_micros(F.min("timewindow")).alias("lo"), F.unix_micros(F.max("timewindow")).alias("hi")
@@ -149,7 +149,7 @@ def run_word_analytics(
         snaps = current.groupBy("series", "timewindow").agg(
             F.map_from_entries(F.array_sort(F.collect_list(F.struct("word", "count")))).alias("quantities")
         )
-        keyed.upsert(snaps, snapshot_table, F.lit(0).cast("bigint"), load=load)
+        keyed.upsert(snaps, snapshot_table, F.lit(0).cast("bigint"), load=load, unique=True)
 
     run_to_completion(stream, write, checkpoint)
     return snapshot_table

@@ -104,6 +104,8 @@ def test_message_key_shapes(spark):
     messages.fanout_write(writes, space)
     survivors = {s: sorted(r["seq"] for r in keyed.table_scan(spark, t).collect()) for s, t in tables.items()}
     assert survivors == {1: [2, 3, 5], 2: [1, 2, 3, 5], 3: [1, 2, 3, 5], 4: [1, 2, 3, 4, 5], 5: [1, 2, 3, 4, 5]}
+    # A load stores only its latest write per key, even when loaded twice.
+    assert spark.table(tables[1]).where(F.col(keyed.ACCEPTED)).count() == 3
     app = keyed.partition_scan(spark, tables[4], {"ch": "app"})
     ordered = [r["seq"] for r in with_position(app, ["cu", "dt"]).orderBy("pos").collect()]
     assert ordered == [2, 4, 3, 5]
