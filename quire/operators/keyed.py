@@ -12,7 +12,7 @@ append-only and reads resolve the latest row per key:
   repeating a load replaces its own partition and changes nothing; only the
   latest write per key of a load is stored;
 * :func:`table_scan` keeps, per key, the row with the highest
-  ``(_origin, _version)``.  Spark plans this as ``row_number() = 1`` with a
+  ``(_origin, _version)``; a table of one load needs no deduplication.  Spark plans this as ``row_number() = 1`` with a
   partial ``WindowGroupLimit`` before the shuffle, so even a key holding a
   third of all rows ships at most one row per map partition;
 * writes with a null key column are kept apart in partition
@@ -219,12 +219,17 @@ def rejected_writes(spark: SparkSession, table: str) -> DataFrame:
 def table_scan(spark: SparkSession, table: str, keep_version: bool = False) -> DataFrame:
     """Current rows of keyed ``table``: the latest write per primary key.
 
-    With ``keep_version`` the rows keep ``_version`` and ``_origin``.
+    The loads stored when the scan is built are listed first and only those
+    are read, so a load written meanwhile never shows up half-way.  A load
+    holds one row per key, so a table of a single load is read without any
+    deduplication; otherwise the latest row per key wins.  With
+    ``keep_version`` the rows keep ``_version`` and ``_origin``.
     """
     spark.catalog.refreshTable(table)
     spec = key_spec(spark, table)
-    rows = spark.table(table).where(F.col(ACCEPTED)).drop(ACCEPTED, LOAD)
-    current = latest_per_key(rows, spec.key, [ORIGIN, VERSION])
+    loads = sorted(load for load, accepted in partitions(spark, table) if accepted)
+    rows = spark.table(table).where(F.col(ACCEPTED) & F.col(LOAD).isin(loads)).drop(ACCEPTED, LOAD)
+    current = latest_per_key(rows, spec.key, [ORIGIN, VERSION]) if len(loads) > 1 else rows
     return current if keep_version else current.drop(VERSION, ORIGIN)
 
 
