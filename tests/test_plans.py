@@ -61,3 +61,8 @@ def test_no_python_in_builtin_jobs(spark, sf001, job):
 def test_load_report_scans_once(spark, sf001):
     text = plan_text(verses.load_report(spark, sf001), mode="simple")
     assert text.count("FileScan parquet") == 1 and "Expand" in text
+
+
+def test_single_load_table_reads_without_shuffle(spark, sf001):
+    text = plan_text(people.people_upsert(spark, sf001), mode="simple")
+    assert "Exchange" not in text and "Window" not in text
