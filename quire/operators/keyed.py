@@ -12,9 +12,10 @@ append-only and reads resolve the latest row per key:
   repeating a load replaces its own partition and changes nothing; only the
   latest write per key of a load is stored;
 * :func:`table_scan` keeps, per key, the row with the highest
-  ``(_origin, _version)``; a table of one load needs no deduplication.  Spark plans this as ``row_number() = 1`` with a
+  ``(_origin, _version)``.  Spark plans this as ``row_number() = 1`` with a
   partial ``WindowGroupLimit`` before the shuffle, so even a key holding a
-  third of all rows ships at most one row per map partition;
+  third of all rows ships at most one row per map partition; a table of one
+  load already holds one row per key and is read without a shuffle;
 * writes with a null key column are kept apart in partition
   ``_accepted = false`` of the same load, where :func:`rejected_writes` finds
   them; scans prune that partition away.
