@@ -17,9 +17,9 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -32,19 +32,35 @@ from quire.sources.readers import read_table
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
-#: Pieces that a worker remembers, and a quarter of the token pairs.
-REMEMBERED = 250_000
+#: Pieces that a worker remembers, and half of the token pairs.
+REMEMBERED = 400_000
 _PIECE = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
+_MARKS = ".,;:!?&$%*#|"
 _NEVER = float("inf")
 
 
+class _Memory(dict):
+    """Packed ids by piece; a new piece is encoded, and kept if it is short and there is room."""
+
+    def __init__(self, encode: Callable[[str], bytes]) -> None:
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, text: str) -> bytes:
+        found = self.encode(text)
+        # Frequent pieces turn up early, so those first seen are the ones to keep.
+        if len(text) <= 40 and len(self) < REMEMBERED:
+            self[text] = found
+        return found
+
+
 class Codec:
     """Encoder and decoder for one SentencePiece model with byte fallback."""
 
     def __init__(self, model: bytes) -> None:
         self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
-        size = self.library.get_piece_size()
-        plain = [i for i in range(size) if not (self.library.is_control(i) or self.library.is_byte(i) or self.library.is_unknown(i))]
+        self.size = self.library.get_piece_size()
+        plain = [i for i in range(self.size) if not (self.library.is_control(i) or self.library.is_byte(i) or self.library.is_unknown(i))]
         self.text = {i: self.library.id_to_piece(i) for i in plain}
         self.ids = {t: i for i, t in self.text.items()}
         # Merges run from the highest score down; single characters are there from the start.
@@ -53,12 +69,16 @@ class Codec:
         self.end = self.library.eos_id()
         self.longest_gap = max((len(t) for t in self.ids if not t.strip(SPACE)), default=1)
         self.automaton = ahocorasick.Automaton()
+        self.lengths = {i: len(t) for t, i in self.ids.items()}
+        self.characters = {t: i for t, i in self.ids.items() if len(t) == 1}
         for t, i in self.ids.items():
-            if len(t) == 1 or self.parts(t):
+            if self.parts(t):
                 self.automaton.add_word(t, (i, len(t)))
         self.automaton.make_automaton()
         self.pairs: dict[int, bool] = {}
-        self.known: dict[str, tuple[int, ...]] = {}
+        # Pairs of characters that some token holds side by side.
+        self.adjacent = {a + b for t in self.ids for a, b in zip(t, t[1:])}
+        self.known = _Memory(self.piece)
 
     @lru_cache(maxsize=None)
     def parts(self, token: str) -> tuple[str, str] | None:
@@ -95,61 +115,73 @@ class Codec:
         return True
 
     def tokens(self, text: str) -> list[int]:
-        """Ids of a text without repeated spaces."""
+        """Ids of a text without repeated spaces.
+
+        The table holds the prefixes that end in a token of two characters or
+        more.  All others end in their last character, which needs no entry.
+        """
         last: list[int | None] = [None] * (len(text) + 1)
-        pairs = self.pairs
+        pairs, alone, size = self.pairs, self.characters.get, self.size
         for end, (token, length) in self.automaton.iter(text):
             if last[end + 1] is None:
-                before = last[end + 1 - length]
-                if before is not None:
-                    pair = before << 32 | token
-                    good = pairs.get(pair)
-                    if good is None:
-                        if len(pairs) >= 4 * REMEMBERED:
-                            pairs.clear()
-                        good = pairs[pair] = self.fits(before, token)
-                    if not good:
-                        continue
+                start = end + 1 - length
+                if start:
+                    before = last[start]
+                    if before is None:
+                        before = alone(text[start - 1])
+                    if before is not None:  # a character outside the vocabulary never merges
+                        pair = before * size + token
+                        good = pairs.get(pair)
+                        if good is None:
+                            if len(pairs) >= 2 * REMEMBERED:
+                                pairs.clear()
+                            good = pairs[pair] = self.fits(before, token)
+                        if not good:
+                            continue
                 last[end + 1] = token
-        out, at = [], len(text)
+        out, at, lengths = [], len(text), self.lengths
         while at:
             token = last[at]
-            if token is None:  # a character outside the vocabulary, written as its bytes
-                out += [self.bytes[b] for b in reversed(text[at - 1].encode())]
-                at -= 1
-            else:
+            if token is not None:
+                out.append(token)
+                at -= lengths[token]
+                continue
+            at -= 1
+            token = alone(text[at])
+            if token is not None:
                 out.append(token)
-                at -= len(self.text[token])
-        return out[::-1]
+            else:
+                out += [self.bytes[b] for b in reversed(text[at].encode())]
+        out.reverse()
+        return out
 
     def spaces(self, n: int) -> list[int]:
         """Ids of ``n`` spaces: the longest tokens first."""
         full, rest = divmod(n, self.longest_gap)
         return [self.ids[SPACE * self.longest_gap]] * full + ([self.ids[SPACE * rest]] if rest else [])
 
-    def piece(self, text: str) -> tuple[int, ...]:
-        """Ids of one piece: spaces and the word after them."""
-        found = self.known.get(text)
-        if found is None:
-            word = text.lstrip(SPACE)
-            gap = len(text) - len(word)
-            out = self.tokens(SPACE[:gap] + word) if word else []
-            if gap > 1 or not word:
-                # A space that did not merge into the word belongs to the run before it.
-                alone = bool(word) and out[0] == self.ids[SPACE]
-                out = self.spaces(gap - (bool(word) and not alone)) + out[alone:]
-            found = tuple(out)
-            # Frequent pieces turn up early, so those first seen are the ones to keep.
-            if len(text) <= 40 and len(self.known) < REMEMBERED:
-                self.known[text] = found
-        return found
+    def piece(self, text: str) -> bytes:
+        """Packed ids of one piece: spaces and the word after them."""
+        stem = text.rstrip(_MARKS)
+        if stem and stem != text and text[len(stem) - 1 : len(stem) + 1] not in self.adjacent:
+            # No token crosses this border, so the word and its punctuation are looked up apart.
+            return self.known[stem] + self.known[text[len(stem) :]]
+        if text[:2] != SPACE * 2 and text != SPACE:
+            return array("i", self.tokens(text)).tobytes()
+        word = text.lstrip(SPACE)
+        gap = len(text) - len(word)
+        out = self.tokens(SPACE + word) if word else []
+        # A space that did not merge into the word belongs to the run before it.
+        alone = bool(word) and out[0] == self.ids[SPACE]
+        out = self.spaces(gap - (bool(word) and not alone)) + out[alone:]
+        return array("i", out).tobytes()
 
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of a whole text and the end id; of a null or empty text only the end id."""
         marked = SPACE + text.replace(" ", SPACE) if text else ""
         pieces = _PIECE.findall(marked) if len(marked) < 1_000_000 else (m.group() for m in _PIECE.finditer(marked))
-        known, piece = self.known.get, self.piece
-        return np.fromiter(chain(chain.from_iterable(known(p) or piece(p) for p in pieces), (self.end,)), np.int32)
+        ids = b"".join(map(self.known.__getitem__, pieces))
+        return np.append(np.frombuffer(ids, np.int32), np.int32(self.end))
 
     def decode(self, ids: np.ndarray) -> str:
         return self.library.decode(ids.tolist())
@@ -179,8 +211,9 @@ def encoded(text: Column, model: bytes) -> Column:
     """Token ids of a text, with the end id."""
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encode_one = codec(model).encode
         for batch in batches:
-            yield _ids([codec(model).encode(t.as_py()) for t in batch])
+            yield _ids([encode_one(t.as_py()) for t in batch])
 
     return F.arrow_udf(encode, "array<int>")(text)
 
@@ -189,8 +222,9 @@ def decoded(ids: Column, model: bytes) -> Column:
     """Text of token ids; control ids give none."""
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        decode_one = codec(model).decode
         for batch in batches:
-            yield pa.array([codec(model).decode(np.array(i.as_py() or [], np.int32)) for i in batch], pa.string())
+            yield pa.array([decode_one(np.array(i.as_py() or [], np.int32)) for i in batch], pa.string())
 
     return F.arrow_udf(decode, "string")(ids)
 
@@ -199,9 +233,10 @@ def round_trip(text: Column, model: bytes) -> Column:
     """Struct of a text's token ``ids`` and the ``text`` they decode to, in one pass."""
 
     def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        one = codec(model)
         for batch in batches:
-            rows = [codec(model).encode(t.as_py()) for t in batch]
-            texts = pa.array([codec(model).decode(r) for r in rows], pa.string())
+            rows = [one.encode(t.as_py()) for t in batch]
+            texts = pa.array([one.decode(r) for r in rows], pa.string())
             yield pa.StructArray.from_arrays([_ids(rows), texts], names=["ids", "text"])
 
     return F.arrow_udf(both, "ids array<int>, text string")(text)
