@@ -138,13 +138,12 @@ def plan(
 
 
 def select(docs: DataFrame, chosen: DataFrame, levels: Mapping[str, Column], seed: int) -> DataFrame:
-    """The documents of a plan with their columns and ``_epoch``, one row for each epoch that takes them."""
+    """``doc, epoch`` for the documents of a plan: all columns as one struct, a row for each epoch that takes them."""
     path = F.to_json(F.struct(F.lit(0).alias("tree"), *(c.alias(n) for n, c in levels.items())))
-    chosen = chosen.withColumnsRenamed({"leaf": "_leaf", "whole": "whole", "last": "_last"})
-    rows = docs.withColumn("_leaf", path).join(chosen, "_leaf")
-    copies = F.col("whole") + F.coalesce((_order("doc_id", seed) <= F.col("_last")).cast("int"), F.lit(0))
-    rows = rows.withColumn("_copies", copies).where("_copies > 0")
-    return rows.select(*(docs[c] for c in docs.columns), F.explode(F.sequence(F.lit(1), "_copies")).alias("_epoch"))
+    rows = docs.select(F.struct("*").alias("doc"), path.alias("leaf")).join(chosen, "leaf")
+    copies = F.col("whole") + F.coalesce((_order("doc.doc_id", seed) <= F.col("last")).cast("int"), F.lit(0))
+    rows = rows.select("doc", copies.alias("copies")).where("copies > 0")
+    return rows.select("doc", F.explode(F.sequence(F.lit(1), "copies")).alias("epoch"))
 
 
 def levels_of(docs: DataFrame) -> dict[str, Column]:
@@ -169,8 +168,7 @@ def source_mixture(
     """
     sizes = measured(read_table(spark, folder, "documents"))
     chosen = plan(sizes, LEVELS, weights, share, epochs, seed)
-    used = select(sizes, chosen, {n: sizes[n] for n in LEVELS}, seed)
-    return used.withColumnRenamed("_epoch", "epoch")
+    return select(sizes, chosen, {n: sizes[n] for n in LEVELS}, seed).select("doc.*", "epoch")
 
 
 def rebalance(docs: DataFrame, weights: Weights = WEIGHTS, share: float = 0.9, seed: int = SEED) -> DataFrame:
@@ -179,4 +177,4 @@ def rebalance(docs: DataFrame, weights: Weights = WEIGHTS, share: float = 0.9, s
     Only leaves above their target lose documents.
     """
     chosen = plan(measured(docs), LEVELS, weights, share, 1.0, seed)
-    return select(docs, chosen, levels_of(docs), seed).drop("_epoch")
+    return select(docs, chosen, levels_of(docs), seed).select("doc.*")

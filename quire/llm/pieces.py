@@ -156,9 +156,16 @@ class Codec:
         return out
 
     def spaces(self, n: int) -> list[int]:
-        """Ids of ``n`` spaces: the longest tokens first."""
+        """Ids of ``n`` spaces: as many of the longest token as fit, then what merging the rest from the left gives."""
         full, rest = divmod(n, self.longest_gap)
-        return [self.ids[SPACE * self.longest_gap]] * full + ([self.ids[SPACE * rest]] if rest else [])
+        runs, i = [SPACE] * rest, 0
+        while i + 1 < len(runs):
+            if runs[i] + runs[i + 1] in self.ids:
+                runs[i : i + 2] = [runs[i] + runs[i + 1]]
+                i = 0
+            else:
+                i += 1
+        return [self.ids[SPACE * self.longest_gap]] * full + [self.ids[r] for r in runs]
 
     def piece(self, text: str) -> bytes:
         """Packed ids of one piece: spaces and the word after them."""
