@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
@@ -17,9 +17,9 @@ RECORD_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 def utc_wall_clock(ts: Column) -> Column:
     """``ts`` as a ``TIMESTAMP_NTZ`` holding its UTC date and time."""
-    spark = SparkSession.getActiveSession()
-    zone = spark.conf.get("spark.sql.session.timeZone") if spark else "UTC"
-    return F.convert_timezone(F.lit(zone), F.lit("UTC"), ts.cast("timestamp_ntz"))
+    # Counted from the epoch: local time repeats an hour when clocks go back.
+    since = F.make_dt_interval(secs=(F.unix_micros(ts) / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(18,6)"))
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + since
 
 
 def utc_text(ts: Column, fmt: str = RECORD_TIME_FORMAT) -> Column:

@@ -5,14 +5,15 @@ partition key plus optional clustering columns, and writing a row whose key
 already exists replaces the old row.  Parquet has no MERGE, so the table is
 append-only and reads resolve the latest row per key:
 
-* every write carries ``_version`` (the order of writes within one load, e.g.
-  the position of a line in its file) and ``_origin``, the number of the load
+* every write carries ``_version`` (its position among all writes, e.g. that
+  of a line in its file) and ``_origin``, the number of the load
   that wrote it (higher loads are later); it lands in partition ``_load``;
 * a load is written with ``INSERT OVERWRITE ... PARTITION (_load = n)``, so
   repeating a load replaces its own partition and changes nothing; only the
   latest write per key of a load is stored;
 * :func:`table_scan` keeps, per key, the row with the highest
-  ``(_origin, _version)``.  Spark plans this as ``row_number() = 1`` with a
+  ``(_version, _origin)``, so old writes that are loaded again don't undo
+  later ones.  Spark plans this as ``row_number() = 1`` with a
   partial ``WindowGroupLimit`` before the shuffle, so even a key holding a
   third of all rows ships at most one row per map partition; a table of one
   load already holds one row per key and is read without a shuffle;
@@ -37,7 +38,8 @@ the catalog can scan the table correctly.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import time
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -54,6 +56,7 @@ BOOKKEEPING = (VERSION, ORIGIN, LOAD, ACCEPTED)
 PARTITION_KEY_PROP = "quire.partition_key"
 CLUSTERING_PROP = "quire.clustering"
 CLUSTERING_ORDER_PROP = "quire.clustering_order"
+MERGED_PROP = "quire.merged"
 
 
 @dataclass(frozen=True)
@@ -63,6 +66,8 @@ class KeySpec:
     partition_key: tuple[str, ...]
     clustering: tuple[str, ...] = ()
     descending: tuple[str, ...] = ()
+    # Columns whose values add up over all loads, with the aggregate that merges them.
+    merged: tuple[tuple[str, str], ...] = ()
 
     @property
     def key(self) -> tuple[str, ...]:
@@ -102,6 +107,21 @@ def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column | s
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def current_rows(rows: DataFrame, spec: KeySpec) -> DataFrame:
+    """One row per key from the rows of several loads.
+
+    The write with the highest position wins, and of equal positions the one
+    of the latest load; so replaying old writes under a new load number
+    changes nothing.  In a table with merged columns every load holds a part,
+    and the parts are put together.
+    """
+    if not spec.merged:
+        return latest_per_key(rows, spec.key, [VERSION, ORIGIN])
+    parts = [F.expr(f"{function}(`{column}`)").alias(column) for column, function in spec.merged]
+    found = rows.groupBy(*spec.key).agg(*parts, F.max(VERSION).alias(VERSION), F.max(ORIGIN).alias(ORIGIN))
+    return found.select(*rows.columns)
+
+
 def has_null_key(key: Sequence[str]) -> Column:
     cond = F.lit(False)
     for k in key:
@@ -117,13 +137,19 @@ def create_keyed_table(
     clustering: Sequence[str] = (),
     version_type: str = "BIGINT",
     descending: Sequence[str] = (),
+    merged: Mapping[str, str] | None = None,
 ) -> None:
-    """Define ``table`` unless it exists; rows already stored survive."""
+    """Define ``table`` unless it exists; rows already stored survive.
+
+    ``merged`` names the aggregate (``sum``, say) for each value column of a
+    table whose loads hold parts of a total.
+    """
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     props = {
         PARTITION_KEY_PROP: ",".join(partition_key),
         CLUSTERING_PROP: ",".join(clustering),
         CLUSTERING_ORDER_PROP: ",".join(descending),
+        MERGED_PROP: ",".join(f"{c}:{f}" for c, f in (merged or {}).items()),
     }
     prop_sql = ", ".join(f"'{k}'='{v}'" for k, v in props.items())
     spark.sql(
@@ -143,6 +169,7 @@ def key_spec(spark: SparkSession, table: str) -> KeySpec:
         split(props.get(PARTITION_KEY_PROP)),
         split(props.get(CLUSTERING_PROP)),
         split(props.get(CLUSTERING_ORDER_PROP)),
+        tuple(tuple(x.split(":")) for x in split(props.get(MERGED_PROP))),
     )
 
 
@@ -164,6 +191,15 @@ def next_load(spark: SparkSession, table: str) -> int:
     return max((load for load, _ in partitions(spark, table)), default=0) + 1
 
 
+def new_load(spark: SparkSession, table: str) -> int:
+    """A load number above all stored ones that another writer won't take at the same time.
+
+    It is the time in microseconds, so two loads that start together still get
+    partitions of their own.
+    """
+    return max(next_load(spark, table), time.time_ns() // 1000)
+
+
 def upsert(
     df: DataFrame,
     table: str,
@@ -180,13 +216,13 @@ def upsert(
     key already (a streaming aggregate's output, say) to skip that step.
     Writes with a null key column go to the table's quarantine instead, unless
     ``allow_null_keys`` (a counter table, where null is a group of its own);
-    quarantined writes are all kept.  Passing the number of an earlier load
+    quarantined writes are kept once per position.  Passing the number of an earlier load
     replaces that load, which makes a replayed load harmless.
     """
     spark = df.sparkSession
     spec = key_spec(spark, table)
     if load is None:
-        load = next_load(spark, table)
+        load = new_load(spark, table)
     cols = value_columns(spark, table)
     accepted = F.lit(True) if allow_null_keys else ~has_null_key(spec.key)
     staged = df.select(
@@ -196,10 +232,10 @@ def upsert(
         accepted.alias(ACCEPTED),
     )
     if not unique:
-        # Each quarantined write gets an id of its own so none is dropped;
-        # accepted writes keep their latest per key, limited before the
-        # shuffle as in table_scan.
-        staged = staged.withColumn("_rid", F.when(~F.col(ACCEPTED), F.monotonically_increasing_id()))
+        # A quarantined write is told apart by its position, so a replay of it
+        # counts once; accepted writes keep their latest per key, limited
+        # before the shuffle as in table_scan.
+        staged = staged.withColumn("_rid", F.when(~F.col(ACCEPTED), F.col(VERSION)))
         staged = latest_per_key(staged, [*spec.key, "_rid"], [VERSION]).drop("_rid")
     # The static load number replaces that whole load, the dynamic _accepted
     # value routes each write.
@@ -217,20 +253,23 @@ def rejected_writes(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table).where(~F.col(ACCEPTED)).drop(ACCEPTED, ORIGIN)
 
 
-def table_scan(spark: SparkSession, table: str, keep_version: bool = False) -> DataFrame:
+def table_scan(
+    spark: SparkSession, table: str, keep_version: bool = False, before: int | None = None
+) -> DataFrame:
     """Current rows of keyed ``table``: the latest write per primary key.
 
     The loads stored when the scan is built are listed first and only those
     are read, so a load written meanwhile never shows up half-way.  A load
     holds one row per key, so a table of a single load is read without any
     deduplication; otherwise the latest row per key wins.  With
-    ``keep_version`` the rows keep ``_version`` and ``_origin``.
+    ``keep_version`` the rows keep ``_version`` and ``_origin``; with
+    ``before`` only loads below that number count.
     """
     spark.catalog.refreshTable(table)
     spec = key_spec(spark, table)
-    loads = sorted(load for load, accepted in partitions(spark, table) if accepted)
+    loads = sorted(n for n, accepted in partitions(spark, table) if accepted and (before is None or n < before))
     rows = spark.table(table).where(F.col(ACCEPTED) & F.col(LOAD).isin(loads)).drop(ACCEPTED, LOAD)
-    current = latest_per_key(rows, spec.key, [ORIGIN, VERSION]) if len(loads) > 1 else rows
+    current = current_rows(rows, spec) if len(loads) > 1 else rows
     return current if keep_version else current.drop(VERSION, ORIGIN)
 
 
@@ -273,7 +312,9 @@ def compact(spark: SparkSession, table: str, new_table: str) -> str:
     source = spark.table(table).schema
     schema = StructType([f for f in source.fields if f.name not in BOOKKEEPING])
     version_type = source[VERSION].dataType.simpleString()
-    create_keyed_table(spark, new_table, schema, spec.partition_key, spec.clustering, version_type, spec.descending)
+    create_keyed_table(
+        spark, new_table, schema, spec.partition_key, spec.clustering, version_type, spec.descending, dict(spec.merged)
+    )
     load = max(next_load(spark, table) - 1, 1)
     current = table_scan(spark, table, keep_version=True)
     spark.sql(
@@ -293,17 +334,22 @@ def compact_loads(spark: SparkSession, table: str, before: int) -> int | None:
     leaves either extra partitions whose rows are superseded or an incomplete
     new partition whose sources still exist; both read correctly, and running
     the compaction again finishes the job.  Returns the new partition's number,
-    or ``None`` when fewer than two partitions qualified.
+    or ``None`` when fewer than two partitions qualified.  Partitions folded
+    before are left alone, so the cost follows the recent loads.  Tables with
+    merged columns are not folded: parts that are stored twice for a moment
+    would count twice.
     """
     stored = partitions(spark, table)
-    folded = [load for load, accepted in stored if accepted and load < before]
+    folded = [load for load, accepted in stored if accepted and 0 < load < before]
     if len(folded) < 2:
         return None
+    spec = key_spec(spark, table)
+    if spec.merged:
+        return None
     target = min(min(load for load, _ in stored), 0) - 1
     storage.ensure_checkpoint_dir(spark)
-    spec = key_spec(spark, table)
     rows = spark.table(table).where(F.col(ACCEPTED) & F.col(LOAD).isin(folded)).drop(LOAD, ACCEPTED)
-    current = latest_per_key(rows, spec.key, [ORIGIN, VERSION]).checkpoint(eager=True)
+    current = current_rows(rows, spec).checkpoint(eager=True)
     spark.sql(
         f"INSERT OVERWRITE TABLE {table} PARTITION ({LOAD} = {target}, {ACCEPTED} = true) SELECT * FROM {{src}}",
         src=current,

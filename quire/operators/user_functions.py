@@ -4,27 +4,30 @@ These keep the ability to pass one's own Python logic where no built-in
 expression fits:
 
 * :func:`map_rows` applies a function to each value of a column (one value
-  out per row in) as a vectorized pandas UDF;
-* :func:`flat_map_rows` turns each row into any number of rows with
-  ``mapInPandas``;
+  out per row in);
+* :func:`flat_map_rows` turns each row into any number of rows;
 * :func:`reduce_values` folds values with an associative, commutative binary
-  function: a partial fold per partition (``mapInPandas``), a shuffle of one
-  partial per key and partition, then a final fold per key
-  (``applyInPandas``).  A key holding a third of all rows therefore reaches
+  function: a partial fold per partition, a shuffle of the partials by key,
+  then a final fold over them in key order.  A key holding a third of all rows therefore reaches
   its final task as one partial value per map partition, never as raw rows.
 
+Values arrive as plain Python objects, so integers keep all digits and a null
+is ``None``.
+
 Prefer built-in functions when one exists; these run Python on the executors.
 """
 
 from __future__ import annotations
 
 import functools
+import itertools
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 import quire
@@ -33,6 +36,9 @@ import quire
 # workers need no installed copy of the package to run them.
 cloudpickle.register_pickle_by_value(quire)
 
+# Keys that a partial fold holds at once; beyond that it hands on what it has.
+FOLDED_KEYS = 100_000
+
 
 def map_rows(df: DataFrame, column: str, fn: Callable, return_type: DataType | str, name: str = "value") -> DataFrame:
     """Add ``name`` = ``fn(value)`` for every value of ``column``.
@@ -42,33 +48,26 @@ def map_rows(df: DataFrame, column: str, fn: Callable, return_type: DataType | s
     of nulls for a struct return type.
     """
     out_type = return_type if isinstance(return_type, DataType) else DataType.fromDDL(return_type)
-    record = isinstance(out_type, StructType)
-    fields = out_type.fieldNames() if record else []
+    arrow_type = to_arrow_type(out_type)
+    missing = {} if isinstance(out_type, StructType) else None
 
-    def one(v):
-        return None if v is None or (isinstance(v, float) and pd.isna(v)) else fn(v)
-
-    @F.pandas_udf(out_type)
-    def apply(values: pd.Series) -> pd.Series:
-        results = [one(v) for v in values]
-        if record:
-            return pd.DataFrame([r if r is not None else {} for r in results], columns=fields)
-        return pd.Series(results)
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield pa.array([missing if v is None else fn(v) for v in batch.to_pylist()], arrow_type)
 
-    return df.withColumn(name, apply(F.col(column)))
+    return df.withColumn(name, F.arrow_udf(apply, out_type)(F.col(column)))
 
 
 def flat_map_rows(df: DataFrame, fn: Callable[[dict], Iterable[dict]], schema: StructType | str) -> DataFrame:
     """Rows produced by ``fn(row)`` for every input row (as dicts)."""
     out_schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
-    names = out_schema.fieldNames()
+    layout = to_arrow_schema(out_schema)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [out for rec in batch.to_dict("records") for out in fn(rec)]
-            yield pd.DataFrame(rows, columns=names)
+            yield pa.RecordBatch.from_pylist([out for row in batch.to_pylist() for out in fn(row)], layout)
 
-    return df.mapInPandas(run, out_schema)
+    return df.mapInArrow(run, out_schema)
 
 
 def reduce_values(
@@ -85,30 +84,31 @@ def reduce_values(
     combined in no particular order.  Groups with only nulls give no row.
     """
     keys = list(key)
-    partial_schema = StructType.fromDDL(", ".join([f"`{k}` {df.schema[k].dataType.simpleString()}" for k in keys] + [f"`{name}` {value_type}"]))
+    schema = StructType.fromDDL(", ".join([f"`{k}` {df.schema[k].dataType.simpleString()}" for k in keys] + [f"`{name}` {value_type}"]))
+    layout = to_arrow_schema(schema)
 
-    def fold(values: Iterable) -> object:
-        return functools.reduce(fn, values)
+    def rows(found: Iterable[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist([dict(zip(layout.names, (*k, v))) for k, v in found], layout)
 
-    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc: dict = {}
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folded: dict = {}
         for batch in batches:
-            batch = batch[batch[value].notna()]
-            groups = batch.groupby(keys, dropna=False, sort=False) if keys else [((), batch)]
-            for k, g in groups:
-                if g.empty:
-                    continue
-                k = k if isinstance(k, tuple) else (k,)
-                v = fold(g[value].tolist())
-                acc[k] = fn(acc[k], v) if k in acc else v
-        if acc:
-            yield pd.DataFrame([(*k, v) for k, v in acc.items()], columns=keys + [name])
-
-    def final(group: pd.DataFrame) -> pd.DataFrame:
-        return group.head(1).assign(**{name: [fold(group[name].tolist())]})
-
-    partials = df.select(*keys, value).mapInPandas(partial, partial_schema)
-    if keys:
-        return partials.groupBy(*keys).applyInPandas(final, partial_schema)
-    # One partial per map partition reaches this single final group.
-    return partials.groupBy(F.lit(0).alias("_all")).applyInPandas(final, partial_schema)
+            for *k, v in zip(*(c.to_pylist() for c in batch.columns)):
+                if v is not None:
+                    k = tuple(k)
+                    folded[k] = fn(folded[k], v) if k in folded else v
+            if len(folded) > FOLDED_KEYS:
+                yield rows(folded.items())
+                folded = {}
+        yield rows(folded.items())
+
+    def final(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = ((tuple(k), v) for b in batches for *k, v in zip(*(c.to_pylist() for c in b.columns)))
+        groups = ((k, functools.reduce(fn, (v for _, v in g))) for k, g in itertools.groupby(pairs, lambda p: p[0]))
+        while some := list(itertools.islice(groups, FOLDED_KEYS)):
+            yield rows(some)
+
+    partials = df.select(*keys, value).mapInArrow(partial, schema)
+    # Without keys, one partial per map partition reaches the single final task.
+    together = partials.repartition(*keys).sortWithinPartitions(*keys) if keys else partials.repartition(1)
+    return together.mapInArrow(final, schema)

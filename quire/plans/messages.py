@@ -69,12 +69,12 @@ def create_message_table(spark: SparkSession, table: str, partition_key: list[st
     keyed.create_keyed_table(spark, table, MESSAGE_SCHEMA, partition_key, clustering, WRITE_POSITION_TYPE)
 
 
-def fanout_write(writes: DataFrame, space: keyed.Keyspace, load: int = 1) -> dict[int, str]:
-    """Upsert every write into the five shaped tables as load ``load``.
+def fanout_write(writes: DataFrame, space: keyed.Keyspace, load: int | None = None) -> dict[int, str]:
+    """Upsert every write into the five shaped tables as one new load.
 
     The input is read once and kept while the five tables are written.  Each
-    table quarantines its own null-key writes.  Repeating the call with the
-    same load number leaves every table unchanged.
+    table quarantines its own null-key writes.  Loading
+    the same writes again leaves every current row unchanged.
     """
     spark = writes.sparkSession
     tables = {}

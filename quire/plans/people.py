@@ -54,10 +54,12 @@ def upsert_people(writes: DataFrame, table: str, load: int | None = None) -> int
 def insert_values(spark: SparkSession, table: str, rows: Sequence[tuple]) -> int:
     """Upsert literal ``(id, name, birth_date)`` rows as one new load.
 
-    Rows are applied in list order, so a later row for the same id wins.
+    Rows are applied in list order after all stored writes, so a later row for
+    the same id wins.
     """
+    last = spark.table(table).agg(F.max(keyed.VERSION)).first()[0] or 0
     values = collection(spark, [(i, *r) for i, r in enumerate(rows)], "pos BIGINT, id BIGINT, name STRING, birth_date TIMESTAMP")
-    return keyed.upsert(values, table, F.col("pos"))
+    return keyed.upsert(values, table, F.col("pos") + last + 1)
 
 
 def to_camel_case(name: str) -> str:
@@ -120,7 +122,10 @@ def id_lookup(spark: SparkSession, folder: str, person_id: int = 45) -> DataFram
     return keyed.table_scan(spark, table).where(F.col("id") == person_id).select("id")
 
 
-def name_lookup(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
+FIRST_PERSON = object()
+
+
+def name_lookup(spark: SparkSession, folder: str, name: str | None | object = FIRST_PERSON) -> DataFrame:
     """Current people whose name equals ``name`` exactly.
 
     Without a name, the current name of the smallest current id is used.  The
@@ -128,7 +133,7 @@ def name_lookup(spark: SparkSession, folder: str, name: str | None = None) -> Da
     table would answer it.
     """
     people = current_people(read_person_writes(spark, folder))
-    if name is None:
+    if name is FIRST_PERSON:
         first = people.orderBy("id").limit(1).select("name").first()
         name = first["name"] if first is not None else None
     # A null name matches nothing, as equality with null is never true.

@@ -80,7 +80,7 @@ def _load(
     clustering: list[str],
     version: F.Column,
     version_type: str,
-    load: int,
+    load: int | None,
 ) -> LoadResult:
     spark = lines.sparkSession
     table = space.table(table_name)
@@ -90,6 +90,7 @@ def _load(
         f"CREATE TABLE IF NOT EXISTS {quarantine} (file STRING, line_no BIGINT, line STRING, _load BIGINT) "
         "USING parquet PARTITIONED BY (_load)"
     )
+    load = keyed.new_load(spark, table) if load is None else load
     # The first loader fails delimiter-only lines, the second skips them.
     bad_statuses = [STATUS_BAD] if trimmed else [STATUS_BAD, STATUS_SKIP]
     bad = F.col("status").isin(bad_statuses)
@@ -110,19 +111,19 @@ def _load(
     return LoadResult(table, counts["lines"], counts["bad"], load)
 
 
-def load_verse_table(lines: DataFrame, space: keyed.Keyspace, table_name: str = "verses", load: int = 1) -> LoadResult:
+def load_verse_table(lines: DataFrame, space: keyed.Keyspace, table_name: str = "verses", load: int | None = None) -> LoadResult:
     """First loader: upsert ``lines`` into a table keyed by book, chapter, verse.
 
     Malformed lines (including lines of only delimiters) go to
-    ``<table>_malformed`` with their file, line number and text.  The load is
-    stored under number ``load``; loading the same lines again with the same
-    number leaves the table unchanged.
+    ``<table>_malformed`` with their file, line number and text.  Rows of
+    earlier loads stay.  ``load`` is the number of an earlier load to replace;
+    loading the same lines again under any number leaves the table unchanged.
     """
     return _load(lines, space, table_name, False, ["chapter", "verse"], write_position(), WRITE_POSITION_TYPE, load)
 
 
 def load_chapter_table(
-    lines: DataFrame, space: keyed.Keyspace, table_name: str = "chapters", load: int = 1
+    lines: DataFrame, space: keyed.Keyspace, table_name: str = "chapters", load: int | None = None
 ) -> LoadResult:
     """Second loader: trimmed parse, stored under ``(book, chapter)``.
 

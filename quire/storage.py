@@ -36,6 +36,22 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(shared_root(spark))
 
 
+def _file_status(spark: SparkSession, path: str):
+    """Hadoop's status of ``path`` in whatever store holds it; none if there is nothing."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = where.getFileSystem(spark._jsc.hadoopConfiguration())
+    return store.getFileStatus(where) if store.exists(where) else None
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    return _file_status(spark, path) is not None
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    status = _file_status(spark, path)
+    return status is not None and status.isDirectory()
+
+
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, unused folder below the shared root for one run of a job."""
     return f"{shared_root(spark)}/quire/{label}-{uuid.uuid4().hex[:12]}"

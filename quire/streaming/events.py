@@ -2,28 +2,26 @@
 
 A record is ``topic, partition, offset, key, value, ts``; ``(topic,
 partition, offset)`` names it, and a record delivered twice counts once.  The
-stream drops repeated deliveries with ``dropDuplicatesWithinWatermark``, whose
-state the event-time watermark bounds; the sinks are keyed tables upserted per
-micro-batch, so a replayed batch changes nothing either.
-
-Event times may lag the newest record by up to half an hour; the watermark
-is set above that so late records still count.
+log is a keyed table, where a second delivery replaces the first.  Counters
+remember the ids they have counted in a table of their own, so a record counts
+once however late it or its copy arrives.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from quire import storage
 from quire.operators import keyed
-from quire.streaming.sinks import run_to_completion, upsert_batches
+from quire.streaming.sinks import add_batches, run_to_completion, start_table, upsert_batches
 from quire.sources.readers import read_table
-from quire.streaming.sources import replay, stream_session
+from quire.streaming.sources import replay
 
 RECORD_ID = ["topic", "partition", "offset"]
-WATERMARK = "1 hour"
 RECORD_SCHEMA = StructType(
     [
         StructField("topic", StringType()),
@@ -34,43 +32,59 @@ RECORD_SCHEMA = StructType(
         StructField("ts", TimestampType()),
     ]
 )
+# Size of the user sketches: 2**14 registers estimate within about 1 %.
+SKETCH_BITS = 14
 # The user of a record: the value of its first ``user=`` field.
 USER_FIELD = "(?:^|;)[ \\t]*user=([^;]*)"
 
 
-def deliveries_once(records: DataFrame, watermark: str = WATERMARK) -> DataFrame:
-    """Records with repeated deliveries of the same id removed."""
-    return records.withWatermark("ts", watermark).dropDuplicatesWithinWatermark(RECORD_ID)
-
-
 def record_user(value: F.Column) -> F.Column:
     """Text after ``user=`` up to ``;`` with spaces trimmed; null if empty or absent."""
     user = F.trim(F.regexp_extract(value, USER_FIELD, 1))
     return F.when(user != "", user)
 
 
-def _counts_sink(table: str):
-    # Null is a key of its own in counter tables.
-    return upsert_batches(table, allow_null_keys=True)
+def run_event_log(records: DataFrame, space: keyed.Keyspace, checkpoint: str) -> str:
+    """Keep every record once in table ``event_log`` keyed by record id."""
+    table = start_table(space, "event_log", RECORD_SCHEMA, checkpoint, ["topic", "partition"], ["offset"])
+    run_to_completion(records, upsert_batches(table), checkpoint, output_mode="append")
+    return table
 
 
-def run_event_log(records: DataFrame, space: keyed.Keyspace, checkpoint: str) -> str:
-    """Append every record once to table ``event_log`` keyed by record id."""
-    table = space.table("event_log")
-    keyed.create_keyed_table(space.spark, table, RECORD_SCHEMA, ["topic", "partition"], ["offset"])
+def _count_new(
+    records: DataFrame,
+    space: keyed.Keyspace,
+    checkpoint: str,
+    table: str,
+    summarize: Callable[[DataFrame], DataFrame],
+) -> str:
+    """Add ``summarize`` of each micro-batch's new records to ``table``.
 
-    run_to_completion(deliveries_once(records), upsert_batches(table), checkpoint, output_mode="append")
+    Ids from the batch's lowest offset on are looked up among those of earlier
+    batches; copies arrive soon after, so Parquet statistics skip most of them.
+    """
+    ids = StructType(RECORD_SCHEMA.fields[:3])
+    seen = start_table(space, table.split(".")[-1] + "_ids", ids, checkpoint, ["topic", "partition"], ["offset"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        once = batch.dropDuplicates(RECORD_ID)
+        lowest = once.agg(F.min("offset")).first()[0]
+        if lowest is None:
+            return
+        earlier = keyed.table_scan(batch.sparkSession, seen, before=batch_id + 1).where(F.col("offset") >= lowest)
+        add_batches(table, summarize)(once.join(earlier, RECORD_ID, "left_anti"), batch_id)
+        upsert_batches(seen, unique=True)(once, batch_id)
+
+    run_to_completion(records, write, checkpoint, "append")
     return table
 
 
 def run_event_counters(records: DataFrame, space: keyed.Keyspace, checkpoint: str) -> str:
     """Running count of records per event key in table ``event_counters``."""
     schema = StructType([StructField("key", StringType()), StructField("events", LongType())])
-    table = space.table("event_counters")
-    keyed.create_keyed_table(space.spark, table, schema, ["key"])
-    counts = deliveries_once(records).groupBy("key").agg(F.count(F.lit(1)).alias("events"))
-    run_to_completion(counts, _counts_sink(table), checkpoint)
-    return table
+    table = start_table(space, "event_counters", schema, checkpoint, ["key"], merged={"events": "sum"})
+    counts = lambda new: new.groupBy("key").agg(F.count(F.lit(1)).alias("events"))
+    return _count_new(records, space, checkpoint, table, counts)
 
 
 def run_event_window_counts(records: DataFrame, space: keyed.Keyspace, checkpoint: str, length: str = "1 minute") -> str:
@@ -78,30 +92,30 @@ def run_event_window_counts(records: DataFrame, space: keyed.Keyspace, checkpoin
     schema = StructType(
         [StructField("window_start", TimestampType()), StructField("key", StringType()), StructField("events", LongType())]
     )
-    table = space.table("event_windows")
-    keyed.create_keyed_table(space.spark, table, schema, ["window_start"], ["key"])
-    counts = (
-        deliveries_once(records)
-        .groupBy(F.window("ts", length), "key")
-        .agg(F.count(F.lit(1)).alias("events"))
-        .select(F.col("window.start").alias("window_start"), "key", "events")
-    )
-    run_to_completion(counts, _counts_sink(table), checkpoint)
-    return table
+    table = start_table(space, "event_windows", schema, checkpoint, ["window_start"], ["key"], merged={"events": "sum"})
 
+    def counts(new: DataFrame) -> DataFrame:
+        grouped = new.groupBy(F.window("ts", length), "key").agg(F.count(F.lit(1)).alias("events"))
+        return grouped.select(F.col("window.start").alias("window_start"), "key", "events")
 
-def run_users_per_window(
-    records: DataFrame, space: keyed.Keyspace, checkpoint: str, length: str = "10 minutes", rsd: float = 0.01
-) -> str:
-    """HyperLogLog++ estimate of distinct users per tumbling window."""
-    schema = StructType([StructField("window_start", TimestampType()), StructField("users", DoubleType())])
-    table = space.table("users_per_window")
-    keyed.create_keyed_table(space.spark, table, schema, ["window_start"])
-    users = deliveries_once(records).withColumn("user", record_user(F.col("value"))).where(F.col("user").isNotNull())
-    counts = users.groupBy(F.window("ts", length)).agg(
-        F.approx_count_distinct("user", rsd).cast("double").alias("users")
-    )
-    run_to_completion(counts.select(F.col("window.start").alias("window_start"), "users"), _counts_sink(table), checkpoint)
+    return _count_new(records, space, checkpoint, table, counts)
+
+
+def run_users_per_window(records: DataFrame, space: keyed.Keyspace, checkpoint: str, length: str = "10 minutes") -> str:
+    """A HyperLogLog sketch of the users of each tumbling window, in table ``window_users``.
+
+    Sketches of the same users merge to the same sketch, so repeated
+    deliveries need no care.
+    """
+    schema = StructType([StructField("window_start", TimestampType()), StructField("users", BinaryType())])
+    table = start_table(space, "window_users", schema, checkpoint, ["window_start"], merged={"users": "hll_union_agg"})
+
+    def sketches(batch: DataFrame) -> DataFrame:
+        users = batch.withColumn("user", record_user(F.col("value"))).where(F.col("user").isNotNull())
+        grouped = users.groupBy(F.window("ts", length)).agg(F.hll_sketch_agg("user", SKETCH_BITS).alias("users"))
+        return grouped.select(F.col("window.start").alias("window_start"), "users")
+
+    run_to_completion(records, add_batches(table, sketches), checkpoint, "append")
     return table
 
 
@@ -130,7 +144,7 @@ def field_usage(records: DataFrame) -> DataFrame:
 
 
 def _feed(spark: SparkSession, folder: str) -> DataFrame:
-    return replay(stream_session(spark), folder, "event_feed").select(*RECORD_SCHEMA.fieldNames())
+    return replay(spark, folder, "event_feed").select(*RECORD_SCHEMA.fieldNames())
 
 
 def _run(spark: SparkSession, folder: str, job, label: str) -> DataFrame:
@@ -152,7 +166,9 @@ def event_window_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_users_per_window(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder, run_users_per_window, "users-checkpoint")
+    """Estimated distinct users of each ten-minute window."""
+    sketches = _run(spark, folder, run_users_per_window, "users-checkpoint")
+    return sketches.select("window_start", F.hll_sketch_estimate("users").cast("double").alias("users"))
 
 
 def event_payload_fields(spark: SparkSession, folder: str) -> DataFrame:

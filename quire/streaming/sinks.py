@@ -6,8 +6,12 @@ micro-batch replayed after a failure rewrites the same rows instead of adding
 them, and a later batch's row for a key replaces an earlier one.  Together
 with the query's checkpoint this gives exactly-once results in the table.
 
+Totals are kept in tables with merged columns: each micro-batch stores what it
+adds, and a scan puts the parts together.  No state is held between batches,
+so a row counts however late it comes.
+
 A table and its checkpoint belong together: batch ids restart at 0 with a new
-checkpoint, so start a new checkpoint only with a new (or dropped) table.
+checkpoint, so :func:`start_table` drops the table when its stream has none yet.
 """
 
 from __future__ import annotations
@@ -17,7 +21,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from quire import storage
 from quire.operators import keyed
 
 
@@ -25,8 +31,33 @@ from quire.operators import keyed
 COMPACT_EVERY = 100
 
 
+def start_table(
+    space: keyed.Keyspace, name: str, schema: StructType, checkpoint: str, pk: list[str], ck: list[str] | None = None, **kw
+) -> str:
+    """The result table of a stream; rows of earlier runs stay as long as the stream's checkpoint does."""
+    table = space.table(name)
+    if not storage.exists(space.spark, checkpoint):
+        keyed.drop_table(space.spark, table)
+    keyed.create_keyed_table(space.spark, table, schema, pk, ck or [], **kw)
+    return table
+
+
+def add_batches(table: str, summarize: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that adds ``summarize(batch)``, one row per key, to a table of totals."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        parts = summarize(batch)
+        keyed.upsert(parts, table, F.lit(0).cast("bigint"), load=batch_id + 1, allow_null_keys=True, unique=True)
+
+    return write
+
+
 def upsert_batches(
-    table: str, version: F.Column | None = None, allow_null_keys: bool = False, compact_every: int | None = COMPACT_EVERY
+    table: str,
+    version: F.Column | None = None,
+    allow_null_keys: bool = False,
+    compact_every: int | None = COMPACT_EVERY,
+    unique: bool = False,
 ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function upserting each micro-batch into ``table``.
 
@@ -40,8 +71,7 @@ def upsert_batches(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         load = batch_id + 1
-        # A streaming aggregate or deduplicated stream has one row per key.
-        keyed.upsert(batch, table, ordering, load=load, allow_null_keys=allow_null_keys, unique=True)
+        keyed.upsert(batch, table, ordering, load=load, allow_null_keys=allow_null_keys, unique=unique)
         if compact_every and load % compact_every == 0:
             keyed.compact_loads(batch.sparkSession, table, before=load)
 

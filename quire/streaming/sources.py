@@ -11,32 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quire import storage
 from quire.sources.readers import table_path
 
 
-def stream_session(spark: SparkSession) -> SparkSession:
-    """A child session for one stateful stream, with state partitions capped.
-
-    A stateful query keeps one state store per shuffle partition for its whole
-    life, and every micro-batch touches each of them.  The child session keeps
-    the caller's time zone and uses no more shuffle partitions than the
-    cluster has cores; the caller's own settings stay as they are, and the
-    catalog (hence every table) is shared.
-    """
-    child = spark.newSession()
-    child.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
-    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    child.conf.set("spark.sql.shuffle.partitions", str(max(partitions, 1)))
-    return child
-
-
 def replay(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files named ``<name>.parquet`` in ``folder``."""
-    schema = spark.read.parquet(table_path(folder, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """Stream the stored table ``name`` of ``folder``, a single Parquet file or a folder of them."""
+    path = table_path(folder, name)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    if storage.is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
 def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:

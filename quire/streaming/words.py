@@ -5,12 +5,9 @@ optionally, a series column such as the receiving connection.  Words are the
 white-space separated pieces of the line, lower-cased.
 
 Windows are ``length`` long every ``slide``, aligned to the epoch and named by
-their end; with 30 s every 10 s each row falls in three windows.  The counts
-are a streaming aggregate in update mode: each micro-batch emits the new totals
-of the (window, word) pairs it touched, and the sink upserts them into a keyed
-table, so the table always holds the latest totals.  The watermark bounds the
-state: rows later than it behind the newest row may be dropped, so it is set
-well above the lateness the feed shows.
+their end; with 30 s every 10 s each row falls in three windows.  Every
+micro-batch is counted by itself and added to a table of totals.  So the result
+doesn't depend on how rows fall into batches, and no row comes too late.
 """
 
 from __future__ import annotations
@@ -26,13 +23,11 @@ from quire.functions.formatting import time_label
 from quire.functions.text import split_words
 from quire.operators import keyed
 from quire.operators.ordering import top_k_per_group
-from quire.streaming.sinks import COMPACT_EVERY, run_to_completion, upsert_batches
-from quire.streaming.sources import replay, stream_session
+from quire.streaming.sinks import COMPACT_EVERY, add_batches, run_to_completion, start_table
+from quire.streaming.sources import replay
 
 WINDOW_LENGTH = "30 seconds"
 WINDOW_SLIDE = "10 seconds"
-# The feed's rows arrive at most a few minutes out of order.
-WATERMARK = "10 minutes"
 
 COUNT_SCHEMA = StructType(
     [StructField("timewindow", TimestampType()), StructField("word", StringType()), StructField("count", LongType())]
@@ -48,45 +43,35 @@ def sliding_counts(
     lines: DataFrame,
     length: str = WINDOW_LENGTH,
     slide: str = WINDOW_SLIDE,
-    watermark: str = WATERMARK,
     by: Sequence[str] = (),
 ) -> DataFrame:
     """Word counts per sliding window (named by its end) and ``by`` columns."""
-    words = stream_words(lines, by).withWatermark("ts", watermark)
+    words = stream_words(lines, by)
     counts = words.groupBy(F.window("ts", length, slide), *by, "word").agg(F.count(F.lit(1)).alias("count"))
     return counts.select(F.col("window.end").alias("timewindow"), *by, "word", "count")
 
 
-def interval_counts(lines: DataFrame, interval: str = "1 second", watermark: str = WATERMARK) -> DataFrame:
+def interval_counts(lines: DataFrame, interval: str = "1 second") -> DataFrame:
     """Word counts per tumbling interval, named by its start; nothing carries over."""
-    words = stream_words(lines).withWatermark("ts", watermark)
+    words = stream_words(lines)
     counts = words.groupBy(F.window("ts", interval), "word").agg(F.count(F.lit(1)).alias("count"))
     return counts.select(F.col("window.start").alias("window_start"), "word", "count")
 
 
-def start_table(space: keyed.Keyspace, name: str, schema: StructType, pk: list[str], ck: list[str], fresh: bool, **kw) -> str:
-    """Create the result table; a fresh start drops it first."""
-    table = space.table(name)
-    if fresh:
-        keyed.drop_table(space.spark, table)
-    keyed.create_keyed_table(space.spark, table, schema, pk, ck, **kw)
+def run_window_word_counts(lines: DataFrame, space: keyed.Keyspace, checkpoint: str) -> str:
+    """Stream sliding word counts into table ``window_words`` (window end, word)."""
+    table = start_table(space, "window_words", COUNT_SCHEMA, checkpoint, ["timewindow"], ["word"], merged={"count": "sum"})
+    run_to_completion(lines, add_batches(table, sliding_counts), checkpoint, "append")
     return table
 
 
-def run_window_word_counts(lines: DataFrame, space: keyed.Keyspace, checkpoint: str, fresh: bool = True) -> str:
-    """Stream sliding word counts into table ``wordcount`` (window end, word)."""
-    table = start_table(space, "wordcount", COUNT_SCHEMA, ["timewindow"], ["word"], fresh)
-    run_to_completion(sliding_counts(lines), upsert_batches(table), checkpoint)
-    return table
-
-
-def run_interval_counts(lines: DataFrame, space: keyed.Keyspace, checkpoint: str, fresh: bool = True) -> str:
-    """Stream one-second word counts into table ``interval_wordcount``."""
+def run_interval_counts(lines: DataFrame, space: keyed.Keyspace, checkpoint: str) -> str:
+    """Stream one-second word counts into table ``interval_words``."""
     schema = StructType(
         [StructField("window_start", TimestampType()), StructField("word", StringType()), StructField("count", LongType())]
     )
-    table = start_table(space, "interval_wordcount", schema, ["window_start"], ["word"], fresh)
-    run_to_completion(interval_counts(lines), upsert_batches(table), checkpoint)
+    table = start_table(space, "interval_words", schema, checkpoint, ["window_start"], ["word"], merged={"count": "sum"})
+    run_to_completion(lines, add_batches(table, interval_counts), checkpoint, "append")
     return table
 
 
@@ -100,27 +85,28 @@ SNAPSHOT_SCHEMA = StructType(
 
 
 def run_word_analytics(
-    lines: DataFrame, space: keyed.Keyspace, checkpoint: str, series: str = "conn", fresh: bool = True
+    lines: DataFrame, space: keyed.Keyspace, checkpoint: str, series: str = "conn"
 ) -> str:
     """Per series and window, a word-to-count map, kept newest window first.
 
-    The stream keeps counts per (series, window, word).  After each
+    Counts per (series, window, word) are added up in a table.  After each
     micro-batch, the snapshots of the windows it touched are rebuilt from the
     stored counts: the windows touched by one batch span a short time range,
     and that range is pushed to the counts scan as a filter on the key, so
     Parquet statistics skip files of older batches.
     """
     count_schema = StructType([StructField("series", StringType())] + COUNT_SCHEMA.fields)
-    counts_table = start_table(space, "word_counts_by_series", count_schema, ["series", "timewindow"], ["word"], fresh)
+    counts_table = start_table(
+        space, "series_words", count_schema, checkpoint, ["series", "timewindow"], ["word"], merged={"count": "sum"}
+    )
     snapshot_table = start_table(
-        space, "word_analytics", SNAPSHOT_SCHEMA, ["series"], ["timewindow"], fresh, descending=["timewindow"]
+        space, "series_snapshots", SNAPSHOT_SCHEMA, checkpoint, ["series"], ["timewindow"], descending=["timewindow"]
     )
-    stream = sliding_counts(lines.withColumnRenamed(series, "series"), by=["series"])
 
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def write(rows: DataFrame, batch_id: int) -> None:
         load = batch_id + 1
-        # Used three times below; kept so the stateful aggregate runs once.
-        batch = batch.persist()
+        # Used three times below; kept so the rows are counted once.
+        batch = sliding_counts(rows.withColumnRenamed(series, "series"), by=["series"]).persist()
         try:
             keyed.upsert(batch, counts_table, F.lit(0).cast("bigint"), load=load, unique=True)
             # Bounds as epoch microseconds, free of any local time zone.
@@ -132,7 +118,6 @@ def run_word_analytics(
         finally:
             batch.unpersist()
         if load % COMPACT_EVERY == 0:
-            keyed.compact_loads(batch.sparkSession, counts_table, before=load)
             keyed.compact_loads(batch.sparkSession, snapshot_table, before=load)
 
     def rebuild_snapshots(batch: DataFrame, span, load: int) -> None:
@@ -151,7 +136,7 @@ def run_word_analytics(
         )
         keyed.upsert(snaps, snapshot_table, F.lit(0).cast("bigint"), load=load, unique=True)
 
-    run_to_completion(stream, write, checkpoint)
+    run_to_completion(lines, write, checkpoint, "append")
     return snapshot_table
 
 
@@ -161,26 +146,26 @@ def run_word_analytics(
 
 
 def _feed(spark: SparkSession, folder: str) -> DataFrame:
-    return replay(stream_session(spark), folder, "word_feed").select("conn", "ts", "value")
+    return replay(spark, folder, "word_feed").select("conn", "ts", "value")
 
 
 def stream_window_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Run the sliding word count over the word feed and read its table."""
-    space = keyed.Keyspace.fresh(spark, "streamdemo")
+    space = keyed.Keyspace.fresh(spark, "words")
     table = run_window_word_counts(_feed(spark, folder), space, storage.fresh_folder(spark, "wordcount-checkpoint"))
     return keyed.table_scan(spark, table)
 
 
 def stream_batch_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Run the one-second word count over the word feed and read its table."""
-    space = keyed.Keyspace.fresh(spark, "streamdemo")
+    space = keyed.Keyspace.fresh(spark, "words")
     table = run_interval_counts(_feed(spark, folder), space, storage.fresh_folder(spark, "interval-checkpoint"))
     return keyed.table_scan(spark, table)
 
 
 def stream_word_analytics(spark: SparkSession, folder: str) -> DataFrame:
     """Run the per-series snapshot stream over the word feed and read it."""
-    space = keyed.Keyspace.fresh(spark, "streamdemo")
+    space = keyed.Keyspace.fresh(spark, "words")
     table = run_word_analytics(_feed(spark, folder), space, storage.fresh_folder(spark, "analytics-checkpoint"))
     return keyed.table_scan(spark, table)
 

@@ -69,7 +69,7 @@ def test_loaders_and_search(spark):
     chapters = {(r["book"], r["chapter"]): r["verse"] for r in keyed.table_scan(spark, ct.table).collect()}
     assert chapters == {("aaa", 1): 2, ("aaa", 2): 1, ("bbb", 1): 1, ("ccc", 1): 1}
     # Loading the same lines again under the same load number changes nothing.
-    verses.load_verse_table(lines, space)
+    verses.load_verse_table(lines, space, load=vt.load)
     assert spark.table(vt.table).count() == 5
     current = keyed.table_scan(spark, vt.table)
     hits = search.search(current, search.wildcard("body", "*Grind*"))
@@ -100,8 +100,8 @@ def test_message_key_shapes(spark):
     ]
     writes = spark.createDataFrame(rows, messages.MESSAGE_SCHEMA)
     space = keyed.Keyspace.fresh(spark, "small")
-    tables = messages.fanout_write(writes, space)
-    messages.fanout_write(writes, space)
+    tables = messages.fanout_write(writes, space, load=1)
+    messages.fanout_write(writes, space, load=1)
     survivors = {s: sorted(r["seq"] for r in keyed.table_scan(spark, t).collect()) for s, t in tables.items()}
     assert survivors == {1: [2, 3, 5], 2: [1, 2, 3, 5], 3: [1, 2, 3, 5], 4: [1, 2, 3, 4, 5], 5: [1, 2, 3, 4, 5]}
     # A load stores only its latest write per key, even when loaded twice.

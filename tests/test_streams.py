@@ -65,20 +65,20 @@ def test_sliding_counts_survive_restart_and_replay(spark, tmp_path):
     checkpoint = storage.fresh_folder(spark, "streamtest-checkpoint")
     schema = "ts timestamp, value string"
 
-    def run(fresh):
+    def run():
         stream = (
             spark.readStream.schema(schema)
             .option("maxFilesPerTrigger", 1)
             .option("recursiveFileLookup", "true")
             .parquet(str(feed))
         )
-        return words.run_window_word_counts(stream, space, checkpoint, fresh=fresh)
+        return words.run_window_word_counts(stream, space, checkpoint)
 
     _lines(spark, rows[:1]).write.parquet(str(feed / "b1"))
-    table = run(fresh=True)
+    table = run()
     _lines(spark, rows[1:2]).write.parquet(str(feed / "b2"))
     _lines(spark, rows[2:]).write.parquet(str(feed / "b3"))
-    run(fresh=False)
+    run()
     # Replaying the last committed batch rewrites its own load only.
     last = keyed.next_load(spark, table) - 1
     stored = spark.table(table).where(F.col(keyed.LOAD) == last).drop(*keyed.BOOKKEEPING)
@@ -89,13 +89,3 @@ def test_sliding_counts_survive_restart_and_replay(spark, tmp_path):
         for r in keyed.table_scan(spark, table).collect()
     }
     assert got == expected
-
-
-def test_stream_session_leaves_caller_settings(spark):
-    from quire.streaming.sources import stream_session
-
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    child = stream_session(spark)
-    assert spark.conf.get("spark.sql.shuffle.partitions") == before
-    assert int(child.conf.get("spark.sql.shuffle.partitions")) <= spark.sparkContext.defaultParallelism
-    assert child.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")

@@ -55,3 +55,19 @@ def test_map_and_flat_map_on_small_rows(spark):
     ).collect()
     assert sorted(r["y"] for r in flat) == [1, 2, 3, 3, 6, 9]
     assert functools.reduce(lambda a, b: a + b, [r["y"] for r in flat]) == 24
+
+
+def test_large_integers_keep_their_digits_beside_nulls(spark, monkeypatch):
+    big = 2**53 + 1
+    df = spark.createDataFrame([(big, big), (big - 1, None), (big - 1, 1), (None, None)], "k long, v long").coalesce(1)
+    assert {r["value"] for r in map_rows(df, "v", lambda v: v, "long").collect()} == {big, 1, None}
+    assert {r["v"] for r in flat_map_rows(df, lambda r: [{"v": r["v"]}], "v long").collect()} == {big, 1, None}
+    folded = reduce_values(df, "v", lambda a, b: a + b, "long", key=["k"]).collect()
+    assert {(r["k"], r["result"]) for r in folded} == {(big, big), (big - 1, 1)}
+
+
+def test_many_keys_are_handed_on_in_parts(spark, monkeypatch):
+    monkeypatch.setattr("quire.operators.user_functions.FOLDED_KEYS", 50)
+    df = spark.range(30_000).selectExpr("id % 1000 as k", "id as v")
+    got = {r["k"]: r["result"] for r in reduce_values(df, "v", max, "long", key=["k"]).collect()}
+    assert got == {k: 29_000 + k for k in range(1000)}
