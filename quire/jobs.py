@@ -11,11 +11,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from quire.plans import key_value, messages, novels, people, search, sentiment, starter, user_jobs, verses
-from quire.streaming import events, words
+from quire.streaming import events, visits, words
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-MODULES = (verses, search, novels, messages, sentiment, people, key_value, starter, user_jobs, words, events)
+MODULES = (verses, search, novels, messages, sentiment, people, key_value, starter, user_jobs, words, events, visits)
 
 
 def available() -> dict[str, Job]:

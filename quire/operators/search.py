@@ -47,6 +47,27 @@ def search(df: DataFrame, *clauses: Column) -> DataFrame:
     return df.where(cond)
 
 
+def clause(text: str) -> Column:
+    """A clause written as ``field:value``.
+
+    On ``body`` it asks for a token, in which ``*`` stands for any run of
+    characters and ``?`` for one; on any other field for exactly that value.
+    """
+    field, _, value = text.partition(":")
+    value = value.lower()
+    if field != "body":
+        return F.col(field).cast("string") == value
+    return wildcard(field, value) if "*" in value or "?" in value else term(field, value)
+
+
+def any_of(df: DataFrame, clauses: Sequence[str]) -> DataFrame:
+    """Rows of ``df`` that meet at least one ``field:value`` clause; none for no clauses."""
+    cond = F.lit(False)
+    for text in clauses:
+        cond = cond | F.coalesce(clause(text), F.lit(False))
+    return df.where(cond)
+
+
 def facet(hits: DataFrame, field: str, name: str = "hits") -> DataFrame:
     """Number of hit rows per value of ``field``; values without hits are absent."""
     return hits.groupBy(field).agg(F.count(F.lit(1)).alias(name))

@@ -22,7 +22,7 @@ is rejected by that table.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -179,6 +179,32 @@ def latest_messages(spark: SparkSession, folder: str, key: tuple[str, ...] = ("c
     return keyed.table_scan(spark, table)
 
 
+def channel_sentiment_trend(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
+    """Labeled messages per channel and calendar day, and the positive share of the last ``days`` days.
+
+    Channels and labels are compared without regard to case and surrounding
+    white space.  Every day between a channel's first and last labeled message
+    has a row; messages without a real date or a label don't count.
+    """
+    plain = lambda c: F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    written = F.when(F.col("dt").rlike(r"^\d{8}$"), F.col("dt"))
+    written = F.when(F.col("dt").rlike(r"^\d{4}-\d\d-\d\d$"), F.replace("dt", F.lit("-"), F.lit(""))).otherwise(written)
+    day = F.try_to_timestamp(written, F.lit("yyyyMMdd")).cast("date")
+    messages = current_messages(read_message_writes(spark, folder), ["ch", "cu", "dt"])
+    labeled = messages.select(plain("ch").alias("channel"), day.alias("day"), plain("sent").alias("label"))
+    counts = (
+        labeled.where("day IS NOT NULL AND label IN ('pos', 'neg')")
+        .groupBy("channel", "day")
+        .agg(F.count_if(F.col("label") == "pos").alias("positive"), F.count_if(F.col("label") == "neg").alias("negative"))
+    )
+    span = counts.groupBy("channel").agg(F.sequence(F.min("day"), F.max("day")).alias("days"))
+    every = span.select("channel", F.explode("days").alias("day")).join(counts, ["channel", "day"], "left")
+    every = every.fillna(0, ["positive", "negative"])
+    recent = Window.partitionBy("channel").orderBy("day").rowsBetween(1 - days, 0)
+    share = F.try_divide(F.sum("positive").over(recent), F.sum(F.col("positive") + F.col("negative")).over(recent))
+    return every.withColumn("share_7d", share)
+
+
 def channel_timeline(spark: SparkSession, folder: str, channel: str = "app") -> DataFrame:
     """One channel of the table partitioned by channel, clustered by day."""
     space = keyed.Keyspace.fresh(spark, "messages")
@@ -300,6 +326,31 @@ SURVIVOR_COUNTS_SQL = (
 
 LATEST_MESSAGES_SQL = "WITH" + _WRITES_CTE + "\nSELECT batch_no, seq, body, dt, ch, cu, sent FROM cur_ccd"
 
+SENTIMENT_TREND_SQL = (
+    "WITH"
+    + _WRITES_CTE
+    + r""",
+labeled AS (
+  SELECT lower(regexp_replace(ch, '^\s+|\s+$', '', 'g')) AS channel, lower(regexp_replace(sent, '^\s+|\s+$', '', 'g')) AS label,
+         CAST(CASE WHEN regexp_full_match(dt, '\d{8}|\d{4}-\d\d-\d\d')
+              THEN try_strptime(replace(dt, '-', ''), '%Y%m%d') END AS DATE) AS day
+  FROM cur_ccd
+),
+counts AS (
+  SELECT channel, day, count(*) FILTER (label = 'pos') AS positive, count(*) FILTER (label = 'neg') AS negative
+  FROM labeled WHERE day IS NOT NULL AND label IN ('pos', 'neg') GROUP BY ALL
+),
+days AS (
+  SELECT channel, CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM counts GROUP BY channel
+),
+filled AS (
+  SELECT channel, day, coalesce(positive, 0) AS positive, coalesce(negative, 0) AS negative
+  FROM days LEFT JOIN counts USING (channel, day)
+)
+SELECT *, sum(positive) OVER w / nullif(sum(positive + negative) OVER w, 0) AS share_7d
+FROM filled WINDOW w AS (PARTITION BY channel ORDER BY day ROWS 6 PRECEDING)"""
+)
+
 CHANNEL_TIMELINE_SQL = (
     "WITH"
     + _WRITES_CTE

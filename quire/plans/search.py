@@ -12,6 +12,8 @@ and then applied as a literal filter.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from quire.operators import keyed, search
 from quire.operators.ordering import top_k
 from quire.operators.words import count_words, explode_words, remove_stop_words
 from quire.plans import verses as verses_sql
-from quire.plans.verses import book_names, current_verses, read_book_codes, read_verse_lines
+from quire.plans.verses import book_names, current_verses, load_verse_table, read_book_codes, read_verse_lines
 from quire.sources.readers import read_table
 
 DEFAULT_PATTERN = "*Thr*"
@@ -84,6 +86,21 @@ def search_and(spark: SparkSession, folder: str, pattern: str = DEFAULT_PATTERN,
     return book_hits(_verses(spark, folder), pattern, book).select(*VERSE_COLUMNS)
 
 
+def search_or(spark: SparkSession, folder: str, clauses: Sequence[str] | None = None) -> DataFrame:
+    """Stored verses that meet any of the ``field:value`` clauses, with the number of hits in their book.
+
+    Without clauses given, it looks for two words anywhere and for the book
+    with the most verses.
+    """
+    loaded = load_verse_table(read_verse_lines(spark, folder), keyed.Keyspace.fresh(spark, "search"))
+    stored = keyed.table_scan(spark, loaded.table)
+    if clauses is None:
+        first = busiest_book(stored).first()
+        clauses = [f"body:{DEFAULT_PATTERN}", "body:house", *([f"book:{first['book']}"] if first else [])]
+    hits = search.any_of(stored, clauses).select(*VERSE_COLUMNS)
+    return hits.join(search.facet(hits, "book", "book_hits"), "book").select(*VERSE_COLUMNS, "book_hits")
+
+
 def search_facet(spark: SparkSession, folder: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
     """Matching verses counted per book."""
     return search.facet(wildcard_hits(_verses(spark, folder), pattern), "book")
@@ -130,8 +147,7 @@ def top_words(
 ) -> DataFrame:
     """The ``k`` most frequent non-stop words of the matching verses of a book."""
     hits = book_hits(_verses(spark, folder), pattern, book)
-    words = remove_stop_words(explode_words(hits, "body", []), read_table(spark, folder, "stop_words"))
-    counts = count_words(words)
+    counts = remove_stop_words(count_words(explode_words(hits, "body", [])), read_table(spark, folder, "stop_words"))
     return top_k(counts, [F.desc("count"), F.asc("word")], k).select("pos", "word", "count")
 
 
@@ -182,6 +198,18 @@ WHERE list_contains(tokens, 'the') AND book IN (SELECT book FROM busiest)"""
 
 BOOK_WILDCARD_HITS_SQL = "WITH" + _VERSE_CTE + "\nSELECT * FROM book_hits"
 
+ANY_CLAUSE_HITS_SQL = (
+    "WITH"
+    + _VERSE_CTE
+    + """,
+found AS (
+  SELECT book, chapter, verse, body FROM tokenized
+  WHERE list_contains(tokens, 'house') OR book IN (SELECT book FROM busiest)
+  UNION SELECT book, chapter, verse, body FROM hits
+)
+SELECT *, count(*) OVER (PARTITION BY book) AS book_hits FROM found"""
+)
+
 HITS_PER_BOOK_SQL = "WITH" + _VERSE_CTE + "\nSELECT book, count(*) AS hits FROM hits GROUP BY book"
 
 HITS_PER_BOOK_NAME_SQL = (

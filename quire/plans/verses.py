@@ -25,9 +25,8 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from quire.functions.delimited import STATUS_BAD, STATUS_OK, STATUS_SKIP, parse_verse_lines
 from quire.functions.text import WHITESPACE_CLASS
 from quire.operators import keyed
-from quire.operators.joins import small_side
 from quire.operators.ordering import top_k
-from quire.sources.readers import read_table, spread
+from quire.sources.readers import read_table
 
 VERSE_SCHEMA = StructType(
     [
@@ -45,7 +44,7 @@ WRITE_POSITION_TYPE = "STRUCT<file: STRING, line_no: BIGINT>"
 
 
 def read_verse_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_table(spark, folder, "verse_lines").select("file", "line_no", "line"))
+    return read_table(spark, folder, "verse_lines").select("file", "line_no", "line")
 
 
 def write_position() -> F.Column:
@@ -276,14 +275,14 @@ def book_names(codes: DataFrame) -> DataFrame:
 def unmatched_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Book codes of current verses that the name lookup cannot resolve."""
     per_book = current_verses(read_verse_lines(spark, folder)).groupBy("book").agg(F.count(F.lit(1)).alias("verses"))
-    names = small_side(book_names(read_book_codes(spark, folder)).select("book"))
+    names = book_names(read_book_codes(spark, folder)).select("book")
     return per_book.join(names, "book", "left_anti")
 
 
 def with_book_names(spark: SparkSession, folder: str) -> DataFrame:
     """Current verses with the full book name, null when the code is unknown."""
     verses = current_verses(read_verse_lines(spark, folder))
-    names = small_side(book_names(read_book_codes(spark, folder)))
+    names = book_names(read_book_codes(spark, folder))
     return verses.join(names, "book", "left").select("book", "chapter", "verse", "body", "name")
 
 

@@ -23,18 +23,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` with at least one partition per core of the cluster.
-
-    A small input stored as one or two row groups is read by one or two
-    tasks; text parsing is CPU-bound, so such an input is spread round-robin
-    first.  Inputs that already have enough partitions (any large one) are
-    returned untouched, without a shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def text_lines(spark: SparkSession, paths: str | Sequence[str], file_col: str = "file") -> DataFrame:
     """One row per line of the given text files: ``file, line_no, line``.
 
