@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from quire import storage
 from quire.functions.delimited import STATUS_BAD, STATUS_OK, STATUS_SKIP, parse_verse_lines
 from quire.functions.text import WHITESPACE_CLASS
 from quire.operators import keyed
@@ -102,7 +103,11 @@ def _load(
     keyed.upsert(parsed.where(F.col("status") == STATUS_OK), table, version, load=load)
     counts = observed.get
     # Pass 2 keeps only the malformed lines, a small output.
+    # Those that an earlier load set aside already are not stored again.
+    known = spark.table(quarantine).where(F.col("_load") != int(load)).drop("_load")
+    storage.ensure_checkpoint_dir(spark)
     bad_lines = parsed_lines(lines, trimmed).where(bad).select("file", "line_no", "line")
+    bad_lines = bad_lines.join(known, ["file", "line_no", "line"], "left_anti").checkpoint()
     spark.sql(
         f"INSERT OVERWRITE TABLE {quarantine} PARTITION (_load = {int(load)}) SELECT * FROM {{src}}",
         src=bad_lines,
