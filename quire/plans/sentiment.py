@@ -69,10 +69,14 @@ def score(model: PipelineModel, messages: DataFrame) -> DataFrame:
     return model.transform(prepared)
 
 
-def message_sentiment_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Train on the labeled writes, save the model, score the held-out writes."""
+def message_sentiment_model(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Train on the labeled writes, save the model, score the held-out writes.
+
+    ``PipelineModel.load(model_path)`` gets the model back for :func:`score`.
+    Without a path it is saved in a new folder below the shared one.
+    """
     writes = read_message_writes(spark, folder)
     model = train(writes)
-    model.write().save(storage.fresh_folder(spark, "sentiment-model"))
+    model.write().save(model_path or storage.fresh_folder(spark, "sentiment-model"))
     held_out = labeled_writes(writes).where(F.col("held_out"))
     return score(model, held_out.drop("label")).select("batch_no", "seq", "predicted")

@@ -36,6 +36,11 @@ def sentences(row: dict) -> Iterator[dict]:
         yield {"filename": row["filename"], "line_no": row["line_no"], "n": n, "sentence": piece}
 
 
+def add_line(a: dict, b: dict) -> dict:
+    """Words of both parts together, and the longer of their longest lines."""
+    return {"words": a["words"] + b["words"], "longest_line": max(a["longest_line"], b["longest_line"])}
+
+
 def user_map_function(spark: SparkSession, folder: str) -> DataFrame:
     """Each novel line mapped by :func:`line_shape` to a record."""
     lines = read_table(spark, folder, "novel_lines").select("filename", "line_no", "line")
@@ -52,12 +57,12 @@ def user_flat_map_function(spark: SparkSession, folder: str) -> DataFrame:
 def user_reduce_function(spark: SparkSession, folder: str) -> DataFrame:
     """Words per file folded with a user addition, next to the longest line.
 
-    Two folds with user functions: ``a + b`` over each line's word count and
-    ``max`` over each line's length, both per file.
+    One fold with a user function over pairs: word counts add up, and of the
+    lengths the larger one stays.
     """
     lines = read_table(spark, folder, "novel_lines").select(
-        "filename", word_count("line").cast("long").alias("words"), F.length("line").cast("long").alias("chars")
+        "filename",
+        F.struct(word_count("line").cast("long").alias("words"), F.length("line").cast("long").alias("longest_line")).alias("line"),
     )
-    total = reduce_values(lines, "words", lambda a, b: a + b, "long", key=["filename"], name="words")
-    longest = reduce_values(lines, "chars", max, "long", key=["filename"], name="longest_line")
-    return total.join(longest, "filename", "full")
+    folded = reduce_values(lines, "line", add_line, "struct<words:long,longest_line:long>", key=["filename"])
+    return folded.select("filename", "result.words", "result.longest_line")

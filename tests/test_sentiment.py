@@ -32,3 +32,11 @@ def test_model_round_trip(spark, sf001):
     a = sentiment.score(model, sample).select("batch_no", "seq", "predicted")
     b = sentiment.score(again, sample).select("batch_no", "seq", "predicted")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_the_saved_model_scores_new_messages(spark, sf001, tmp_path):
+    path = str(tmp_path / "model")
+    scored = sentiment.message_sentiment_model(spark, sf001, path).count()
+    writes = sentiment.read_message_writes(spark, sf001)
+    again = sentiment.score(PipelineModel.load(path), writes.select("body"))
+    assert 0 < scored < again.count() and {r[0] for r in again.select("predicted").distinct().collect()} <= {"pos", "neg"}
