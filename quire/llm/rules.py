@@ -174,7 +174,7 @@ def judged(measured: DataFrame, limits: DataFrame) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
-    """Measures and verdict for every document.
+    """Measures and decision for every document.
 
     ``doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     base_failed, kept, stratum, n_capitals``.
