@@ -17,9 +17,9 @@ append-only and reads resolve the latest row per key:
   partial ``WindowGroupLimit`` before the shuffle, so even a key holding a
   third of all rows ships at most one row per map partition; a table of one
   load already holds one row per key and is read without a shuffle;
-* writes with a null key column are kept apart in partition
-  ``_accepted = false`` of the same load, where :func:`rejected_writes` finds
-  them; scans prune that partition away.
+* writes with a null key column, and those that the caller refuses, are kept
+  apart in partition ``_accepted = false`` of the same load, where
+  :func:`rejected_writes` finds them; scans prune that partition away.
 
 Every load adds a partition, so a table fed by many small loads (a stream's
 micro-batches) is folded now and then by :func:`compact_loads`: the current
@@ -57,6 +57,7 @@ PARTITION_KEY_PROP = "quire.partition_key"
 CLUSTERING_PROP = "quire.clustering"
 CLUSTERING_ORDER_PROP = "quire.clustering_order"
 MERGED_PROP = "quire.merged"
+REJECTED_PROP = "quire.rejected"
 
 
 @dataclass(frozen=True)
@@ -68,6 +69,8 @@ class KeySpec:
     descending: tuple[str, ...] = ()
     # Columns whose values add up over all loads, with the aggregate that merges them.
     merged: tuple[tuple[str, str], ...] = ()
+    # Columns that only refused writes fill, such as the raw text of a malformed line.
+    rejected: tuple[str, ...] = ()
 
     @property
     def key(self) -> tuple[str, ...]:
@@ -138,11 +141,13 @@ def create_keyed_table(
     version_type: str = "BIGINT",
     descending: Sequence[str] = (),
     merged: Mapping[str, str] | None = None,
+    rejected: Sequence[str] = (),
 ) -> None:
     """Define ``table`` unless it exists; rows already stored survive.
 
     ``merged`` names the aggregate (``sum``, say) for each value column of a
-    table whose loads hold parts of a total.
+    table whose loads hold parts of a total.  ``rejected`` names the columns
+    that only refused writes keep; scans leave them out.
     """
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     props = {
@@ -150,6 +155,7 @@ def create_keyed_table(
         CLUSTERING_PROP: ",".join(clustering),
         CLUSTERING_ORDER_PROP: ",".join(descending),
         MERGED_PROP: ",".join(f"{c}:{f}" for c, f in (merged or {}).items()),
+        REJECTED_PROP: ",".join(rejected),
     }
     prop_sql = ", ".join(f"'{k}'='{v}'" for k, v in props.items())
     spark.sql(
@@ -170,6 +176,7 @@ def key_spec(spark: SparkSession, table: str) -> KeySpec:
         split(props.get(CLUSTERING_PROP)),
         split(props.get(CLUSTERING_ORDER_PROP)),
         tuple(tuple(x.split(":")) for x in split(props.get(MERGED_PROP))),
+        split(props.get(REJECTED_PROP)),
     )
 
 
@@ -207,6 +214,7 @@ def upsert(
     load: int | None = None,
     allow_null_keys: bool = False,
     unique: bool = False,
+    accept: Column | None = None,
 ) -> int:
     """Write ``df`` into keyed ``table`` as one load and return its number.
 
@@ -215,7 +223,8 @@ def upsert(
     row per key per load.  Pass ``unique=True`` when ``df`` has one row per
     key already (a streaming aggregate's output, say) to skip that step.
     Writes with a null key column go to the table's quarantine instead, unless
-    ``allow_null_keys`` (a counter table, where null is a group of its own);
+    ``allow_null_keys`` (a counter table, where null is a group of its own), and
+    so do writes for which ``accept`` isn't true;
     quarantined writes are kept once per position.  Passing the number of an earlier load
     replaces that load, which makes a replayed load harmless.
     """
@@ -225,8 +234,10 @@ def upsert(
         load = new_load(spark, table)
     cols = value_columns(spark, table)
     accepted = F.lit(True) if allow_null_keys else ~has_null_key(spec.key)
+    if accept is not None:
+        accepted = accepted & F.coalesce(accept, F.lit(False))
     staged = df.select(
-        *[F.col(c) for c in cols],
+        *[F.when(~accepted, F.col(c)).alias(c) if c in spec.rejected else F.col(c) for c in cols],
         version.alias(VERSION),
         F.lit(int(load)).cast("bigint").alias(ORIGIN),
         accepted.alias(ACCEPTED),
@@ -248,9 +259,11 @@ def upsert(
 
 
 def rejected_writes(spark: SparkSession, table: str) -> DataFrame:
-    """Writes that ``table`` refused because a key column was null."""
+    """Writes that ``table`` refused, each once however often it was loaded."""
     spark.catalog.refreshTable(table)
-    return spark.table(table).where(~F.col(ACCEPTED)).drop(ACCEPTED, ORIGIN)
+    rows = spark.table(table).where(~F.col(ACCEPTED)).drop(ACCEPTED)
+    loads = [load for load, accepted in partitions(spark, table) if not accepted]
+    return (latest_per_key(rows, [VERSION], [ORIGIN]) if len(loads) > 1 else rows).drop(ORIGIN)
 
 
 def table_scan(
@@ -268,7 +281,7 @@ def table_scan(
     spark.catalog.refreshTable(table)
     spec = key_spec(spark, table)
     loads = sorted(n for n, accepted in partitions(spark, table) if accepted and (before is None or n < before))
-    rows = spark.table(table).where(F.col(ACCEPTED) & F.col(LOAD).isin(loads)).drop(ACCEPTED, LOAD)
+    rows = spark.table(table).where(F.col(ACCEPTED) & F.col(LOAD).isin(loads)).drop(ACCEPTED, LOAD, *spec.rejected)
     current = current_rows(rows, spec) if len(loads) > 1 else rows
     return current if keep_version else current.drop(VERSION, ORIGIN)
 
@@ -310,7 +323,7 @@ def compact(spark: SparkSession, table: str, new_table: str) -> str:
     """
     spec = key_spec(spark, table)
     source = spark.table(table).schema
-    schema = StructType([f for f in source.fields if f.name not in BOOKKEEPING])
+    schema = StructType([f for f in source.fields if f.name not in (*BOOKKEEPING, *spec.rejected)])
     version_type = source[VERSION].dataType.simpleString()
     create_keyed_table(
         spark, new_table, schema, spec.partition_key, spec.clustering, version_type, spec.descending, dict(spec.merged)

@@ -8,6 +8,10 @@ word by word, measured, or reduced to the most frequent non-stop words.
 When no book is given, the default is the book with the most verses (ties to
 the smaller code).  It is found first, with one aggregate returning one row,
 and then applied as a literal filter.
+
+Every search takes the name of a loaded verse ``table``.  Without one, it works
+on the verse files in the input folder: a search that reads the verses once
+parses them on the way, and one that reads them twice loads a table first.
 """
 
 from __future__ import annotations
@@ -65,35 +69,53 @@ def book_hits(verses: DataFrame, pattern: str = DEFAULT_PATTERN, book: str | Non
 # ---------------------------------------------------------------------------
 
 
-def _verses(spark: SparkSession, folder: str) -> DataFrame:
-    return current_verses(read_verse_lines(spark, folder))
+def _verses(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    return keyed.table_scan(spark, table) if table else current_verses(read_verse_lines(spark, folder))
+
+
+def _stored_verses(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Verses of ``table``, or of a new table, so that the files are parsed only once."""
+    if table is None:
+        table = load_verse_table(read_verse_lines(spark, folder), keyed.Keyspace.fresh(spark, "search")).table
+    return keyed.table_scan(spark, table)
 
 
-def wildcard_search(spark: SparkSession, folder: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
+def wildcard_search(
+    spark: SparkSession, folder: str, pattern: str = DEFAULT_PATTERN, table: str | None = None
+) -> DataFrame:
     """Verses in which some body token matches the wildcard."""
-    return wildcard_hits(_verses(spark, folder), pattern).select(*VERSE_COLUMNS)
+    return wildcard_hits(_verses(spark, folder, table), pattern).select(*VERSE_COLUMNS)
 
 
-def term_search(spark: SparkSession, folder: str, term: str = DEFAULT_TERM, book: str | None = None) -> DataFrame:
+def term_search(
+    spark: SparkSession, folder: str, term: str = DEFAULT_TERM, book: str | None = None, table: str | None = None
+) -> DataFrame:
     """Verses of one book whose body has ``term`` as a token."""
-    verses = _verses(spark, folder)
+    verses = _stored_verses(spark, folder, table)
     hits = search.search(verses, search.term("body", term))
     return restrict_to_book(hits, verses, book).select(*VERSE_COLUMNS)
 
 
-def search_and(spark: SparkSession, folder: str, pattern: str = DEFAULT_PATTERN, book: str | None = None) -> DataFrame:
+def search_and(
+    spark: SparkSession,
+    folder: str,
+    pattern: str = DEFAULT_PATTERN,
+    book: str | None = None,
+    table: str | None = None,
+) -> DataFrame:
     """Conjunction of the wildcard clause on body and the exact clause on book."""
-    return book_hits(_verses(spark, folder), pattern, book).select(*VERSE_COLUMNS)
+    return book_hits(_stored_verses(spark, folder, table), pattern, book).select(*VERSE_COLUMNS)
 
 
-def search_or(spark: SparkSession, folder: str, clauses: Sequence[str] | None = None) -> DataFrame:
+def search_or(
+    spark: SparkSession, folder: str, clauses: Sequence[str] | None = None, table: str | None = None
+) -> DataFrame:
     """Stored verses that meet any of the ``field:value`` clauses, with the number of hits in their book.
 
     Without clauses given, it looks for two words anywhere and for the book
     with the most verses.
     """
-    loaded = load_verse_table(read_verse_lines(spark, folder), keyed.Keyspace.fresh(spark, "search"))
-    stored = keyed.table_scan(spark, loaded.table)
+    stored = _stored_verses(spark, folder, table)
     if clauses is None:
         first = busiest_book(stored).first()
         clauses = [f"body:{DEFAULT_PATTERN}", "body:house", *([f"book:{first['book']}"] if first else [])]
@@ -101,14 +123,18 @@ def search_or(spark: SparkSession, folder: str, clauses: Sequence[str] | None =
     return hits.join(search.facet(hits, "book", "book_hits"), "book").select(*VERSE_COLUMNS, "book_hits")
 
 
-def search_facet(spark: SparkSession, folder: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
+def search_facet(
+    spark: SparkSession, folder: str, pattern: str = DEFAULT_PATTERN, table: str | None = None
+) -> DataFrame:
     """Matching verses counted per book."""
-    return search.facet(wildcard_hits(_verses(spark, folder), pattern), "book")
+    return search.facet(wildcard_hits(_verses(spark, folder, table), pattern), "book")
 
 
-def facet_by_name(spark: SparkSession, folder: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
+def facet_by_name(
+    spark: SparkSession, folder: str, pattern: str = DEFAULT_PATTERN, table: str | None = None
+) -> DataFrame:
     """Matching verses counted per full book name (null for unknown codes)."""
-    per_book = search.facet(wildcard_hits(_verses(spark, folder), pattern), "book")
+    per_book = search.facet(wildcard_hits(_verses(spark, folder, table), pattern), "book")
     names = book_names(read_book_codes(spark, folder))
     named = per_book.join(names, "book", "left")
     return named.groupBy("name").agg(F.sum("hits").alias("hits"))
@@ -120,33 +146,45 @@ def search_word_count(
     pattern: str = DEFAULT_PATTERN,
     book: str | None = None,
     space: keyed.Keyspace | None = None,
+    table: str | None = None,
 ) -> DataFrame:
     """Word frequencies of the matching bodies, stored in a word-count table.
 
     The table is keyed by word and emptied before each run, so it always holds
     the counts of the latest search only.
     """
-    hits = book_hits(_verses(spark, folder), pattern, book)
+    hits = book_hits(_stored_verses(spark, folder, table), pattern, book)
     counts = count_words(explode_words(hits, "body", []))
     space = space or keyed.Keyspace.fresh(spark, "search")
-    table = space.table("search_word_count")
-    keyed.create_keyed_table(spark, table, counts.schema, ["word"])
-    keyed.truncate_table(spark, table)
-    keyed.upsert(counts, table, F.lit(0).cast("bigint"), load=1)
-    return keyed.table_scan(spark, table)
+    counted = space.table("search_word_count")
+    keyed.create_keyed_table(spark, counted, counts.schema, ["word"])
+    keyed.truncate_table(spark, counted)
+    keyed.upsert(counts, counted, F.lit(0).cast("bigint"), load=1)
+    return keyed.table_scan(spark, counted)
 
 
-def row_lengths(spark: SparkSession, folder: str, pattern: str = DEFAULT_PATTERN, book: str | None = None) -> DataFrame:
+def row_lengths(
+    spark: SparkSession,
+    folder: str,
+    pattern: str = DEFAULT_PATTERN,
+    book: str | None = None,
+    table: str | None = None,
+) -> DataFrame:
     """Number of white-space separated words of each matching verse."""
-    hits = book_hits(_verses(spark, folder), pattern, book)
+    hits = book_hits(_stored_verses(spark, folder, table), pattern, book)
     return hits.select("book", "chapter", "verse", word_count("body").alias("words"))
 
 
 def top_words(
-    spark: SparkSession, folder: str, pattern: str = DEFAULT_PATTERN, book: str | None = None, k: int = 20
+    spark: SparkSession,
+    folder: str,
+    pattern: str = DEFAULT_PATTERN,
+    book: str | None = None,
+    k: int = 20,
+    table: str | None = None,
 ) -> DataFrame:
     """The ``k`` most frequent non-stop words of the matching verses of a book."""
-    hits = book_hits(_verses(spark, folder), pattern, book)
+    hits = book_hits(_stored_verses(spark, folder, table), pattern, book)
     counts = remove_stop_words(count_words(explode_words(hits, "body", [])), read_table(spark, folder, "stop_words"))
     return top_k(counts, [F.desc("count"), F.asc("word")], k).select("pos", "word", "count")
 

@@ -16,13 +16,13 @@ the lines (parse, then last write per key) for jobs that only read them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from quire import storage
 from quire.functions.delimited import STATUS_BAD, STATUS_OK, STATUS_SKIP, parse_verse_lines
 from quire.functions.text import WHITESPACE_CLASS
 from quire.operators import keyed
@@ -72,58 +72,55 @@ class LoadResult:
     load: int
 
 
-def _load(
+def create_verse_table(
+    spark: SparkSession, table: str, version_type: str, clustering: Sequence[str] = ("chapter", "verse")
+) -> None:
+    """Define ``table`` unless it exists; its quarantine also keeps a line's text."""
+    schema = StructType([*VERSE_SCHEMA.fields, StructField("line", StringType())])
+    keyed.create_keyed_table(spark, table, schema, ["book"], clustering, version_type, rejected=["line"])
+
+
+def write_lines(
     lines: DataFrame,
-    space: keyed.Keyspace,
-    table_name: str,
-    trimmed: bool,
-    clustering: list[str],
+    table: str,
     version: F.Column,
-    version_type: str,
-    load: int | None,
+    trimmed: bool = False,
+    load: int | None = None,
 ) -> LoadResult:
+    """Parse ``lines`` and write them to keyed ``table`` in one pass, ordered by ``version``.
+
+    Malformed lines go to the table's quarantine with their text, see
+    :func:`malformed_lines`.
+    """
     spark = lines.sparkSession
-    table = space.table(table_name)
-    quarantine = space.table(table_name + "_malformed")
-    keyed.create_keyed_table(spark, table, VERSE_SCHEMA, ["book"], clustering, version_type)
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {quarantine} (file STRING, line_no BIGINT, line STRING, _load BIGINT) "
-        "USING parquet PARTITIONED BY (_load)"
+    parsed = parsed_lines(lines, trimmed)
+    if trimmed:  # the second loader skips lines of delimiters only, the first refuses them
+        parsed = parsed.where(F.col("status") != STATUS_SKIP)
+    load = keyed.upsert(parsed, table, version, load=load, accept=F.col("status") == STATUS_OK)
+    # Both counts read no text: the first only row counts, the second one small partition.
+    refused = spark.table(table).where((F.col(keyed.LOAD) == load) & ~F.col(keyed.ACCEPTED))
+    return LoadResult(table, lines.count(), refused.count(), load)
+
+
+def malformed_lines(spark: SparkSession, table: str) -> DataFrame:
+    """Lines that loads into ``table`` set aside: ``file, line_no, line``."""
+    version = F.col(keyed.VERSION)
+    return keyed.rejected_writes(spark, table).select(
+        version["file"].alias("file"), version["line_no"].alias("line_no"), "line"
     )
-    load = keyed.new_load(spark, table) if load is None else load
-    # The first loader fails delimiter-only lines, the second skips them.
-    bad_statuses = [STATUS_BAD] if trimmed else [STATUS_BAD, STATUS_SKIP]
-    bad = F.col("status").isin(bad_statuses)
-    # Pass 1 upserts the well-formed lines; an observation counts every line
-    # and the malformed ones on the way, so no separate counting job runs.
-    observed = Observation(f"load {table}")
-    parsed = parsed_lines(lines, trimmed).observe(
-        observed, F.count(F.lit(1)).alias("lines"), F.count_if(bad).alias("bad")
-    )
-    keyed.upsert(parsed.where(F.col("status") == STATUS_OK), table, version, load=load)
-    counts = observed.get
-    # Pass 2 keeps only the malformed lines, a small output.
-    # Those that an earlier load set aside already are not stored again.
-    known = spark.table(quarantine).where(F.col("_load") != int(load)).drop("_load")
-    storage.ensure_checkpoint_dir(spark)
-    bad_lines = parsed_lines(lines, trimmed).where(bad).select("file", "line_no", "line")
-    bad_lines = bad_lines.join(known, ["file", "line_no", "line"], "left_anti").checkpoint()
-    spark.sql(
-        f"INSERT OVERWRITE TABLE {quarantine} PARTITION (_load = {int(load)}) SELECT * FROM {{src}}",
-        src=bad_lines,
-    )
-    return LoadResult(table, counts["lines"], counts["bad"], load)
 
 
 def load_verse_table(lines: DataFrame, space: keyed.Keyspace, table_name: str = "verses", load: int | None = None) -> LoadResult:
     """First loader: upsert ``lines`` into a table keyed by book, chapter, verse.
 
-    Malformed lines (including lines of only delimiters) go to
-    ``<table>_malformed`` with their file, line number and text.  Rows of
+    Malformed lines (including lines of only delimiters) go to the table's
+    quarantine with their file, line number and text.  Rows of
     earlier loads stay.  ``load`` is the number of an earlier load to replace;
     loading the same lines again under any number leaves the table unchanged.
     """
-    return _load(lines, space, table_name, False, ["chapter", "verse"], write_position(), WRITE_POSITION_TYPE, load)
+    table = space.table(table_name)
+    create_verse_table(lines.sparkSession, table, WRITE_POSITION_TYPE)
+    return write_lines(lines, table, write_position(), load=load)
 
 
 def load_chapter_table(
@@ -136,7 +133,9 @@ def load_chapter_table(
     """
     version = F.struct(F.col("verse"), F.col("file"), F.col("line_no"))
     version_type = "STRUCT<verse: INT, file: STRING, line_no: BIGINT>"
-    return _load(lines, space, table_name, True, ["chapter"], version, version_type, load)
+    table = space.table(table_name)
+    create_verse_table(lines.sparkSession, table, version_type, ["chapter"])
+    return write_lines(lines, table, version, trimmed=True, load=load)
 
 
 # ---------------------------------------------------------------------------
@@ -161,8 +160,7 @@ def load_chapters(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Lines the first loader sets aside as malformed, read back from its quarantine."""
     space = keyed.Keyspace.fresh(spark, "verses")
-    load_verse_table(read_verse_lines(spark, folder), space)
-    return spark.table(space.table("verses_malformed")).select("file", "line_no", "line")
+    return malformed_lines(spark, load_verse_table(read_verse_lines(spark, folder), space).table)
 
 
 def first_chapters(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:

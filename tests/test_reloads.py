@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from quire import storage
 from quire.functions.formatting import utc_text
 from quire.operators import keyed
-from quire.plans import people, verses
+from quire.plans import people, search, verses
+from quire.plans.verse_files import import_files
 from quire.sources.readers import read_table
 from quire.streaming import events, words
 from quire.streaming.sources import replay
@@ -60,6 +61,36 @@ def test_second_load_adds_and_replays_change_nothing(spark):
         assert rows(keyed.table_scan(spark, table)) == after
 
 
+def test_imported_files_keep_their_place(spark, tmp_path):
+    # Made-up text files: three kinds of line end, an opening mark, malformed lines.
+    (tmp_path / "a.txt").write_bytes("\ufeffAbc|1|1|one\r\nAbc|1|2|two\rno verse\n\n".encode())
+    (tmp_path / "b.txt").write_bytes(b"Abc|1|2|new\nAbc|1|1|one\nDef|1|1|three\n")
+    (tmp_path / "0.txt").write_bytes(b"Def|1|1|last\n|\n")
+    space = keyed.Keyspace.fresh(spark, "imports")
+    run = lambda *names: {
+        r["file"].rsplit("/", 1)[-1]: tuple(r)[1:]
+        for r in import_files(spark, [str(tmp_path / n) for n in names], space).collect()
+    }
+    assert run("a.txt", "b.txt") == {"a.txt": (4, 2, 3, 2, 0, 0), "b.txt": (3, 0, None, 1, 1, 1)}
+    # A later import wins, whatever its name.
+    assert run("0.txt") == {"0.txt": (2, 1, 2, 0, 1, 0)}
+    table = space.table("verses")
+    after = rows(keyed.table_scan(spark, table))
+    assert len(after) == 3 and "last" in str(after) and "new" in str(after)
+    assert run("a.txt", "b.txt") == {"a.txt": (4, 2, 3, 0, 0, 2), "b.txt": (3, 0, None, 0, 0, 3)}
+    assert rows(keyed.table_scan(spark, table)) == after
+    bad = [(r["line_no"], r["line"]) for r in verses.malformed_lines(spark, table).collect()]
+    assert sorted(bad) == [(2, "|"), (3, "no verse"), (4, "")]
+
+
+def test_searches_filter_the_stored_table(spark, sf001):
+    table = verses.load_verse_table(verses.read_verse_lines(spark, sf001), keyed.Keyspace.fresh(spark, "stored")).table
+    found = search.search_and(spark, sf001, table=table)
+    assert rows(found) == rows(search.search_and(spark, sf001))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(book," in plan and "Window" not in plan and plan.count("Scan parquet") == 1
+
+
 def test_old_person_writes_do_not_come_back(spark):
     table = people.create_people_table(keyed.Keyspace.fresh(spark, "people"))
     writes = spark.createDataFrame([(1, 7, "Old", None), (2, 7, "New", None)], "write_no long, id long, name string, birth_date timestamp")

@@ -25,6 +25,19 @@ def test_text_lines_keep_file_and_order(spark, tmp_path):
     assert counts[("a.txt", "the")] == 2 and counts[("a.txt", "Cat")] == 1 and counts[("b.txt", "dog")] == 2
 
 
+def test_lines_of_split_files_are_numbered_from_one(spark, tmp_path):
+    # Made-up lines that say their own number, read in splits of about 1 KB.
+    for name, n in (("long", 900), ("short", 7)):
+        (tmp_path / f"{name}.txt").write_text("".join(f"{i + 1}\n" for i in range(n)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000b")
+    try:
+        lines = text_lines(spark, str(tmp_path))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert lines.count() == 907 and lines.where("line_no != cast(line as bigint)").count() == 0
+
+
 def test_collection_source(spark):
     df = collection(spark, [(1, "Ira"), (2, "Noor")], "key int, value string")
     assert sorted(tuple(r) for r in df.collect()) == [(1, "Ira"), (2, "Noor")]

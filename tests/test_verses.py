@@ -43,12 +43,12 @@ def test_load_reports_and_quarantines(spark, sf001, duck001):
     assert first.input_lines == second.input_lines == total
     assert first.quarantined == statuses.get("bad", 0) + statuses.get("skip", 0)
     assert second.quarantined == statuses.get("bad", 0)
-    assert spark.table(space.table("verses_malformed")).count() == first.quarantined
-    assert spark.table(space.table("chapters_malformed")).count() == second.quarantined
+    assert verses.malformed_lines(spark, first.table).count() == first.quarantined
+    assert verses.malformed_lines(spark, second.table).count() == second.quarantined
     # Loading the same lines again under the same number changes nothing.
     again = verses.load_verse_table(lines, space)
     assert again.input_lines == total
-    assert spark.table(space.table("verses_malformed")).count() == first.quarantined
+    assert verses.malformed_lines(spark, first.table).count() == first.quarantined
     assert keyed.table_scan(spark, first.table).count() == duck001.execute(
         "SELECT count(*) FROM (" + verses.CURRENT_VERSES_SQL + ")"
     ).fetchone()[0]
