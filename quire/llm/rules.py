@@ -145,16 +145,17 @@ def cutoffs(good: DataFrame, limit: float = FALSE_REJECTIONS, level: float = ERR
     )
     rows = good.select("stratum", tried.alias("m")).select("stratum", "m.measure", "m.value")
     above = [F.count_if(F.col("value") > c).alias(f"over_{i}") for i, c in enumerate(CUTOFFS)]
-    counted = rows.groupBy("stratum", "measure").agg(F.count("*").alias("n"), *above)
+    # One row per stratum and measure, kept because the number of tests must be known before any is made.
+    counted = settled(rows.groupBy("stratum", "measure").agg(F.count("*").alias("n"), *above), "rules")
+    n_tests = counted.count() * len(CUTOFFS)
     tests = counted.select(
         "stratum",
         "measure",
         "n",
         F.explode(F.array(*(F.struct(F.lit(c).alias("cutoff"), F.col(f"over_{i}").alias("k")) for i, c in enumerate(CUTOFFS)))).alias("t"),
     ).select("stratum", "measure", "n", "t.cutoff", "t.k")
-    n_tests = counted.agg((F.count("*") * len(CUTOFFS)).alias("tests"))
     tail = binomial_tail(F.col("k"), F.col("n"), limit / len(MEASURES))
-    safe = tests.crossJoin(F.broadcast(n_tests)).where(tail <= level / F.col("tests"))
+    safe = tests.where(tail <= level / max(n_tests, 1))
     return safe.groupBy("stratum").agg(
         *(F.min(F.when(F.col("measure") == m, F.col("cutoff"))).alias(f"most_{m}") for m in MEASURES)
     )
