@@ -4,8 +4,9 @@
     python -m quire search.top_words /data/tables [--output /data/out/top_words] [--show 20]
 
 The job reads its input tables from the given folder.  With ``--output`` the
-result is written as Parquet; otherwise its first rows are printed.  Jobs that
-keep tables, checkpoints or models write them below ``spark.checkpoint.dir``.
+result is written as Parquet; otherwise its first rows are printed.  The tables
+and stream checkpoints that a job makes for itself lie below
+``spark.checkpoint.dir`` and are removed at the end; a trained model stays there.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
+from quire import storage
 from quire.jobs import available
 
 
@@ -33,10 +35,13 @@ def main(argv: list[str] | None = None) -> None:
         parser.error(f"unknown job {args.job!r} or missing folder; see 'python -m quire list'")
     spark = SparkSession.builder.appName(f"quire {args.job}").getOrCreate()
     result = jobs[args.job](spark, args.folder)
-    if args.output:
-        result.write.mode("overwrite").parquet(args.output)
-    else:
-        result.show(args.show, truncate=False)
+    try:
+        if args.output:
+            result.write.mode("overwrite").parquet(args.output)
+        else:
+            result.show(args.show, truncate=False)
+    finally:
+        storage.remove_working_data(spark)
 
 
 if __name__ == "__main__":

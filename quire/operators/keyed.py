@@ -92,8 +92,7 @@ class Keyspace:
     @classmethod
     def fresh(cls, spark: SparkSession, prefix: str) -> Keyspace:
         """A new keyspace below the session's shared folder, for one job run."""
-        name = storage.fresh_name(prefix)
-        return cls(spark, name, storage.fresh_folder(spark, name) + ".db")
+        return cls(spark, storage.fresh_database(spark, prefix))
 
     def table(self, name: str) -> str:
         return f"{self.name}.{name}"

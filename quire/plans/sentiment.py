@@ -77,6 +77,6 @@ def message_sentiment_model(spark: SparkSession, folder: str, model_path: str |
     """
     writes = read_message_writes(spark, folder)
     model = train(writes)
-    model.write().save(model_path or storage.fresh_folder(spark, "sentiment-model"))
+    model.write().save(model_path or storage.fresh_folder(spark, "sentiment-model", lasting=True))
     held_out = labeled_writes(writes).where(F.col("held_out"))
     return score(model, held_out.drop("label")).select("batch_no", "seq", "predicted")

@@ -3,7 +3,8 @@
 All persistent output goes below the shared folder the session names in
 ``spark.checkpoint.dir``; nothing is written to a machine-local folder chosen
 by the library.  Each job run that asks for a fresh keyspace gets its own
-sub-folder, so concurrent runs never see each other's rows.
+sub-folder, so concurrent runs never see each other's rows.  Once the results
+are stored elsewhere, :func:`remove_working_data` frees that space.
 """
 
 from __future__ import annotations
@@ -13,6 +14,10 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+#: Folders and databases that jobs of this process made for themselves.
+_made_folders: list[str] = []
+_made_databases: list[str] = []
+
 
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, which must be on shared storage.
@@ -52,9 +57,36 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return status is not None and status.isDirectory()
 
 
-def fresh_folder(spark: SparkSession, label: str) -> str:
-    """A new, unused folder below the shared root for one run of a job."""
-    return f"{shared_root(spark)}/quire/{label}-{uuid.uuid4().hex[:12]}"
+def fresh_folder(spark: SparkSession, label: str, lasting: bool = False) -> str:
+    """A new, unused folder below the shared root for one run of a job.
+
+    A ``lasting`` one, for a trained model say, is not working data.
+    """
+    path = f"{shared_root(spark)}/quire/{label}-{uuid.uuid4().hex[:12]}"
+    if not lasting:
+        _made_folders.append(path)
+    return path
+
+
+def fresh_database(spark: SparkSession, prefix: str) -> str:
+    """A new catalog database below the shared root for one run of a job."""
+    name = fresh_name(prefix)
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{fresh_folder(spark, name, lasting=True)}.db'")
+    _made_databases.append(name)
+    return name
+
+
+def remove_working_data(spark: SparkSession) -> None:
+    """Remove the databases and folders that this process's jobs made for themselves.
+
+    Results that are still to be computed from them are lost, so write those
+    first.  Keyspaces and paths that a caller named are never touched.
+    """
+    while _made_databases:
+        spark.sql(f"DROP DATABASE IF EXISTS {_made_databases.pop()} CASCADE")
+    while _made_folders:
+        where = spark._jvm.org.apache.hadoop.fs.Path(_made_folders.pop())
+        where.getFileSystem(spark._jsc.hadoopConfiguration()).delete(where, True)
 
 
 def fresh_name(prefix: str) -> str:

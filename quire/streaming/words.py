@@ -152,7 +152,7 @@ def _feed(spark: SparkSession, folder: str) -> DataFrame:
 def stream_window_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Run the sliding word count over the word feed and read its table."""
     space = keyed.Keyspace.fresh(spark, "words")
-    table = run_window_word_counts(_feed(spark, folder), space, storage.fresh_folder(spark, "wordcount-checkpoint"))
+    table = run_window_word_counts(_feed(spark, folder), space, storage.fresh_folder(spark, "window-counts-checkpoint"))
     return keyed.table_scan(spark, table)
 
 

@@ -101,6 +101,22 @@ def test_old_person_writes_do_not_come_back(spark):
     assert [r["name"] for r in keyed.table_scan(spark, table).collect()] == ["Newest"]
 
 
+def test_working_data_is_removed_and_named_tables_stay(spark, sf001, tmp_path, monkeypatch):
+    # Only what this test makes is on the list of things to remove.
+    monkeypatch.setattr(storage, "_made_folders", [])
+    monkeypatch.setattr(storage, "_made_databases", [])
+    named = keyed.Keyspace(spark, storage.fresh_name("named"), str(tmp_path / "named.db"))
+    table = verses.load_verse_table(verses.read_verse_lines(spark, sf001).limit(50), named).table
+    made = keyed.Keyspace.fresh(spark, "made")
+    people.create_people_table(made)
+    folder, model = storage.fresh_folder(spark, "made"), storage.fresh_folder(spark, "model", lasting=True)
+    for path in (folder, model):
+        spark.range(3).write.parquet(path)
+    storage.remove_working_data(spark)
+    assert not spark.catalog.databaseExists(made.name) and not storage.exists(spark, folder)
+    assert storage.exists(spark, model) and keyed.table_scan(spark, table).count() > 0
+
+
 def test_times_are_in_utc_when_clocks_go_back(spark):
     before = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
