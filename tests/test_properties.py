@@ -25,15 +25,13 @@ def test_upsert_matches_last_write_wins(spark, rows, partitions):
     space = keyed.Keyspace.fresh(spark, "prop")
     table = space.table("t")
     keyed.create_keyed_table(spark, table, spark.createDataFrame([], "k string, v long").schema, ["k"])
-    expected: dict[str, int] = {}
+    # The write with the highest position wins, whichever load brings it.
+    expected = {k: v for k, v, _ in rows if k is not None}
     for load in sorted({r[2] for r in rows}):
         batch = [(k, v, i) for i, (k, v, ld) in enumerate(rows) if ld == load]
         df = spark.createDataFrame(batch, "k string, v long, i long").repartition(partitions)
         keyed.upsert(df, table, F.col("i"), load=load)
         keyed.upsert(df, table, F.col("i"), load=load)
-        for k, v, _ in batch:
-            if k is not None:
-                expected[k] = v
     got = {r["k"]: r["v"] for r in keyed.table_scan(spark, table).collect()}
     assert got == expected
 
