@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -36,13 +37,16 @@ STOP_WORDS = frozenset(
 HIDDEN = ("head", "script", "style", "noscript", "template", "svg", "iframe", "object", "select", "textarea", "button", "title")
 #: Sections that hold no article text.
 ASIDE = frozenset(("nav", "footer", "aside", "form", "menu", "dialog", "figcaption"))
-#: Words in a section's class, id or role that mark it as no article text.
-ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|"
-    r"cookies?|disqus|footer|menu|nav|navbar|navigation|newsletter|notice|popup|promo|related|replies|search|share|"
-    r"sharing|sidebar|social|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.I,
+_REPLIES = r"comments?(?:[_-]section)?|disqus|related(?:[_-]posts)?|replies"
+_ASIDE = (
+    rf"{_REPLIES}|ads?|adverts?|advertisement|banner|breadcrumbs?|complementary|consent|contentinfo|cookies?|footer|menu|"
+    r"nav|navbar|navigation|newsletter|notice|popup|promo|search|share|sharing|sidebar|social|sponsored|subscribe|toolbar|widget"
 )
+_WHOLE = r"(?<!\S)(?:site[_-])?(?:%s)(?:[_-](?:" + _ASIDE + r"|area|bar|box|buttons|links|list))*(?!\S)"
+#: Whole names in a section's class, id or role that mark it as no article text: "cookie-notice", but not "has-sidebar".
+ASIDE_NAMES = re.compile(_WHOLE % _ASIDE, re.I)
+#: Those of sections in which each entry may be an article of its own.
+REPLY_NAMES = re.compile(_WHOLE % _REPLIES, re.I)
 ARTICLE = frozenset(("article", "main"))
 #: Tags that group blocks, so that their end tags matter.
 SECTIONS = ASIDE | ARTICLE | frozenset(("div", "section", "header", "ul", "ol", "dl", "table", "details"))
@@ -59,13 +63,25 @@ _MARKUP = re.compile(
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 
+@dataclass
+class Section:
+    """A part of the page; ``aside`` is told by its tag or those around it, ``named`` and ``replies`` by its names."""
+
+    tag: str = ""
+    around: int = 0
+    article: bool = False
+    aside: bool = False
+    named: bool = False
+    replies: bool = False
+
+
 @dataclass
 class Block:
     """A run of text without a block-level tag in it, in section ``section`` of the page."""
 
     section: int
-    article: bool
-    aside: bool
+    article: bool = False
+    aside: bool = False
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
@@ -83,9 +99,9 @@ class Block:
 def blocks(page: str) -> list[Block]:
     """The text blocks of a page in order, white space made single and character references decoded."""
     out: list[Block] = []
-    open_tags: list[tuple[str, bool, bool, int]] = [("", False, False, 0)]  # tag, article, aside, section
-    sections, at, in_link = 1, 0, False
-    block = Block(0, False, False)
+    sections, inside = [Section()], [0]
+    at, in_link = 0, False
+    block = Block(0)
 
     def add(text: str) -> None:
         if text:
@@ -98,8 +114,7 @@ def blocks(page: str) -> list[Block]:
         block.text = " ".join(unescape("".join(block.parts)).split())
         if block.text:
             out.append(block)
-        _, article, aside, section = open_tags[-1]
-        block = Block(section, article, aside)
+        block = Block(inside[-1])
 
     for m in _MARKUP.finditer(page):
         add(page[at : m.start()])
@@ -117,21 +132,50 @@ def blocks(page: str) -> list[Block]:
         in_link = False
         if tag in SECTIONS:
             if not ends and not attributes.endswith("/"):
-                _, article, aside, _ = open_tags[-1]
+                around = sections[inside[-1]]
                 names = " ".join(x for found in _NAMES.findall(attributes) for x in found)
-                article = article or tag in ARTICLE
-                aside = aside or tag in ASIDE or tag == "header" and not article or bool(ASIDE_NAMES.search(names))
-                open_tags.append((tag, article, aside, sections))
-                sections += 1
-            elif ends and any(t[0] == tag for t in open_tags):
-                while open_tags.pop()[0] != tag:
+                article = around.article or tag in ARTICLE
+                aside = around.aside or tag in ASIDE or tag == "header" and not article
+                replies = around.replies or bool(REPLY_NAMES.search(names))
+                sections.append(Section(tag, inside[-1], article, aside, bool(ASIDE_NAMES.search(names)), replies))
+                inside.append(len(sections) - 1)
+            elif ends and any(sections[i].tag == tag for i in inside):
+                while sections[inside.pop()].tag != tag:
                     pass
-            _, block.article, block.aside, block.section = open_tags[-1]
+            block.section = inside[-1]
     add(page[at:])
     close()
+    _settle(sections, out)
     return out
 
 
+def _settle(sections: list[Section], found: list[Block]) -> None:
+    """Tell every block whether it lies in an article and whether in a section without article text.
+
+    Names are only a hint: they leave out no section that is or contains a
+    ``<main>`` or the page's article.  That is the longest ``<article>``
+    outside any other, if possible not among comments or related pages.
+    """
+    mains = {i for i, s in enumerate(sections) if s.tag == "main" and not s.aside}
+    outer, in_main = [0], [False]  # of each section: the outermost article around it, and whether it lies in a main
+    for i, s in enumerate(sections[1:], 1):
+        outer.append(outer[s.around] or (i if s.tag == "article" else 0))
+        in_main.append(in_main[s.around] or i in mains)
+    sizes = Counter()
+    for block in found:
+        sizes[outer[block.section]] += len(block.text)
+    articles = [i for i in sorted(sizes) if i and not sections[i].aside and (in_main[i] or not mains)]
+    chosen = max(articles, key=lambda i: (not sections[i].replies, sizes[i]), default=0)
+    for i in mains | {chosen}:
+        while i:
+            sections[i].named = False
+            i = sections[i].around
+    for s in sections[1:]:
+        s.aside = s.aside or s.named or sections[s.around].aside
+    for block in found:
+        block.article, block.aside = sections[block.section].article, sections[block.section].aside
+
+
 def main_text(page: str | None) -> str:
     """The article of a page, its blocks joined by an empty line; a null or empty page has none.
 

@@ -72,6 +72,26 @@ def test_open_blocks_take_the_label_of_the_nearest_decided_block():
     assert html.main_text(f"<body><p>{prose}</p><p>Near.</p>{menu}{menu}<p>Far.</p>{menu}") == f"{prose}\n\nNear."
 
 
+def test_names_do_not_leave_out_the_article():
+    prose = "It is the first time that this has been said in the town, and not by the mayor."
+    for around in ("content-sidebar-wrap", "has-sidebar", "sidebar"):
+        for tag in ("article", "main"):
+            assert html.main_text(f'<div class="{around}"><{tag}><p>{prose}</p></{tag}></div>') == prose
+    assert html.main_text(f'<div class="has-sidebar"><p>{prose}</p></div>') == prose
+    for name in ("post category-social", "social"):
+        assert html.main_text(f'<main><article class="{name}"><p>{prose}</p></article></main>') == prose
+        assert html.main_text(f'<article>Next: it is</article><article class="{name}"><p>{prose}</p></article>').endswith(prose)
+
+
+def test_named_sections_beside_the_article_are_left_out():
+    prose = "It is the first time that this has been said in the town, and not by the mayor."
+    reply = f"<article><p>{prose} {prose}</p></article>"
+    for name in ("comments-area", "comment-list", "related-posts", "x comments"):
+        assert html.main_text(f'<main><article><p>{prose}</p></article><div class="{name}">{reply}</div></main>') == prose
+    for name in ("cookie-notice", "site-footer", "widget", "social-links"):
+        assert html.main_text(f'<p>{prose}</p><div id="{name}"><p>{prose}</p></div>') == prose
+
+
 def test_tokens_equal_the_library():
     codec = pieces.codec(pieces.model_bytes())
     draw = random.Random(3)
