@@ -33,8 +33,9 @@ STOP_WORDS = frozenset(
     au aux avec ce ces dans de des du elle en est et il la le les mais par pas pour qui que sur un une
     al como con del el en es esta la las lo los más no para pero por que se su una y""".split()
 )
-#: Tags whose content is no text to read.
-HIDDEN = ("head", "script", "style", "noscript", "template", "svg", "iframe", "object", "select", "textarea", "button", "title")
+#: Tags whose content is no text to read.  Those of RAW hold no tags, so without an end tag they reach to the end of the page.
+RAW = frozenset(("script", "style", "iframe", "textarea", "title"))
+HIDDEN = RAW | frozenset(("noscript", "template", "svg", "object", "select", "button"))
 #: Sections that hold no article text.
 ASIDE = frozenset(("nav", "footer", "aside", "form", "menu", "dialog", "figcaption"))
 _REPLIES = r"comments?(?:[_-]section)?|disqus|related(?:[_-]posts)?|replies"
@@ -56,10 +57,10 @@ INLINE = frozenset(
     span strike strong sub sup time tt u var wbr""".split()
 )
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(%s)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*'|[\"'])*+)>"
-    % "|".join(HIDDEN),
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*'|[\"'])*+)>",
     re.S | re.I,
 )
+_ENDS = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in HIDDEN}
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 
@@ -101,6 +102,7 @@ def blocks(page: str) -> list[Block]:
     out: list[Block] = []
     sections, inside = [Section()], [0]
     at, in_link = 0, False
+    never_ended: set[str] = set()
     block = Block(0)
 
     def add(text: str) -> None:
@@ -116,12 +118,20 @@ def blocks(page: str) -> list[Block]:
             out.append(block)
         block = Block(inside[-1])
 
-    for m in _MARKUP.finditer(page):
+    while m := _MARKUP.search(page, at):
         add(page[at : m.start()])
         at = m.end()
-        if not m.group(3):
+        if not m.group(2):
             continue
-        ends, tag, attributes = m.group(2), m.group(3).lower(), m.group(4)
+        ends, tag, attributes = m.group(1), m.group(2).lower(), m.group(3)
+        if tag in HIDDEN and not ends and tag not in never_ended and not (tag == "svg" and attributes.endswith("/")):
+            if end := _ENDS[tag].search(page, at):
+                at = end.end()
+                continue
+            if tag in RAW:
+                at = len(page)
+                break
+            never_ended.add(tag)
         if tag == "a":
             in_link = not ends
         if tag in INLINE:

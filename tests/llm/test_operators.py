@@ -72,6 +72,16 @@ def test_open_blocks_take_the_label_of_the_nearest_decided_block():
     assert html.main_text(f"<body><p>{prose}</p><p>Near.</p>{menu}{menu}<p>Far.</p>{menu}") == f"{prose}\n\nNear."
 
 
+def test_tags_without_end_tags_hide_no_article():
+    prose = "It is the first time that this has been said in the town, and not by the mayor."
+    article = f"<article><p>{prose}</p></article>"
+    assert html.main_text(f"<html><head><title>x</title><style>p {{}}</style><body>{article}") == prose
+    for tag in ("<button>", "<svg/>", "<noscript>", "<object data=x>"):
+        assert html.main_text(f"<body>{tag}{article}") == prose
+    assert html.main_text(f"<body>{article}<script>let a = 1 < 2") == prose
+    assert html.main_text(f"<body><svg/>{article}<SVG a='>'><text>{prose}</text></SVG >") == prose
+
+
 def test_names_do_not_leave_out_the_article():
     prose = "It is the first time that this has been said in the town, and not by the mayor."
     for around in ("content-sidebar-wrap", "has-sidebar", "sidebar"):
