@@ -37,7 +37,7 @@ STOP_WORDS = frozenset(
 RAW = frozenset(("script", "style", "iframe", "textarea", "title"))
 HIDDEN = RAW | frozenset(("noscript", "template", "svg", "object", "select", "button"))
 #: Sections that hold no article text.
-ASIDE = frozenset(("nav", "footer", "aside", "form", "menu", "dialog", "figcaption"))
+ASIDE = frozenset(("nav", "footer", "aside", "form", "menu", "dialog"))
 _REPLIES = r"comments?(?:[_-]section)?|disqus|related(?:[_-]posts)?|replies"
 _ASIDE = (
     rf"{_REPLIES}|ads?|adverts?|advertisement|banner|breadcrumbs?|complementary|consent|contentinfo|cookies?|footer|menu|"

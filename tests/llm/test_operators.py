@@ -72,6 +72,12 @@ def test_open_blocks_take_the_label_of_the_nearest_decided_block():
     assert html.main_text(f"<body><p>{prose}</p><p>Near.</p>{menu}{menu}<p>Far.</p>{menu}") == f"{prose}\n\nNear."
 
 
+def test_captions_belong_to_the_article():
+    prose = "It is the first time that this has been said in the town, and not by the mayor."
+    figure = "<figure><img src=x><figcaption>The old bridge</figcaption></figure>"
+    assert html.main_text(f"<article><p>{prose}</p>{figure}</article>") == f"{prose}\n\nThe old bridge"
+
+
 def test_tags_without_end_tags_hide_no_article():
     prose = "It is the first time that this has been said in the town, and not by the mayor."
     article = f"<article><p>{prose}</p></article>"
