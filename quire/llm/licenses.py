@@ -1,14 +1,16 @@
-"""Find license phrases, and text blocks that hold most of a license notice.
+"""Find license phrases, and passages that hold most of a license notice.
 
 Phrases are looked up word by word.  Notices are found by an exact
-set-similarity join between the lines of all texts and a list of templates: a
-line matches if it contains at least ``CONTAINMENT`` of a template's words.
+set-similarity join between passages of all texts and a list of templates: a
+passage matches if it contains at least ``CONTAINMENT`` of a template's words.
+Passages are all runs of words up to ``SPREAD`` times as long as the template,
+wherever lines break.
 
 Words are ordered by their frequency in the whole corpus, rarest first.  A
-matching line must hold one of a template's first few words in that order (the
-prefix), so only lines with such a word are looked at; the join is on that
-word.  Lines with too few words, or whose match begins too late in the
-template, are dropped before the sets are compared.
+matching passage must hold one of a template's first few words in that order
+(the prefix), so only passages around such a word are looked at; the join is on
+that word.  Where even the widest passage around it has too few of the
+template's words, the single ones are not compared.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ from quire.sources.readers import read_table
 from quire.storage import ensure_checkpoint_dir
 
 CONTAINMENT = 0.8
+#: Longest passage in lengths of its template, which leaves room for some other words.
+SPREAD = 1.5
 #: Words that stand before "license", and the label of the phrase.
 PHRASES = {("mit",): "mit", ("apache",): "apache", ("general", "public"): "gpl"}
 #: Notices to look for, by label.
@@ -62,16 +66,41 @@ def phrase_places(tokens: Column) -> Column:
 
 
 def _ordered_templates(docs: DataFrame, templates: Mapping[str, tuple[str, ...]]) -> list[dict]:
-    """Each template's words, rarest in ``docs`` first, and how many of them a line must hold."""
-    sets = [(label, sorted(set(t.split()))) for label, texts in templates.items() for t in texts]
-    known = F.array(*(F.lit(w) for w in sorted({w for _, s in sets for w in s})))
+    """Each template's words, rarest in ``docs`` first, how many of them a passage must hold, its prefix and longest passage."""
+    texts = [(label, t.split()) for label, texts in templates.items() for t in texts]
+    known = F.array(*(F.lit(w) for w in sorted({w for _, t in texts for w in t})))
     found = F.explode(F.array_intersect(license_words(F.col("text")), known)).alias("word")
     # One row for each template word: the list of templates bounds this, not the corpus.
     often = {r["word"]: r["count"] for r in docs.select(found).groupBy("word").count().collect()}
-    return [
-        {"label": label, "words": sorted(s, key=lambda w: (often.get(w, 0), w)), "least": math.ceil(CONTAINMENT * len(s) - 1e-9)}
-        for label, s in sets
-    ]
+    out = []
+    for label, text in texts:
+        words = sorted(set(text), key=lambda w: (often.get(w, 0), w))
+        least = math.ceil(CONTAINMENT * len(words) - 1e-9)
+        prefix = words[: len(words) - least + 1]
+        out.append({"label": label, "words": words, "least": least, "prefix": prefix, "width": math.ceil(SPREAD * len(text))})
+    return out
+
+
+def _surroundings(words: Column, ordered: list[dict]) -> Column:
+    """``word, at, around`` of every prefix word: the words that any passage with it can hold, and its place among them from 1."""
+    reach, least = max(t["width"] for t in ordered), min(t["least"] for t in ordered)
+    starts = sorted({w for t in ordered for w in t["prefix"]})
+    known = F.array(*(F.lit(w) for w in sorted({w for t in ordered for w in t["words"]})))
+    places = F.array_compact(F.transform(words, lambda w, i: F.when(w.isin(starts), i + 1)))
+
+    def around(place: Column) -> Column:
+        at = F.least(place, F.lit(reach))
+        return F.struct(
+            F.get(words, place - 1).alias("word"), at.alias("at"), F.slice(words, place - at + 1, at + reach - 1).alias("around")
+        )
+
+    return F.filter(F.transform(places, around), lambda x: F.size(F.array_intersect(x["around"], known)) >= least)
+
+
+def _most_shared() -> Column:
+    """Most words of the template in any passage with the prefix word."""
+    shared = lambda start: F.size(F.array_intersect(F.slice("around", start, F.col("width")), "words"))
+    return F.array_max(F.transform(F.sequence(F.greatest(F.col("at") - F.col("width") + 1, F.lit(1)), "at"), shared))
 
 
 def scan(docs: DataFrame, templates: Mapping[str, tuple[str, ...]] = TEMPLATES) -> DataFrame:
@@ -80,40 +109,31 @@ def scan(docs: DataFrame, templates: Mapping[str, tuple[str, ...]] = TEMPLATES)
     ``doc_id, n_words, n_base, first_word, last_word, base_labels, labels,
     score``: the phrases' number, smallest and largest start (null without
     any), the labels sorted and joined by commas, and the best containment of a
-    template in a line, or 1 where a phrase stands.  Null and empty texts have
+    template in a passage, or 1 where a phrase stands.  Null and empty texts have
     no words and no labels.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     ordered = _ordered_templates(docs, templates)
-    starts = sorted({w for t in ordered for w in t["words"][: len(t["words"]) - t["least"] + 1]})
-    rare = F.array(*(F.lit(w) for w in starts))
-    lines = F.filter(F.split("text", "\n"), lambda line: F.arrays_overlap(license_words(line), rare))
+    rare = F.array(*(F.lit(w) for w in sorted({w for t in ordered for w in t["prefix"]})))
     looked = let(
         license_words(F.col("text")),
         lambda w: F.struct(
             F.size(w).cast("long").alias("n_words"),
             F.when(F.array_contains(w, "license"), phrase_places(w)).alias("places"),
-            F.when(F.arrays_overlap(w, rare), lines).alias("lines"),
+            F.when(F.arrays_overlap(w, rare), _surroundings(w, ordered)).alias("near"),
         ),
     )
     read = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), looked.alias("r")).select("doc_id", "text_hash", "r.*").checkpoint()
 
     # One row for each template and prefix word; as long as the list of templates.
-    index = [
-        (t["label"], t["words"], t["least"], place, word)
-        for t in ordered
-        for place, word in enumerate(t["words"][: len(t["words"]) - t["least"] + 1])
-    ]
-    layout = "label string, words array<string>, least int, place int, word string"
+    index = [(t["label"], t["words"], t["least"], t["width"], word) for t in ordered for word in t["prefix"]]
+    layout = "label string, words array<string>, least int, width int, word string"
     index = F.broadcast(docs.sparkSession.createDataFrame(index, layout))
-    blocks = read.select("doc_id", "text_hash", F.explode("lines").alias("line")).select(
-        "doc_id", "text_hash", F.array_distinct(license_words(F.col("line"))).alias("block")
-    )
     shared = (
-        blocks.withColumn("word", F.explode(F.array_intersect("block", rare)))
+        read.select("doc_id", "text_hash", F.inline("near"))
         .join(index, "word")
-        .where((F.size("block") >= F.col("least")) & (F.size("words") - F.col("place") >= F.col("least")))
-        .withColumn("both", F.size(F.array_intersect("block", "words")))
+        .where(F.size(F.array_intersect("around", "words")) >= F.col("least"))
+        .withColumn("both", _most_shared())
         .where("both >= least")
     )
     found = shared.groupBy("doc_id", "text_hash").agg(

@@ -339,6 +339,15 @@ def test_notices_without_a_phrase_are_joined_exactly(spark):
     assert {r["doc_id"] for r in licenses.scan(df).collect() if "bsd" in r["labels"]} == want
 
 
+def test_notices_are_found_across_lines_but_not_in_scattered_words(spark):
+    bsd = "Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided"
+    far = " ".join(f"{w} {sentence(7, 30)}" for w in "released under the mit terms of license".split())
+    texts = [bsd, f"{sentence(3, 50)} {bsd} {sentence(4, 50)}", far, "Licensed under a Creative\nCommons Attribution 4.0 License"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: (r["labels"], r["score"]) for r in licenses.scan(df).collect()}
+    assert got == {0: ("bsd", 1.0), 1: ("bsd", 1.0), 2: ("", 0.0), 3: ("cc", 1.0)}
+
+
 def test_extra_columns_do_not_clash(docs, labels):
     names = ["score", "ids", "range", "shard", "tokens", "whole", "leaf", "_epoch", "fingerprint", "component_id", "labels"]
     wide = docs.select("*", *(simhash.F.lit(1).alias(n) for n in names))
