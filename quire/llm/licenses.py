@@ -2,13 +2,13 @@
 
 Phrases are looked up word by word.  Notices are found by an exact
 set-similarity join between passages of all texts and a list of templates: a
-passage matches if it contains at least ``CONTAINMENT`` of a template's words.
-Passages are all runs of words up to ``SPREAD`` times as long as the template,
+passage matches if it contains at least ``CONTAINMENT`` of a template's words,
+and among them those that name the license.  Passages are all runs of words up to ``SPREAD`` times as long as the template,
 wherever lines break.
 
 Words are ordered by their frequency in the whole corpus, rarest first.  A
 matching passage must hold one of a template's first few words in that order
-(the prefix), so only passages around such a word are looked at; the join is on
+(the prefix), or the rarest naming word if there is one, so only passages around such a word are looked at; the join is on
 that word.  Where even the widest passage around it has too few of the
 template's words, the single ones are not compared.
 """
@@ -42,6 +42,8 @@ TEMPLATES: Mapping[str, tuple[str, ...]] = {
     "bsd": ("redistribution and use in source and binary forms with or without modification are permitted",),
     "mpl": ("this source code form is subject to the terms of the mozilla public license",),
 }
+#: Words that name a license: a passage must hold those that its template has.
+NAMES = {"mit": ("mit",), "apache": ("apache",), "gpl": ("gnu", "public"), "cc": ("cc", "creative", "commons"), "mpl": ("mozilla",)}
 _BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -76,8 +78,10 @@ def _ordered_templates(docs: DataFrame, templates: Mapping[str, tuple[str, ...]]
     for label, text in texts:
         words = sorted(set(text), key=lambda w: (often.get(w, 0), w))
         least = math.ceil(CONTAINMENT * len(words) - 1e-9)
-        prefix = words[: len(words) - least + 1]
-        out.append({"label": label, "words": words, "least": least, "prefix": prefix, "width": math.ceil(SPREAD * len(text))})
+        names = [w for w in words if w in NAMES.get(label, ())]
+        prefix = names[:1] or words[: len(words) - least + 1]
+        width = math.ceil(SPREAD * len(text))
+        out.append({"label": label, "words": words, "names": names, "least": least, "prefix": prefix, "width": width})
     return out
 
 
@@ -98,8 +102,12 @@ def _surroundings(words: Column, ordered: list[dict]) -> Column:
 
 
 def _most_shared() -> Column:
-    """Most words of the template in any passage with the prefix word."""
-    shared = lambda start: F.size(F.array_intersect(F.slice("around", start, F.col("width")), "words"))
+    """Most words of the template in any passage with the prefix word and all naming words; null without such a passage."""
+
+    def shared(start: Column) -> Column:
+        passage = F.slice("around", start, F.col("width"))
+        return F.when(F.size(F.array_except("names", passage)) == 0, F.size(F.array_intersect(passage, "words")))
+
     return F.array_max(F.transform(F.sequence(F.greatest(F.col("at") - F.col("width") + 1, F.lit(1)), "at"), shared))
 
 
@@ -126,8 +134,8 @@ def scan(docs: DataFrame, templates: Mapping[str, tuple[str, ...]] = TEMPLATES)
     read = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), looked.alias("r")).select("doc_id", "text_hash", "r.*").checkpoint()
 
     # One row for each template and prefix word; as long as the list of templates.
-    index = [(t["label"], t["words"], t["least"], t["width"], word) for t in ordered for word in t["prefix"]]
-    layout = "label string, words array<string>, least int, width int, word string"
+    index = [(t["label"], t["words"], t["names"], t["least"], t["width"], word) for t in ordered for word in t["prefix"]]
+    layout = "label string, words array<string>, names array<string>, least int, width int, word string"
     index = F.broadcast(docs.sparkSession.createDataFrame(index, layout))
     shared = (
         read.select("doc_id", "text_hash", F.inline("near"))

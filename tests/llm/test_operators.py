@@ -348,6 +348,21 @@ def test_notices_are_found_across_lines_but_not_in_scattered_words(spark):
     assert got == {0: ("bsd", 1.0), 1: ("bsd", 1.0), 2: ("", 0.0), 3: ("cc", 1.0)}
 
 
+def test_notices_of_other_licenses_get_no_label(spark):
+    named = {
+        "Released under the Apache License": "apache",
+        "Released under the BSD License": "",
+        "Released under the MIT terms": "mit",
+        "Licensed under the Example License, Version 2.0": "",
+        "This work is licensed under the GNU Free Documentation License, version 1.3": "",
+        "This work is licensed under the GNU Public License, version 3": "gpl",
+        "This Source Code Form is subject to the terms of the Eclipse Public License": "",
+        "This Source Code Form is subject to the terms of the Mozilla Public License": "mpl",
+    }
+    df = spark.createDataFrame(list(enumerate(named)), "doc_id long, text string")
+    assert {r["doc_id"]: r["labels"] for r in licenses.scan(df).collect()} == dict(enumerate(named.values()))
+
+
 def test_extra_columns_do_not_clash(docs, labels):
     names = ["score", "ids", "range", "shard", "tokens", "whole", "leaf", "_epoch", "fingerprint", "component_id", "labels"]
     wide = docs.select("*", *(simhash.F.lit(1).alias(n) for n in names))
