@@ -219,6 +219,12 @@ def components(links: DataFrame) -> DataFrame:
             return roots
 
 
+def _rooted(unique: DataFrame) -> DataFrame:
+    """Distinct fingerprints with their columns and ``root``, a fingerprint that stands for the group."""
+    roots = components(fingerprint_links(unique)).withColumnRenamed("node", "fingerprint")
+    return unique.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Fingerprint and group of every document: ``doc_id, fingerprint, component_id``.
 
@@ -229,10 +235,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
     prints = docs.select("doc_id", fingerprint(F.col("text")).alias("fingerprint")).checkpoint()
     unique = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).checkpoint()
-    roots = components(fingerprint_links(unique)).withColumnRenamed("node", "fingerprint")
-    rooted = unique.join(roots, "fingerprint", "left").select(
-        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
-    )
+    rooted = _rooted(unique)
     lowest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     groups = rooted.join(lowest, "root").select("fingerprint", "component_id").checkpoint()
     return prints.join(groups, "fingerprint").select(
@@ -248,8 +251,14 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 def keep_one(docs: DataFrame) -> DataFrame:
     """One document of each near-duplicate group, the one with the smallest id, with its columns unchanged.
 
-    Of rows that repeat an id, one stays; null ids count as one id, the smallest.
+    Ids only order the documents of a group, those without an id last: groups
+    stay apart if they share an id or hold documents without one.
     """
-    key = F.coalesce("doc_id", F.lit(-(2**63)))
-    first = near_duplicates(docs.select(key.alias("doc_id"), "text")).select(F.col("component_id").alias("_key")).distinct()
-    return docs.withColumn("_key", key).join(first, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
+    ensure_checkpoint_dir(docs.sparkSession)
+    # Rows with the same key have the same text, and so the same group.
+    key = {"_id": F.coalesce("doc_id", F.lit(-(2**63))), "_text_hash": F.xxhash64("text")}
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), *(column.alias(name) for name, column in key.items()))
+    prints = docs.select(order.alias("first"), fingerprint(F.col("text")).alias("fingerprint"))
+    unique = prints.groupBy("fingerprint").agg(F.min("first").alias("first")).checkpoint()
+    first = _rooted(unique).groupBy("root").agg(F.min("first").alias("first")).select("first.*")
+    return docs.withColumns(key).join(first, list(key), "left_semi").dropDuplicates(list(key)).drop(*key)

@@ -182,6 +182,13 @@ def test_near_duplicates(docs, empty):
     assert simhash.near_duplicates(empty).count() == 0 and simhash.keep_one(empty).count() == 0
 
 
+def test_one_document_of_each_group_stays_whatever_its_id(spark):
+    a, b, c, d = (sentence(i, 60) for i in range(20, 24))
+    rows = [(None, a), (None, a), (None, b), (5, b), (7, c), (7, d), (8, d), (None, None), (9, "")]
+    kept = simhash.keep_one(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {tuple(r) for r in kept} == {(None, a), (5, b), (7, c), (7, d), (9, "")} and len(kept) == 5
+
+
 def test_crowded_signatures_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(simhash, "BUCKET", 20)
     draw = np.random.default_rng(4)
