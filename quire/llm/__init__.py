@@ -13,6 +13,9 @@ Each module holds one operator with its own DataFrame interface and the job
 * ``mixing``       mixing sources to target weights
 * ``rules``        quality rules with risk-controlled thresholds
 * ``licenses``     license phrases and license templates
+* ``phrases``      phrases whose words stand together more often than chance
+* ``runs``         stretches of text that repeat themselves at once
+* ``packing``      packing of token sequences to full length
 
 ``samples`` draws the bounded labelled samples that the two classifiers and no
 other operator learn from.
