@@ -17,4 +17,12 @@ Sub-packages:
 * ``jobs``       the catalog of runnable jobs; ``python -m quire list`` shows it
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions from this package travel to the executors by value, so Python
+# workers need no installed copy of the package to run them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -24,18 +24,11 @@ import itertools
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
-import quire
-
-# Functions from this package travel to the executors by value, so Python
-# workers need no installed copy of the package to run them.
-cloudpickle.register_pickle_by_value(quire)
-
 # Keys that a partial fold holds at once; beyond that it hands on what it has.
 FOLDED_KEYS = 100_000
 
