@@ -21,17 +21,17 @@ length by their number among them, which Spark counts in parallel.
 
 from __future__ import annotations
 
+import json
 import os
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from quire.llm.columns import settled
 from quire.llm.shards import number
@@ -43,11 +43,8 @@ END_ID = 0
 #: Pieces longer than a sequence's quarter are large; they are rounded to this many sizes.
 LARGE_SHARE = 4
 GROUPS = 40
-#: Words whose ids a worker remembers.
-REMEMBERED = 400_000
-_WORD = re.compile(r"\s*\S+|\s+")
-#: Characters that Python takes for white space and the vocabulary's rules don't.
-_SEPARATORS = re.compile("[\x1c-\x1f]")
+#: Byte-level vocabularies of this kind never merge across the borders of these matches.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 # ---------------------------------------------------------------------------
@@ -197,37 +194,30 @@ class Plan:
 # ---------------------------------------------------------------------------
 
 
-class _Words(dict):
-    """Packed ids by word with the white space before it, as the vocabulary encodes it."""
+def _symbol_bytes() -> dict[str, int]:
+    """The characters that byte-level vocabularies write bytes as: printable ones as they are, others from U+0100 on."""
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = sorted(set(range(256)) - set(plain))
+    return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
-    def __init__(self, vocabulary: str) -> None:
-        super().__init__()
-        self.library = Tokenizer.from_str(vocabulary)
-        # Texts that hold the name of a special token are ordinary texts.
-        self.library.encode_special_tokens = True
 
-    def whole(self, text: str) -> bytes:
-        return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        found = self.whole(word)
-        # Frequent words turn up early, so those first seen are the ones to keep.
-        if len(word) <= 40 and len(self) < REMEMBERED:
-            self[word] = found
-        return found
+@lru_cache(maxsize=2)
+def encoder(vocabulary: str) -> tiktoken.Encoding:
+    """Encoder for a byte-level vocabulary in the format of the ``tokenizers`` library.
 
-    def encode(self, text: str) -> bytes:
-        """Packed ids of a text; no token reaches from a word into the white space after it."""
-        if _SEPARATORS.search(text):
-            return self.whole(text)
-        if len(text) < 1_000_000:
-            return b"".join(map(self.__getitem__, _WORD.findall(text)))
-        return b"".join(self[m.group()] for m in _WORD.finditer(text))
+    It gives the same ids as that library, several times faster.  Names of
+    special tokens in a text are ordinary text.
+    """
+    model = json.loads(vocabulary)
+    special = {t["content"] for t in model["added_tokens"]}
+    symbols = _symbol_bytes()
+    ranks = {bytes(map(symbols.__getitem__, t)): i for t, i in model["model"]["vocab"].items() if t not in special}
+    return tiktoken.Encoding("vocabulary", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
 
 
-@lru_cache(maxsize=2)
-def _words(vocabulary: str) -> _Words:
-    return _Words(vocabulary)
+def packed_ids(text: str, encoding: tiktoken.Encoding) -> bytes:
+    """Token ids of a text as unsigned 32-bit numbers, low byte first."""
+    return np.array(encoding.encode_ordinary(text), "<u4").tobytes()
 
 
 def vocabulary_text(folder: str | None = None, name: str = VOCABULARY) -> str:
@@ -250,11 +240,11 @@ def token_pieces(text: Column, vocabulary: str, longest: int = SEQUENCE) -> Colu
     end = np.array([END_ID], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = _words(vocabulary).encode
+        encoding = encoder(vocabulary)
         for batch in batches:
             found = []
             for value in batch:
-                ids = encode(value.as_py() or "") + end
+                ids = packed_ids(value.as_py() or "", encoding) + end
                 total = len(ids) // 4
                 ends = range((total - 1) % longest + 1, total + 1, longest)
                 starts = [0, *ends][:-1]

@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import tokenizers
 from pyspark.sql import functions as F
 
 from quire.llm import packing, phrases, runs
@@ -151,10 +152,10 @@ def test_plan_places_every_piece_once_and_wastes_little():
 def test_pieces_hold_the_tokens_of_whole_texts_without_gaps(docs, spark, tmp_path):
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     got = packing.packed_documents(spark, str(tmp_path)).collect()
-    library = packing._Words(packing.vocabulary_text())
+    library = tokenizers.Tokenizer.from_str(packing.vocabulary_text())
     want = Counter()
     for row in docs.collect():
-        ids = np.frombuffer(library.whole(row["text"] or ""), "<u4").tolist() + [packing.END_ID]
+        ids = library.encode(row["text"] or "", add_special_tokens=False).ids + [packing.END_ID]
         first = (len(ids) - 1) % packing.SEQUENCE + 1
         cuts = [0, *range(first, len(ids) + 1, packing.SEQUENCE)]
         for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
@@ -174,9 +175,12 @@ def test_packing_keeps_the_columns_of_its_input(spark):
     assert {r["slot"] for r in got.collect()} == {"kept"}
 
 
-def test_words_encode_like_whole_texts():
-    library = packing._Words(packing.vocabulary_text())
+def test_ids_equal_those_of_the_library():
+    vocabulary = packing.vocabulary_text()
+    library = tokenizers.Tokenizer.from_str(vocabulary)
+    library.encode_special_tokens = True
     draw = random.Random(2)
-    for _ in range(20_000):
-        value = "".join(draw.choice("ab1' \n\t\xa0!?é日 \x1c") for _ in range(draw.randint(0, 14)))
-        assert library.encode(value) == library.whole(value)
+    texts = ["".join(draw.choice("ab1' \n\t\xa0!?é日 \x1c\x85\u180e") for _ in range(draw.randint(0, 14))) for _ in range(20_000)]
+    for value in [*texts, "a <|endoftext|> b", "aB" * 50_000]:
+        want = library.encode(value, add_special_tokens=False).ids
+        assert packing.packed_ids(value, packing.encoder(vocabulary)) == np.array(want, "<u4").tobytes()
