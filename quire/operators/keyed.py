@@ -157,10 +157,12 @@ def create_keyed_table(
         REJECTED_PROP: ",".join(rejected),
     }
     prop_sql = ", ".join(f"'{k}'='{v}'" for k, v in props.items())
+    # A lookup by key skips the files and row groups whose filter doesn't know the key.
+    filters = ", ".join(f"'parquet.bloom.filter.enabled#{c}'='true'" for c in partition_key)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} "
         f"({cols}, {VERSION} {version_type}, {ORIGIN} BIGINT, {LOAD} BIGINT, {ACCEPTED} BOOLEAN) "
-        f"USING parquet PARTITIONED BY ({LOAD}, {ACCEPTED}) TBLPROPERTIES ({prop_sql})"
+        f"USING parquet OPTIONS ({filters}) PARTITIONED BY ({LOAD}, {ACCEPTED}) TBLPROPERTIES ({prop_sql})"
     )
 
 
@@ -214,6 +216,7 @@ def upsert(
     allow_null_keys: bool = False,
     unique: bool = False,
     accept: Column | None = None,
+    ordered: bool = False,
 ) -> int:
     """Write ``df`` into keyed ``table`` as one load and return its number.
 
@@ -224,7 +227,8 @@ def upsert(
     Writes with a null key column go to the table's quarantine instead, unless
     ``allow_null_keys`` (a counter table, where null is a group of its own), and
     so do writes for which ``accept`` isn't true;
-    quarantined writes are kept once per position.  Passing the number of an earlier load
+    quarantined writes are kept once per position.  With ``ordered``, files cover
+    ranges of the key, for tables that many lookups read.  Passing the number of an earlier load
     replaces that load, which makes a replayed load harmless.
     """
     spark = df.sparkSession
@@ -247,6 +251,11 @@ def upsert(
         # before the shuffle as in table_scan.
         staged = staged.withColumn("_rid", F.when(~F.col(ACCEPTED), F.col(VERSION)))
         staged = latest_per_key(staged, [*spec.key, "_rid"], [VERSION]).drop("_rid")
+    if ordered:
+        staged = staged.repartitionByRange(*spec.key)
+    if ordered or not unique:
+        # Sorted rows give narrow row groups; after the deduplication they are nearly in this order.
+        staged = staged.sortWithinPartitions(ACCEPTED, *spec.key)
     # The static load number replaces that whole load, the dynamic _accepted
     # value routes each write.
     spark.sql(
@@ -266,7 +275,7 @@ def rejected_writes(spark: SparkSession, table: str) -> DataFrame:
 
 
 def table_scan(
-    spark: SparkSession, table: str, keep_version: bool = False, before: int | None = None
+    spark: SparkSession, table: str, keep_version: bool = False, loads: Sequence[int] | None = None
 ) -> DataFrame:
     """Current rows of keyed ``table``: the latest write per primary key.
 
@@ -275,11 +284,11 @@ def table_scan(
     holds one row per key, so a table of a single load is read without any
     deduplication; otherwise the latest row per key wins.  With
     ``keep_version`` the rows keep ``_version`` and ``_origin``; with
-    ``before`` only loads below that number count.
+    ``loads`` only loads of these numbers count.
     """
     spark.catalog.refreshTable(table)
     spec = key_spec(spark, table)
-    loads = sorted(n for n, accepted in partitions(spark, table) if accepted and (before is None or n < before))
+    loads = sorted(n for n, accepted in partitions(spark, table) if accepted and (loads is None or n in loads))
     rows = spark.table(table).where(F.col(ACCEPTED) & F.col(LOAD).isin(loads)).drop(ACCEPTED, LOAD, *spec.rejected)
     current = current_rows(rows, spec) if len(loads) > 1 else rows
     return current if keep_version else current.drop(VERSION, ORIGIN)
@@ -305,6 +314,8 @@ def partition_scan(spark: SparkSession, table: str, partition: dict[str, object]
 def truncate_table(spark: SparkSession, table: str) -> None:
     """Remove every row of ``table`` and keep its definition."""
     spark.sql(f"TRUNCATE TABLE {table}")
+    for load, accepted in partitions(spark, table):  # they stay behind, empty
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({LOAD} = {load}, {ACCEPTED} = {str(accepted).lower()})")
     spark.catalog.refreshTable(table)
 
 

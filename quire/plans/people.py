@@ -5,6 +5,10 @@ writes and the latest write per id supplies the whole row, nulls included.
 Writes with a null id are rejected.  Lookups, projections and formatting all
 read the current rows, so a value carried only by an overwritten write never
 matches.
+
+The index of people table ``t`` is the table ``t_names``, from name to id.
+Once :func:`index_names` has made it, every write to the people table brings it
+up to date.
 """
 
 from __future__ import annotations
@@ -17,12 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from quire.functions.formatting import format_record
-from quire.operators import keyed
+from quire.operators import derived, keyed
 from quire.sources.readers import collection, read_table
 
 PERSON_SCHEMA = StructType(
     [StructField("id", LongType()), StructField("name", StringType()), StructField("birth_date", TimestampType())]
 )
+# A person write's number, and the place of a literal insert after it.
+WRITE_POSITION_TYPE = "STRUCT<write_no: BIGINT, insert_no: BIGINT>"
 PERSON_COLUMNS = PERSON_SCHEMA.fieldNames()
 UTC = dt.timezone.utc
 DEFAULT_CUTOFF = dt.datetime(1970, 1, 1, tzinfo=UTC)
@@ -42,24 +48,54 @@ def current_people(writes: DataFrame) -> DataFrame:
 
 def create_people_table(space: keyed.Keyspace, name: str = "people") -> str:
     table = space.table(name)
-    keyed.create_keyed_table(space.spark, table, PERSON_SCHEMA, ["id"])
+    keyed.create_keyed_table(space.spark, table, PERSON_SCHEMA, ["id"], version_type=WRITE_POSITION_TYPE)
     return table
 
 
 def upsert_people(writes: DataFrame, table: str, load: int | None = None) -> int:
     """Upsert person writes ordered by ``write_no``; null ids are quarantined."""
-    return keyed.upsert(writes, table, F.col("write_no"), load=load)
+    load = keyed.upsert(writes, table, F.struct(F.col("write_no"), F.lit(0).cast("bigint").alias("insert_no")), load=load)
+    if writes.sparkSession.catalog.tableExists(name_index(table)):
+        index_names(writes.sparkSession, table)
+    return load
+
+
+def name_index(table: str) -> str:
+    """Name of the index of a people table's names."""
+    return f"{table}_names"
+
+
+def index_names(spark: SparkSession, table: str) -> str:
+    """Index the names of ``table``, or bring their index up to date; returns the index's name."""
+    index = name_index(table)
+    named = lambda rows: rows.where("name IS NOT NULL").select("name", "id", keyed.VERSION)
+    derived.create_index(spark, table, index, "name", named)
+    return index
+
+
+def with_name(spark: SparkSession, table: str, name: str | None) -> DataFrame:
+    """Current people of ``table`` with exactly this name; only their index rows and their own writes are compared."""
+    index = index_names(spark, table)
+    return derived.rows_found(spark, table, derived.index_scan(spark, index).where(F.col("name") == F.lit(name)))
 
 
 def insert_values(spark: SparkSession, table: str, rows: Sequence[tuple]) -> int:
     """Upsert literal ``(id, name, birth_date)`` rows as one new load.
 
     Rows are applied in list order after all stored writes, so a later row for
-    the same id wins.
+    the same id wins.  They take no write numbers: they stand between the last
+    stored write and the next one, whenever that is loaded.
     """
-    last = spark.table(table).agg(F.max(keyed.VERSION)).first()[0] or 0
+    last = spark.table(table).agg(F.max(keyed.VERSION)).first()[0]
+    write_no, inserted = (last["write_no"], last["insert_no"]) if last else (0, 0)
     values = collection(spark, [(i, *r) for i, r in enumerate(rows)], "pos BIGINT, id BIGINT, name STRING, birth_date TIMESTAMP")
-    return keyed.upsert(values, table, F.col("pos") + last + 1)
+    position = F.struct(
+        F.lit(write_no).cast("bigint").alias("write_no"), (F.col("pos") + inserted + 1).alias("insert_no")
+    )
+    load = keyed.upsert(values, table, position)
+    if spark.catalog.tableExists(name_index(table)):
+        index_names(spark, table)
+    return load
 
 
 def to_camel_case(name: str) -> str:
@@ -112,30 +148,41 @@ def born_before(spark: SparkSession, folder: str, cutoff: dt.datetime = DEFAULT_
     return people.where(F.col("birth_date") < F.lit(cutoff))
 
 
-def id_lookup(spark: SparkSession, folder: str, person_id: int = 45) -> DataFrame:
-    """The id column of the people table where id equals ``person_id``.
+def id_lookup(spark: SparkSession, folder: str, person_id: int = 45, table: str | None = None) -> DataFrame:
+    """The id column of the people ``table`` where id equals ``person_id``.
 
     The predicate is on the key, so it is pushed below the deduplication into
-    the Parquet scan.
+    the Parquet scan, which skips all row groups without that id.  Without a
+    table, one is loaded from the writes in ``folder``.
     """
-    _, table = _loaded(spark, folder)
+    table = table or _loaded(spark, folder)[1]
     return keyed.table_scan(spark, table).where(F.col("id") == person_id).select("id")
 
 
 FIRST_PERSON = object()
 
 
-def name_lookup(spark: SparkSession, folder: str, name: str | None | object = FIRST_PERSON) -> DataFrame:
+def people_name_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the writes into a people table, index its names and read the index: ``name, id``."""
+    _, table = _loaded(spark, folder)
+    return derived.index_scan(spark, index_names(spark, table))
+
+
+def name_lookup(
+    spark: SparkSession, folder: str, name: str | None | object = FIRST_PERSON, table: str | None = None
+) -> DataFrame:
     """Current people whose name equals ``name`` exactly.
 
-    Without a name, the current name of the smallest current id is used.  The
-    match runs after deduplication, as a secondary index on a last-write-wins
-    table would answer it.
+    Without a name, the current name of the smallest current id is used.  An
+    existing people ``table`` answers from its index of names.  The writes in
+    ``folder`` are deduplicated first, as nothing else is to be looked up there.
     """
-    people = current_people(read_person_writes(spark, folder))
+    people = keyed.table_scan(spark, table) if table else current_people(read_person_writes(spark, folder))
     if name is FIRST_PERSON:
         first = people.orderBy("id").limit(1).select("name").first()
         name = first["name"] if first is not None else None
+    if table:
+        return with_name(spark, table, name)
     # A null name matches nothing, as equality with null is never true.
     return people.where(F.col("name") == F.lit(name))
 
@@ -214,6 +261,8 @@ NAME_LOOKUP_SQL = (
     "WITH" + _PEOPLE_CTE + "\nSELECT * FROM people WHERE name = (SELECT name FROM people ORDER BY id LIMIT 1)"
 )
 
+NAME_INDEX_SQL = "WITH" + _PEOPLE_CTE + "\nSELECT name, id FROM people WHERE name IS NOT NULL"
+
 PROJECTION_SQL = "WITH" + _PEOPLE_CTE + "\nSELECT id, name FROM people"
 
 FORMATTED_PEOPLE_SQL = (

@@ -9,8 +9,10 @@ When no book is given, the default is the book with the most verses (ties to
 the smaller code).  It is found first, with one aggregate returning one row,
 and then applied as a literal filter.
 
-Every search takes the name of a loaded verse ``table``.  Without one, it works
-on the verse files in the input folder: a search that reads the verses once
+Every search takes the name of a loaded verse ``table``.  If its words are
+indexed (:func:`quire.plans.verse_index.index_verses`), the hits are found in
+the index, and no verse is split into tokens.  Without a table, a search works
+on the verse files in the input folder: one that reads the verses once
 parses them on the way, and one that reads them twice loads a table first.
 """
 
@@ -22,9 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.functions.text import word_count
-from quire.operators import keyed, search
+from quire.operators import derived, keyed, search
 from quire.operators.ordering import top_k
 from quire.operators.words import count_words, explode_words, remove_stop_words
+from quire.plans import verse_index
 from quire.plans import verses as verses_sql
 from quire.plans.verses import book_names, current_verses, load_verse_table, read_book_codes, read_verse_lines
 from quire.sources.readers import read_table
@@ -59,11 +62,6 @@ def wildcard_hits(verses: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataFram
     return search.search(verses, search.wildcard("body", pattern))
 
 
-def book_hits(verses: DataFrame, pattern: str = DEFAULT_PATTERN, book: str | None = None) -> DataFrame:
-    """Verses of one book with a token matching ``pattern``: one filtered scan."""
-    return restrict_to_book(wildcard_hits(verses, pattern), verses, book)
-
-
 # ---------------------------------------------------------------------------
 # Jobs over (spark, folder)
 # ---------------------------------------------------------------------------
@@ -73,6 +71,19 @@ def _verses(spark: SparkSession, folder: str, table: str | None = None) -> DataF
     return keyed.table_scan(spark, table) if table else current_verses(read_verse_lines(spark, folder))
 
 
+def _hits(spark: SparkSession, verses: DataFrame, pattern: str, table: str | None) -> DataFrame:
+    """Those of ``verses`` that match, found through the index of ``table`` if it has one."""
+    if not verse_index.is_indexed(spark, table):
+        return wildcard_hits(verses, pattern)
+    return derived.rows_found(spark, table, verse_index.with_token_like(spark, table, pattern))
+
+
+def _book_hits(spark: SparkSession, folder: str, pattern: str, book: str | None, table: str | None) -> DataFrame:
+    """Verses of one book with a token matching ``pattern``."""
+    verses = _stored_verses(spark, folder, table)
+    return restrict_to_book(_hits(spark, verses, pattern, table), verses, book)
+
+
 def _stored_verses(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """Verses of ``table``, or of a new table, so that the files are parsed only once."""
     if table is None:
@@ -84,7 +95,7 @@ def wildcard_search(
     spark: SparkSession, folder: str, pattern: str = DEFAULT_PATTERN, table: str | None = None
 ) -> DataFrame:
     """Verses in which some body token matches the wildcard."""
-    return wildcard_hits(_verses(spark, folder, table), pattern).select(*VERSE_COLUMNS)
+    return _hits(spark, _verses(spark, folder, table), pattern, table).select(*VERSE_COLUMNS)
 
 
 def term_search(
@@ -92,7 +103,10 @@ def term_search(
 ) -> DataFrame:
     """Verses of one book whose body has ``term`` as a token."""
     verses = _stored_verses(spark, folder, table)
-    hits = search.search(verses, search.term("body", term))
+    if verse_index.is_indexed(spark, table):
+        hits = derived.rows_found(spark, table, verse_index.with_token(spark, table, term))
+    else:
+        hits = search.search(verses, search.term("body", term))
     return restrict_to_book(hits, verses, book).select(*VERSE_COLUMNS)
 
 
@@ -104,7 +118,7 @@ def search_and(
     table: str | None = None,
 ) -> DataFrame:
     """Conjunction of the wildcard clause on body and the exact clause on book."""
-    return book_hits(_stored_verses(spark, folder, table), pattern, book).select(*VERSE_COLUMNS)
+    return _book_hits(spark, folder, pattern, book, table).select(*VERSE_COLUMNS)
 
 
 def search_or(
@@ -119,22 +133,36 @@ def search_or(
     if clauses is None:
         first = busiest_book(stored).first()
         clauses = [f"body:{DEFAULT_PATTERN}", "body:house", *([f"book:{first['book']}"] if first else [])]
-    hits = search.any_of(stored, clauses).select(*VERSE_COLUMNS)
+    if verse_index.is_indexed(spark, table):
+        hits = _any_of_indexed(spark, stored, clauses, table).select(*VERSE_COLUMNS)
+    else:
+        hits = search.any_of(stored, clauses).select(*VERSE_COLUMNS)
     return hits.join(search.facet(hits, "book", "book_hits"), "book").select(*VERSE_COLUMNS, "book_hits")
 
 
+def _any_of_indexed(spark: SparkSession, stored: DataFrame, clauses: Sequence[str], table: str) -> DataFrame:
+    """Verses that meet any clause; those on ``body`` are answered by the index."""
+    exact = [c for c in clauses if not c.startswith("body:")]
+    found = search.any_of(stored, exact).select(*verses_sql.VERSE_KEY)
+    for clause in set(clauses) - set(exact):
+        value = clause.removeprefix("body:")
+        look_up = verse_index.with_token_like if "*" in value or "?" in value else verse_index.with_token
+        found = found.union(look_up(spark, table, value).select(*verses_sql.VERSE_KEY))
+    return derived.rows_found(spark, table, found)
+
+
 def search_facet(
     spark: SparkSession, folder: str, pattern: str = DEFAULT_PATTERN, table: str | None = None
 ) -> DataFrame:
     """Matching verses counted per book."""
-    return search.facet(wildcard_hits(_verses(spark, folder, table), pattern), "book")
+    return search.facet(_hits(spark, _verses(spark, folder, table), pattern, table), "book")
 
 
 def facet_by_name(
     spark: SparkSession, folder: str, pattern: str = DEFAULT_PATTERN, table: str | None = None
 ) -> DataFrame:
     """Matching verses counted per full book name (null for unknown codes)."""
-    per_book = search.facet(wildcard_hits(_verses(spark, folder, table), pattern), "book")
+    per_book = search.facet(_hits(spark, _verses(spark, folder, table), pattern, table), "book")
     names = book_names(read_book_codes(spark, folder))
     named = per_book.join(names, "book", "left")
     return named.groupBy("name").agg(F.sum("hits").alias("hits"))
@@ -153,7 +181,7 @@ def search_word_count(
     The table is keyed by word and emptied before each run, so it always holds
     the counts of the latest search only.
     """
-    hits = book_hits(_stored_verses(spark, folder, table), pattern, book)
+    hits = _book_hits(spark, folder, pattern, book, table)
     counts = count_words(explode_words(hits, "body", []))
     space = space or keyed.Keyspace.fresh(spark, "search")
     counted = space.table("search_word_count")
@@ -171,7 +199,7 @@ def row_lengths(
     table: str | None = None,
 ) -> DataFrame:
     """Number of white-space separated words of each matching verse."""
-    hits = book_hits(_stored_verses(spark, folder, table), pattern, book)
+    hits = _book_hits(spark, folder, pattern, book, table)
     return hits.select("book", "chapter", "verse", word_count("body").alias("words"))
 
 
@@ -184,7 +212,7 @@ def top_words(
     table: str | None = None,
 ) -> DataFrame:
     """The ``k`` most frequent non-stop words of the matching verses of a book."""
-    hits = book_hits(_stored_verses(spark, folder, table), pattern, book)
+    hits = _book_hits(spark, folder, pattern, book, table)
     counts = remove_stop_words(count_words(explode_words(hits, "body", [])), read_table(spark, folder, "stop_words"))
     return top_k(counts, [F.desc("count"), F.asc("word")], k).select("pos", "word", "count")
 

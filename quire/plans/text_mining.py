@@ -68,12 +68,17 @@ def book_keywords(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     return ranked.select("book", "rank", "word", "count", "books", "score")
 
 
-def ranked_search(spark: SparkSession, folder: str, question: str = QUESTION, k: int = 20) -> DataFrame:
-    """The ``k`` stored verses most relevant to a free-text question, by the BM25 formula."""
-    loaded = load_verse_table(read_verse_lines(spark, folder), keyed.Keyspace.fresh(spark, "search"))
+def ranked_search(
+    spark: SparkSession, folder: str, question: str = QUESTION, k: int = 20, table: str | None = None
+) -> DataFrame:
+    """The ``k`` stored verses most relevant to a free-text question, by the BM25 formula.
+
+    They come from a loaded verse ``table``, or from the verse files in ``folder``.
+    """
+    table = table or load_verse_table(read_verse_lines(spark, folder), keyed.Keyspace.fresh(spark, "search")).table
     asked = spark.range(1).select(search_tokens(F.lit(question)).alias("t")).first()["t"]
     terms = sorted(set(asked))
-    verses = keyed.table_scan(spark, loaded.table).withColumn("tokens", search_tokens("body"))
+    verses = keyed.table_scan(spark, table).withColumn("tokens", search_tokens("body"))
     held = [F.size(F.filter("tokens", F.lit(term).__eq__)).alias(f"f{i}") for i, term in enumerate(terms)]
     counted = verses.select("book", "chapter", "verse", "body", F.size("tokens").alias("length"), *held)
     holding = [F.count_if(F.col(f"f{i}") > 0).alias(f"n{i}") for i in range(len(terms))]

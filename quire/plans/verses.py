@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from quire.functions.delimited import STATUS_BAD, STATUS_OK, STATUS_SKIP, parse_verse_lines
-from quire.functions.text import WHITESPACE_CLASS
-from quire.operators import keyed
+from quire.functions.text import WHITESPACE_CLASS, search_tokens
+from quire.operators import derived, keyed
 from quire.operators.ordering import top_k
 from quire.sources.readers import read_table
 
@@ -97,11 +97,29 @@ def write_lines(
     if trimmed:  # the second loader skips lines of delimiters only, the first refuses them
         parsed = parsed.where(F.col("status") != STATUS_SKIP)
     load = keyed.upsert(parsed, table, version, load=load, accept=F.col("status") == STATUS_OK)
+    if spark.catalog.tableExists(token_index(table)):
+        derived.refresh(spark, table, token_index(table), token_entries)
     # Both counts read no text: the first only row counts, the second one small partition.
     refused = spark.table(table).where((F.col(keyed.LOAD) == load) & ~F.col(keyed.ACCEPTED))
     return LoadResult(table, lines.count(), refused.count(), load)
 
 
+def token_index(table: str) -> str:
+    """Name of the index of a verse table's words, see :mod:`quire.plans.verse_index`."""
+    return f"{table}_tokens"
+
+
+def token_entries(rows: DataFrame) -> DataFrame:
+    """``word``, the verse's key, ``positions`` from 1, and the verse's write position.
+
+    The words are search tokens; no key column can be called so, because Spark
+    hides table properties with that word.
+    """
+    tokens = rows.select(*VERSE_KEY, keyed.VERSION, F.posexplode(search_tokens("body")).alias("_place", "word"))
+    found = tokens.groupBy("word", *VERSE_KEY, keyed.VERSION).agg(F.array_sort(F.collect_list(F.col("_place") + 1)).alias("positions"))
+    return found.select("word", *VERSE_KEY, "positions", keyed.VERSION)
+
+
 def malformed_lines(spark: SparkSession, table: str) -> DataFrame:
     """Lines that loads into ``table`` set aside: ``file, line_no, line``."""
     version = F.col(keyed.VERSION)
@@ -118,8 +136,8 @@ def load_verse_table(lines: DataFrame, space: keyed.Keyspace, table_name: str =
     earlier loads stay.  ``load`` is the number of an earlier load to replace;
     loading the same lines again under any number leaves the table unchanged.
     """
-    table = space.table(table_name)
-    create_verse_table(lines.sparkSession, table, WRITE_POSITION_TYPE)
+    spark, table = lines.sparkSession, space.table(table_name)
+    create_verse_table(spark, table, WRITE_POSITION_TYPE)
     return write_lines(lines, table, write_position(), load=load)
 
 
