@@ -39,7 +39,7 @@ the catalog can scan the table correctly.
 from __future__ import annotations
 
 import time
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -56,8 +56,9 @@ BOOKKEEPING = (VERSION, ORIGIN, LOAD, ACCEPTED)
 PARTITION_KEY_PROP = "quire.partition_key"
 CLUSTERING_PROP = "quire.clustering"
 CLUSTERING_ORDER_PROP = "quire.clustering_order"
-MERGED_PROP = "quire.merged"
 REJECTED_PROP = "quire.rejected"
+# Partitions that earlier foldings left behind before they are folded themselves.
+FOLDED_PARTITIONS = 20
 
 
 @dataclass(frozen=True)
@@ -67,8 +68,6 @@ class KeySpec:
     partition_key: tuple[str, ...]
     clustering: tuple[str, ...] = ()
     descending: tuple[str, ...] = ()
-    # Columns whose values add up over all loads, with the aggregate that merges them.
-    merged: tuple[tuple[str, str], ...] = ()
     # Columns that only refused writes fill, such as the raw text of a malformed line.
     rejected: tuple[str, ...] = ()
 
@@ -109,21 +108,6 @@ def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column | s
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def current_rows(rows: DataFrame, spec: KeySpec) -> DataFrame:
-    """One row per key from the rows of several loads.
-
-    The write with the highest position wins, and of equal positions the one
-    of the latest load; so replaying old writes under a new load number
-    changes nothing.  In a table with merged columns every load holds a part,
-    and the parts are put together.
-    """
-    if not spec.merged:
-        return latest_per_key(rows, spec.key, [VERSION, ORIGIN])
-    parts = [F.expr(f"{function}(`{column}`)").alias(column) for column, function in spec.merged]
-    found = rows.groupBy(*spec.key).agg(*parts, F.max(VERSION).alias(VERSION), F.max(ORIGIN).alias(ORIGIN))
-    return found.select(*rows.columns)
-
-
 def has_null_key(key: Sequence[str]) -> Column:
     cond = F.lit(False)
     for k in key:
@@ -139,21 +123,18 @@ def create_keyed_table(
     clustering: Sequence[str] = (),
     version_type: str = "BIGINT",
     descending: Sequence[str] = (),
-    merged: Mapping[str, str] | None = None,
     rejected: Sequence[str] = (),
 ) -> None:
     """Define ``table`` unless it exists; rows already stored survive.
 
-    ``merged`` names the aggregate (``sum``, say) for each value column of a
-    table whose loads hold parts of a total.  ``rejected`` names the columns
-    that only refused writes keep; scans leave them out.
+    ``rejected`` names the columns that only refused writes keep; scans leave
+    them out.
     """
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     props = {
         PARTITION_KEY_PROP: ",".join(partition_key),
         CLUSTERING_PROP: ",".join(clustering),
         CLUSTERING_ORDER_PROP: ",".join(descending),
-        MERGED_PROP: ",".join(f"{c}:{f}" for c, f in (merged or {}).items()),
         REJECTED_PROP: ",".join(rejected),
     }
     prop_sql = ", ".join(f"'{k}'='{v}'" for k, v in props.items())
@@ -176,7 +157,6 @@ def key_spec(spark: SparkSession, table: str) -> KeySpec:
         split(props.get(PARTITION_KEY_PROP)),
         split(props.get(CLUSTERING_PROP)),
         split(props.get(CLUSTERING_ORDER_PROP)),
-        tuple(tuple(x.split(":")) for x in split(props.get(MERGED_PROP))),
         split(props.get(REJECTED_PROP)),
     )
 
@@ -290,7 +270,9 @@ def table_scan(
     spec = key_spec(spark, table)
     loads = sorted(n for n, accepted in partitions(spark, table) if accepted and (loads is None or n in loads))
     rows = spark.table(table).where(F.col(ACCEPTED) & F.col(LOAD).isin(loads)).drop(ACCEPTED, LOAD, *spec.rejected)
-    current = current_rows(rows, spec) if len(loads) > 1 else rows
+    # The write with the highest position wins, and of equal positions the one
+    # of the latest load; so replaying old writes under a new number changes nothing.
+    current = latest_per_key(rows, spec.key, [VERSION, ORIGIN]) if len(loads) > 1 else rows
     return current if keep_version else current.drop(VERSION, ORIGIN)
 
 
@@ -336,7 +318,7 @@ def compact(spark: SparkSession, table: str, new_table: str) -> str:
     schema = StructType([f for f in source.fields if f.name not in (*BOOKKEEPING, *spec.rejected)])
     version_type = source[VERSION].dataType.simpleString()
     create_keyed_table(
-        spark, new_table, schema, spec.partition_key, spec.clustering, version_type, spec.descending, dict(spec.merged)
+        spark, new_table, schema, spec.partition_key, spec.clustering, version_type, spec.descending
     )
     load = max(next_load(spark, table) - 1, 1)
     current = table_scan(spark, table, keep_version=True)
@@ -358,21 +340,21 @@ def compact_loads(spark: SparkSession, table: str, before: int) -> int | None:
     new partition whose sources still exist; both read correctly, and running
     the compaction again finishes the job.  Returns the new partition's number,
     or ``None`` when fewer than two partitions qualified.  Partitions folded
-    before are left alone, so the cost follows the recent loads.  Tables with
-    merged columns are not folded: parts that are stored twice for a moment
-    would count twice.
+    before are left alone until there are ``FOLDED_PARTITIONS`` of them, so the
+    cost follows the recent loads and the number of partitions stays bounded.
     """
     stored = partitions(spark, table)
     folded = [load for load, accepted in stored if accepted and 0 < load < before]
+    earlier = [load for load, accepted in stored if accepted and load < 0]
+    if len(earlier) >= FOLDED_PARTITIONS:
+        folded += earlier
     if len(folded) < 2:
         return None
     spec = key_spec(spark, table)
-    if spec.merged:
-        return None
     target = min(min(load for load, _ in stored), 0) - 1
     storage.ensure_checkpoint_dir(spark)
     rows = spark.table(table).where(F.col(ACCEPTED) & F.col(LOAD).isin(folded)).drop(LOAD, ACCEPTED)
-    current = current_rows(rows, spec).checkpoint(eager=True)
+    current = latest_per_key(rows, spec.key, [VERSION, ORIGIN]).checkpoint(eager=True)
     spark.sql(
         f"INSERT OVERWRITE TABLE {table} PARTITION ({LOAD} = {target}, {ACCEPTED} = true) SELECT * FROM {{src}}",
         src=current,

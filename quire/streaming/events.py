@@ -2,22 +2,20 @@
 
 A record is ``topic, partition, offset, key, value, ts``; ``(topic,
 partition, offset)`` names it, and a record delivered twice counts once.  The
-log is a keyed table, where a second delivery replaces the first.  Counters
-remember the ids they have counted in a table of their own, so a record counts
-once however late it or its copy arrives.
+log is a keyed table, where a second delivery replaces the first.  For the
+counters Spark remembers the ids it has seen, so a record counts once however
+late it or its copy arrives.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from quire import storage
 from quire.operators import keyed
-from quire.streaming.sinks import add_batches, run_to_completion, start_table, upsert_batches
+from quire.streaming.sinks import run_to_completion, start_table, upsert_batches
 from quire.sources.readers import read_table
 from quire.streaming.sources import replay
 
@@ -51,40 +49,13 @@ def run_event_log(records: DataFrame, space: keyed.Keyspace, checkpoint: str) ->
     return table
 
 
-def _count_new(
-    records: DataFrame,
-    space: keyed.Keyspace,
-    checkpoint: str,
-    table: str,
-    summarize: Callable[[DataFrame], DataFrame],
-) -> str:
-    """Add ``summarize`` of each micro-batch's new records to ``table``.
-
-    Ids from the batch's lowest offset on are looked up among those of earlier
-    batches; copies arrive soon after, so Parquet statistics skip most of them.
-    """
-    ids = StructType(RECORD_SCHEMA.fields[:3])
-    seen = start_table(space, table.split(".")[-1] + "_ids", ids, checkpoint, ["topic", "partition"], ["offset"])
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        once = batch.dropDuplicates(RECORD_ID)
-        lowest = once.agg(F.min("offset")).first()[0]
-        if lowest is None:
-            return
-        earlier = keyed.table_scan(batch.sparkSession, seen, before=batch_id + 1).where(F.col("offset") >= lowest)
-        add_batches(table, summarize)(once.join(earlier, RECORD_ID, "left_anti"), batch_id)
-        upsert_batches(seen, unique=True)(once, batch_id)
-
-    run_to_completion(records, write, checkpoint, "append")
-    return table
-
-
 def run_event_counters(records: DataFrame, space: keyed.Keyspace, checkpoint: str) -> str:
     """Running count of records per event key in table ``event_counters``."""
     schema = StructType([StructField("key", StringType()), StructField("events", LongType())])
-    table = start_table(space, "event_counters", schema, checkpoint, ["key"], merged={"events": "sum"})
-    counts = lambda new: new.groupBy("key").agg(F.count(F.lit(1)).alias("events"))
-    return _count_new(records, space, checkpoint, table, counts)
+    table = start_table(space, "event_counters", schema, checkpoint, ["key"])
+    counts = records.dropDuplicates(RECORD_ID).groupBy("key").agg(F.count(F.lit(1)).alias("events"))
+    run_to_completion(counts, upsert_batches(table, allow_null_keys=True, unique=True), checkpoint)
+    return table
 
 
 def run_event_window_counts(records: DataFrame, space: keyed.Keyspace, checkpoint: str, length: str = "1 minute") -> str:
@@ -92,30 +63,24 @@ def run_event_window_counts(records: DataFrame, space: keyed.Keyspace, checkpoin
     schema = StructType(
         [StructField("window_start", TimestampType()), StructField("key", StringType()), StructField("events", LongType())]
     )
-    table = start_table(space, "event_windows", schema, checkpoint, ["window_start"], ["key"], merged={"events": "sum"})
-
-    def counts(new: DataFrame) -> DataFrame:
-        grouped = new.groupBy(F.window("ts", length), "key").agg(F.count(F.lit(1)).alias("events"))
-        return grouped.select(F.col("window.start").alias("window_start"), "key", "events")
-
-    return _count_new(records, space, checkpoint, table, counts)
+    table = start_table(space, "event_windows", schema, checkpoint, ["window_start"], ["key"])
+    grouped = records.dropDuplicates(RECORD_ID).groupBy(F.window("ts", length), "key").agg(F.count(F.lit(1)).alias("events"))
+    counts = grouped.select(F.col("window.start").alias("window_start"), "key", "events")
+    run_to_completion(counts, upsert_batches(table, allow_null_keys=True, unique=True), checkpoint)
+    return table
 
 
 def run_users_per_window(records: DataFrame, space: keyed.Keyspace, checkpoint: str, length: str = "10 minutes") -> str:
     """A HyperLogLog sketch of the users of each tumbling window, in table ``window_users``.
 
-    Sketches of the same users merge to the same sketch, so repeated
-    deliveries need no care.
+    A user counts once in a sketch, so repeated deliveries need no care.
     """
     schema = StructType([StructField("window_start", TimestampType()), StructField("users", BinaryType())])
-    table = start_table(space, "window_users", schema, checkpoint, ["window_start"], merged={"users": "hll_union_agg"})
-
-    def sketches(batch: DataFrame) -> DataFrame:
-        users = batch.withColumn("user", record_user(F.col("value"))).where(F.col("user").isNotNull())
-        grouped = users.groupBy(F.window("ts", length)).agg(F.hll_sketch_agg("user", SKETCH_BITS).alias("users"))
-        return grouped.select(F.col("window.start").alias("window_start"), "users")
-
-    run_to_completion(records, add_batches(table, sketches), checkpoint, "append")
+    table = start_table(space, "window_users", schema, checkpoint, ["window_start"])
+    users = records.withColumn("user", record_user(F.col("value"))).where(F.col("user").isNotNull())
+    grouped = users.groupBy(F.window("ts", length)).agg(F.hll_sketch_agg("user", SKETCH_BITS).alias("users"))
+    sketches = grouped.select(F.col("window.start").alias("window_start"), "users")
+    run_to_completion(sketches, upsert_batches(table, unique=True), checkpoint)
     return table
 
 

@@ -6,9 +6,10 @@ micro-batch replayed after a failure rewrites the same rows instead of adding
 them, and a later batch's row for a key replaces an earlier one.  Together
 with the query's checkpoint this gives exactly-once results in the table.
 
-Totals are kept in tables with merged columns: each micro-batch stores what it
-adds, and a scan puts the parts together.  No state is held between batches,
-so a row counts however late it comes.
+Running totals are Spark's own aggregates in update mode: each micro-batch
+writes the new totals of the groups it changed.  Their state has no watermark,
+so a row counts however late it comes, and lies in RocksDB, so it may outgrow
+an executor's memory.
 
 A table and its checkpoint belong together: batch ids restart at 0 with a new
 checkpoint, so :func:`start_table` drops the table when its stream has none yet.
@@ -18,15 +19,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from quire import storage
 from quire.operators import keyed
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # Micro-batches between two foldings of a sink table's partitions.
 COMPACT_EVERY = 100
 
@@ -42,16 +45,6 @@ def start_table(
     return table
 
 
-def add_batches(table: str, summarize: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that adds ``summarize(batch)``, one row per key, to a table of totals."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        parts = summarize(batch)
-        keyed.upsert(parts, table, F.lit(0).cast("bigint"), load=batch_id + 1, allow_null_keys=True, unique=True)
-
-    return write
-
-
 def upsert_batches(
     table: str,
     version: F.Column | None = None,
@@ -93,7 +86,7 @@ def run_to_completion(
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(write)
     if name:
         writer = writer.queryName(name)
-    query = writer.trigger(availableNow=True).start()
+    query = _start(stream.sparkSession, writer.trigger(availableNow=True))
     query.awaitTermination()
     return query
 
@@ -106,10 +99,15 @@ def run_continuously(
     output_mode: str = "update",
 ) -> StreamingQuery:
     """Start a query that runs a micro-batch every ``interval``."""
-    return (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write)
-        .trigger(processingTime=interval)
-        .start()
-    )
+    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _start(stream.sparkSession, writer.trigger(processingTime=interval))
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a query with its state in RocksDB; a query keeps the settings it started with."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(STATE_STORE, before)

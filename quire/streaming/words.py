@@ -5,9 +5,9 @@ optionally, a series column such as the receiving connection.  Words are the
 white-space separated pieces of the line, lower-cased.
 
 Windows are ``length`` long every ``slide``, aligned to the epoch and named by
-their end; with 30 s every 10 s each row falls in three windows.  Every
-micro-batch is counted by itself and added to a table of totals.  So the result
-doesn't depend on how rows fall into batches, and no row comes too late.
+their end; with 30 s every 10 s each row falls in three windows.  Spark keeps
+the running counts, and each micro-batch stores those that it changed.  So the
+result doesn't depend on how rows fall into batches, and no row comes too late.
 """
 
 from __future__ import annotations
@@ -16,14 +16,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, MapType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from quire import storage
 from quire.functions.formatting import time_label
 from quire.functions.text import split_words
 from quire.operators import keyed
 from quire.operators.ordering import top_k_per_group
-from quire.streaming.sinks import COMPACT_EVERY, add_batches, run_to_completion, start_table
+from quire.streaming.sinks import run_to_completion, start_table, upsert_batches
 from quire.streaming.sources import replay
 
 WINDOW_LENGTH = "30 seconds"
@@ -60,8 +60,8 @@ def interval_counts(lines: DataFrame, interval: str = "1 second") -> DataFrame:
 
 def run_window_word_counts(lines: DataFrame, space: keyed.Keyspace, checkpoint: str) -> str:
     """Stream sliding word counts into table ``window_words`` (window end, word)."""
-    table = start_table(space, "window_words", COUNT_SCHEMA, checkpoint, ["timewindow"], ["word"], merged={"count": "sum"})
-    run_to_completion(lines, add_batches(table, sliding_counts), checkpoint, "append")
+    table = start_table(space, "window_words", COUNT_SCHEMA, checkpoint, ["timewindow"], ["word"])
+    run_to_completion(sliding_counts(lines), upsert_batches(table, unique=True), checkpoint)
     return table
 
 
@@ -70,74 +70,34 @@ def run_interval_counts(lines: DataFrame, space: keyed.Keyspace, checkpoint: str
     schema = StructType(
         [StructField("window_start", TimestampType()), StructField("word", StringType()), StructField("count", LongType())]
     )
-    table = start_table(space, "interval_words", schema, checkpoint, ["window_start"], ["word"], merged={"count": "sum"})
-    run_to_completion(lines, add_batches(table, interval_counts), checkpoint, "append")
+    table = start_table(space, "interval_words", schema, checkpoint, ["window_start"], ["word"])
+    run_to_completion(interval_counts(lines), upsert_batches(table, unique=True), checkpoint)
     return table
 
 
-SNAPSHOT_SCHEMA = StructType(
-    [
-        StructField("series", StringType()),
-        StructField("timewindow", TimestampType()),
-        StructField("quantities", MapType(StringType(), LongType())),
-    ]
-)
+def run_series_counts(lines: DataFrame, space: keyed.Keyspace, checkpoint: str, series: str = "conn") -> str:
+    """Stream sliding word counts per series into table ``series_words``, newest window first."""
+    schema = StructType([StructField("series", StringType())] + COUNT_SCHEMA.fields)
+    table = start_table(
+        space, "series_words", schema, checkpoint, ["series"], ["timewindow", "word"], descending=["timewindow"]
+    )
+    counts = sliding_counts(lines.withColumnRenamed(series, "series"), by=["series"])
+    run_to_completion(counts, upsert_batches(table, allow_null_keys=True, unique=True), checkpoint)
+    return table
 
 
-def run_word_analytics(
-    lines: DataFrame, space: keyed.Keyspace, checkpoint: str, series: str = "conn"
-) -> str:
-    """Per series and window, a word-to-count map, kept newest window first.
-
-    Counts per (series, window, word) are added up in a table.  After each
-    micro-batch, the snapshots of the windows it touched are rebuilt from the
-    stored counts: the windows touched by one batch span a short time range,
-    and that range is pushed to the counts scan as a filter on the key, so
-    Parquet statistics skip files of older batches.
-    """
-    count_schema = StructType([StructField("series", StringType())] + COUNT_SCHEMA.fields)
-    counts_table = start_table(
-        space, "series_words", count_schema, checkpoint, ["series", "timewindow"], ["word"], merged={"count": "sum"}
-    )
-    snapshot_table = start_table(
-        space, "series_snapshots", SNAPSHOT_SCHEMA, checkpoint, ["series"], ["timewindow"], descending=["timewindow"]
-    )
+def snapshots(counts: DataFrame) -> DataFrame:
+    """Per series and window, a map from word to count: ``series, timewindow, quantities``."""
+    pairs = F.array_sort(F.collect_list(F.struct("word", "count")))
+    return counts.groupBy("series", "timewindow").agg(F.map_from_entries(pairs).alias("quantities"))
 
-    def write(rows: DataFrame, batch_id: int) -> None:
-        load = batch_id + 1
-        # Used three times below; kept so the rows are counted once.
-        batch = sliding_counts(rows.withColumnRenamed(series, "series"), by=["series"]).persist()
-        try:
-            keyed.upsert(batch, counts_table, F.lit(0).cast("bigint"), load=load, unique=True)
-            # Bounds as epoch microseconds, free of any local time zone.
-            span = batch.agg(
-                F.unix_micros(F.min("timewindow")).alias("lo"), F.unix_micros(F.max("timewindow")).alias("hi")
-            ).first()
-            if span["lo"] is not None:
-                rebuild_snapshots(batch, span, load)
-        finally:
-            batch.unpersist()
-        if load % COMPACT_EVERY == 0:
-            keyed.compact_loads(batch.sparkSession, snapshot_table, before=load)
-
-    def rebuild_snapshots(batch: DataFrame, span, load: int) -> None:
-        touched = batch.select("series", "timewindow").distinct()
-        current = (
-            keyed.table_scan(batch.sparkSession, counts_table)
-            .where(
-                F.col("timewindow").between(
-                    F.timestamp_micros(F.lit(span["lo"])), F.timestamp_micros(F.lit(span["hi"]))
-                )
-            )
-            .join(touched, ["series", "timewindow"], "left_semi")
-        )
-        snaps = current.groupBy("series", "timewindow").agg(
-            F.map_from_entries(F.array_sort(F.collect_list(F.struct("word", "count")))).alias("quantities")
-        )
-        keyed.upsert(snaps, snapshot_table, F.lit(0).cast("bigint"), load=load, unique=True)
-
-    run_to_completion(lines, write, checkpoint, "append")
-    return snapshot_table
+
+def latest_snapshots(counts: DataFrame, n: int) -> DataFrame:
+    """Snapshots of the newest ``n`` windows of each series, with ``rank``; no other window's map is built."""
+    windows = counts.select("series", "timewindow").distinct()
+    newest = top_k_per_group(windows, ["series"], [F.desc("timewindow")], n)
+    wanted = counts.join(newest.drop("rank"), ["series", "timewindow"], "left_semi")
+    return snapshots(wanted).join(newest, ["series", "timewindow"])
 
 
 # ---------------------------------------------------------------------------
@@ -163,18 +123,20 @@ def stream_batch_word_count(spark: SparkSession, folder: str) -> DataFrame:
     return keyed.table_scan(spark, table)
 
 
-def stream_word_analytics(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the per-series snapshot stream over the word feed and read it."""
+def _series_counts(spark: SparkSession, folder: str) -> DataFrame:
     space = keyed.Keyspace.fresh(spark, "words")
-    table = run_word_analytics(_feed(spark, folder), space, storage.fresh_folder(spark, "analytics-checkpoint"))
+    table = run_series_counts(_feed(spark, folder), space, storage.fresh_folder(spark, "series-checkpoint"))
     return keyed.table_scan(spark, table)
 
 
+def stream_word_analytics(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the per-series word count over the word feed and build a snapshot of every window."""
+    return snapshots(_series_counts(spark, folder))
+
+
 def series_latest_snapshots(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
     """The newest ``n`` snapshots of each series with their size and total."""
-    snaps = stream_word_analytics(spark, folder)
-    ranked = top_k_per_group(snaps, ["series"], [F.desc("timewindow")], n)
-    return ranked.select(
+    return latest_snapshots(_series_counts(spark, folder), n).select(
         "series",
         "rank",
         "timewindow",

@@ -24,7 +24,7 @@ def rows(df):
 JOBS = [
     ("word_feed", words.run_window_word_counts),
     ("word_feed", words.run_interval_counts),
-    ("word_feed", words.run_word_analytics),
+    ("word_feed", words.run_series_counts),
     ("event_feed", events.run_event_log),
     ("event_feed", events.run_event_counters),
     ("event_feed", events.run_event_window_counts),
