@@ -26,10 +26,10 @@ def test_matches_sql(spark, sf001, duck001, job, sql):
 
 def test_a_pause_of_exactly_the_limit_keeps_the_session(spark):
     start = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
-    times = [0, 1800, 3600.000001 + 1800]
-    rows = [("u", start + dt.timedelta(seconds=s), "view") for s in times]
-    df = spark.createDataFrame(rows, "user_id string, ts timestamp, key string")
-    assert sorted(r["events"] for r in visits.sessions(df).collect()) == [1, 2]
+    second, more = dt.timedelta(seconds=1800), dt.timedelta(microseconds=1)
+    rows = [("u", start, "view"), ("u", start + second, "order"), ("u", start + 2 * second + more, "view")]
+    df = visits.sessions(spark.createDataFrame(rows, "user_id string, ts timestamp, key string"))
+    assert sorted((r["events"], r["orders"]) for r in visits.joined_sessions(df).collect()) == [(1, 0), (2, 1)]
 
 
 def test_no_clause_finds_nothing(spark):
