@@ -7,9 +7,9 @@ expression fits:
   out per row in);
 * :func:`flat_map_rows` turns each row into any number of rows;
 * :func:`reduce_values` folds values with an associative, commutative binary
-  function: a partial fold per partition, a shuffle of the partials by key,
-  then a final fold over them in key order.  A key holding a third of all rows therefore reaches
-  its final task as one partial value per map partition, never as raw rows.
+  function in three levels: per partition, per group of partitions, and per
+  key.  However many partitions there are, a key reaches its final task as at
+  most ``FOLD_GROUPS`` values, never as raw rows.
 
 Values arrive as plain Python objects, so integers keep all digits and a null
 is ``None``.
@@ -31,6 +31,8 @@ from pyspark.sql.types import DataType, StructType
 
 # Keys that a partial fold holds at once; beyond that it hands on what it has.
 FOLDED_KEYS = 100_000
+# Groups of partitions whose partial results are folded before the last step.
+FOLD_GROUPS = 256
 
 
 def map_rows(df: DataFrame, column: str, fn: Callable, return_type: DataType | str, name: str = "value") -> DataFrame:
@@ -102,6 +104,8 @@ def reduce_values(
             yield rows(some)
 
     partials = df.select(*keys, value).mapInArrow(partial, schema)
-    # Without keys, one partial per map partition reaches the single final task.
+    grouped = partials.withColumn("_group", F.spark_partition_id() % FOLD_GROUPS).repartition(*keys, "_group")
+    partials = grouped.drop("_group").mapInArrow(partial, schema)
+    # Without keys, a partial per task of the second level reaches the single final task.
     together = partials.repartition(*keys).sortWithinPartitions(*keys) if keys else partials.repartition(1)
     return together.mapInArrow(final, schema)

@@ -13,7 +13,7 @@ from quire.operators import keyed
 from quire.plans import people, search, verses
 from quire.plans.verse_files import import_files
 from quire.sources.readers import read_table
-from quire.streaming import events, visits, words
+from quire.streaming import events, response_times, visits, words
 from quire.streaming.sources import replay
 
 
@@ -28,6 +28,7 @@ JOBS = [
     ("event_feed", events.run_event_log),
     ("event_feed", events.run_event_counters),
     ("event_feed", events.run_event_window_counts),
+    ("event_feed", response_times.run_response_times),
     ("event_feed", visits.run_sessions),
     ("event_feed", visits.run_conversions),
 ]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quire import storage
 from quire.operators import keyed
-from quire.streaming import events, words
+from quire.streaming import events, response_times, words
 from tests.compare import assert_same, duck_rows
 
 CASES = [
@@ -23,6 +23,7 @@ CASES = [
     (events.event_log_stream, events.EVENT_LOG_SQL),
     (events.event_counters_stream, events.EVENT_COUNTERS_SQL),
     (events.event_window_counts, events.EVENT_WINDOW_COUNTS_SQL),
+    (response_times.event_response_times, response_times.RESPONSE_TIMES_SQL),
     (events.event_payload_fields, events.PAYLOAD_FIELDS_SQL),
 ]
 
