@@ -261,4 +261,5 @@ def keep_one(docs: DataFrame) -> DataFrame:
     prints = docs.select(order.alias("first"), fingerprint(F.col("text")).alias("fingerprint"))
     unique = prints.groupBy("fingerprint").agg(F.min("first").alias("first")).checkpoint()
     first = _rooted(unique).groupBy("root").agg(F.min("first").alias("first")).select("first.*")
-    return docs.withColumns(key).join(first, list(key), "left_semi").dropDuplicates(list(key)).drop(*key)
+    rows = docs.select(F.struct("*").alias("row"), *(column.alias(name) for name, column in key.items()))
+    return rows.join(first, list(key), "left_semi").dropDuplicates(list(key)).select("row.*")

@@ -30,6 +30,8 @@ from quire.sources.readers import read_table
 
 #: Documents that score this much or more count as toxic.
 THRESHOLD = 0.7
+#: Share of the full significance bar that a feature must pass, and how many times more toxic than clean documents hold it.
+EVIDENCE, TOXIC_ODDS = 0.35, 6
 #: Words are cut into training sequences of this length.
 SEQUENCE = 40
 _WORD = re.compile(r"[^\W\d_]+")
@@ -113,10 +115,13 @@ def features(word: str) -> list[str]:
 
 
 def toxic_features(texts: list[tuple[str, int]]) -> list[str]:
-    """Features whose share of toxic documents chance can't explain.
+    """Features that toxic documents hold far more often than chance lets expect.
 
-    A feature's log-likelihood ratio must exceed the logarithm of the number
-    of features tried, so that less than one is expected to pass by chance.
+    A feature's log-likelihood ratio must exceed a share of the logarithm of
+    the number of features tried.  At a share of 1 less than one would pass by
+    chance, but nothing could be learned of a language with few toxic
+    documents.  So some weak features pass; the fit gives them small weights,
+    and only several of them together make a text toxic.
     """
     toxic, clean = Counter(), Counter()
     n_toxic = sum(y for _, y in texts)
@@ -125,12 +130,12 @@ def toxic_features(texts: list[tuple[str, int]]) -> list[str]:
     if not 0 < n_toxic < len(texts):
         return []
     share = n_toxic / len(texts)
-    bar = math.log(sum(1 for k, t in toxic.items() if t + clean[k] > 1) + 1)
+    bar = EVIDENCE * math.log(sum(1 for k, t in toxic.items() if t + clean[k] > 1) + 1)
     kept = []
     for key, t in toxic.items():
         c = clean[key]
         gain = t * math.log(t / (t + c) / share) + (c * math.log(c / (t + c) / (1 - share)) if c else 0.0)
-        if t > 4 * c and gain > bar:
+        if t > TOXIC_ODDS * c and gain > bar:
             kept.append(key)
     return sorted(kept)
 

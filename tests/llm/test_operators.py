@@ -7,6 +7,7 @@ import hashlib
 import itertools
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -108,6 +109,26 @@ def test_named_sections_beside_the_article_are_left_out():
         assert html.main_text(f'<p>{prose}</p><div id="{name}"><p>{prose}</p></div>') == prose
 
 
+def test_an_article_in_a_form_and_its_links_stay():
+    prose = "It is the first time that this has been said in the town, and not by the mayor."
+    assert html.main_text(f'<form id="page"><div><p>{prose}</p><p>Yes.</p></div></form>') == f"{prose}\n\nYes."
+    links = '<p><a href="x">The whole report of the town council</a></p><h2>Next</h2><p><a href="y">What the mayor said then</a></p>'
+    want = f"{prose}\n\nThe whole report of the town council\n\nNext\n\nWhat the mayor said then"
+    assert html.main_text(f"<form><article><p>{prose}</p>{links}</article></form>") == want
+    tags = "<ul><li><a>Town</a></li><li><a>Mayor</a></li><li><a>News</a></li></ul>"
+    assert html.main_text(f"<article><p>{prose}</p>{tags}</article>") == prose
+    asked = "<form><label>Name</label><p>Please tell us about the time that you have been in the town, and why.</p></form>"
+    assert html.main_text(f"<p>{prose}</p><p>{prose}</p>{asked}") == f"{prose}\n\n{prose}"
+
+
+@pytest.mark.parametrize("tags", ['<a title="x>y</a>', "<p a='", "</section><div>", "<a b=\"'>", "<main>", "<svg>", "<form><p>a", "<!"])
+def test_broken_pages_take_linear_time(tags):
+    prose = "It is the first time that this has been said in the town, and not by the mayor."
+    started = time.monotonic()
+    found = html.main_text(tags * (5_000_000 // len(tags)) + f"><article>{prose}</article>")
+    assert found.endswith(prose) and time.monotonic() - started < 60
+
+
 def test_tokens_equal_the_library():
     codec = pieces.codec(pieces.model_bytes())
     draw = random.Random(3)
@@ -371,7 +392,7 @@ def test_notices_of_other_licenses_get_no_label(spark):
 
 
 def test_extra_columns_do_not_clash(docs, labels):
-    names = ["score", "ids", "range", "shard", "tokens", "whole", "leaf", "_epoch", "fingerprint", "component_id", "labels"]
+    names = ["score", "ids", "range", "shard", "tokens", "whole", "leaf", "_epoch", "fingerprint", "component_id", "labels", "_id", "_text_hash", "row"]
     wide = docs.select("*", *(simhash.F.lit(1).alias(n) for n in names))
     assert mixing.rebalance(wide).columns == wide.columns
     assert simhash.keep_one(wide).columns == wide.columns
