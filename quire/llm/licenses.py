@@ -34,7 +34,8 @@ PHRASES = {("mit",): "mit", ("apache",): "apache", ("general", "public"): "gpl"}
 TEMPLATES: Mapping[str, tuple[str, ...]] = {
     "mit": (
         "released under the mit license",
-        "permission is hereby granted free of charge to any person obtaining a copy of this software",
+        # The sentence before this one stands in other licenses too.
+        "without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software",
     ),
     "apache": ("licensed under the apache license version 2 0",),
     "gpl": ("this work is licensed under the gnu general public license version 3",),
@@ -42,8 +43,8 @@ TEMPLATES: Mapping[str, tuple[str, ...]] = {
     "bsd": ("redistribution and use in source and binary forms with or without modification are permitted",),
     "mpl": ("this source code form is subject to the terms of the mozilla public license",),
 }
-#: Words that name a license: a passage must hold those that its template has.
-NAMES = {"mit": ("mit",), "apache": ("apache",), "gpl": ("gnu", "public"), "cc": ("cc", "creative", "commons"), "mpl": ("mozilla",)}
+#: Words that name a license: a passage must hold those that its template has, each after another word of the template.
+NAMES = {"mit": ("mit", "sublicense"), "apache": ("apache",), "gpl": ("gnu", "public"), "cc": ("cc", "creative", "commons"), "mpl": ("mozilla",)}
 _BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -102,11 +103,17 @@ def _surroundings(words: Column, ordered: list[dict]) -> Column:
 
 
 def _most_shared() -> Column:
-    """Most words of the template in any passage with the prefix word and all naming words; null without such a passage."""
+    """Most words of the template in any passage with the prefix word and all naming words; null without such a passage.
+
+    A naming word counts only after another word of the template: "mit" is also a German word.
+    """
+
+    def count(passage: Column) -> Column:
+        placed = F.filter(passage, lambda word, i: F.array_contains("words", F.get(passage, i - 1)))
+        return F.when(F.size(F.array_except("names", placed)) == 0, F.size(F.array_intersect(passage, "words")))
 
     def shared(start: Column) -> Column:
-        passage = F.slice("around", start, F.col("width"))
-        return F.when(F.size(F.array_except("names", passage)) == 0, F.size(F.array_intersect(passage, "words")))
+        return let(F.slice("around", start, F.col("width")), count)
 
     return F.array_max(F.transform(F.sequence(F.greatest(F.col("at") - F.col("width") + 1, F.lit(1)), "at"), shared))
 

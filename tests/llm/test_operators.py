@@ -386,6 +386,12 @@ def test_notices_of_other_licenses_get_no_label(spark):
         "This work is licensed under the GNU Public License, version 3": "gpl",
         "This Source Code Form is subject to the terms of the Eclipse Public License": "",
         "This Source Code Form is subject to the terms of the Mozilla Public License": "mpl",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and "
+        "accompanying documentation covered by this license to use, reproduce, display, distribute, execute, and transmit it": "",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted": "",
+        "to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, "
+        "publish, distribute, sublicense, and/or sell copies of the Software": "mit",
+        "Wir fahren mit dem Zug. License released under the": "",
     }
     df = spark.createDataFrame(list(enumerate(named)), "doc_id long, text string")
     assert {r["doc_id"]: r["labels"] for r in licenses.scan(df).collect()} == dict(enumerate(named.values()))
