@@ -52,7 +52,7 @@ def with_position(df: DataFrame, order: Sequence[Column | str], name: str = "pos
     local_index = F.col(row) - F.shiftleft(F.col(part).cast("long"), 33)
     return (
         sorted_rows.join(F.broadcast(offsets), part)
-        .withColumn(name, (F.col("_start") + local_index + 1).cast("int"))
+        .withColumn(name, F.col("_start") + local_index + 1)
         .drop(part, row, "_start")
     )
 

@@ -212,7 +212,7 @@ def channel_timeline(spark: SparkSession, folder: str, channel: str = "app") ->
     create_message_table(spark, table, ["ch"], ["dt"])
     keyed.upsert(read_message_writes(spark, folder), table, write_position(), load=1)
     rows = keyed.partition_scan(spark, table, {"ch": channel})
-    return with_position(rows, ["dt"]).select("pos", "dt", "batch_no", "seq", "body", "cu", "sent")
+    return with_position(rows, ["dt"]).select(F.col("pos").cast("int"), "dt", "batch_no", "seq", "body", "cu", "sent")
 
 
 def channel_customer_timeline(spark: SparkSession, folder: str, channel: str = "app") -> DataFrame:
@@ -222,7 +222,7 @@ def channel_customer_timeline(spark: SparkSession, folder: str, channel: str = "
     create_message_table(spark, table, ["ch"], ["cu", "dt"])
     keyed.upsert(read_message_writes(spark, folder), table, write_position(), load=1)
     rows = keyed.partition_scan(spark, table, {"ch": channel})
-    return with_position(rows, ["cu", "dt"]).select("pos", "cu", "dt", "batch_no", "seq", "body", "sent")
+    return with_position(rows, ["cu", "dt"]).select(F.col("pos").cast("int"), "cu", "dt", "batch_no", "seq", "body", "sent")
 
 
 def compact_message_table(spark: SparkSession, folder: str) -> DataFrame:
