@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+from quire import storage
 from quire.functions.formatting import format_record
 from quire.operators import derived, keyed
 from quire.sources.readers import collection, read_table
@@ -98,6 +99,38 @@ def insert_values(spark: SparkSession, table: str, rows: Sequence[tuple]) -> int
     return load
 
 
+def _differing(spark: SparkSession, table: str, copy: str) -> DataFrame:
+    """Rows of ``table`` that ``copy`` lacks or holds with other values, with the copy's values in ``_old``."""
+    values = F.struct("name", "birth_date")
+    held = keyed.table_scan(spark, copy).select("id", values.alias("_old"))
+    now = keyed.table_scan(spark, table, keep_version=True).drop(keyed.ORIGIN)
+    return now.join(held, "id", "left").where(~F.col("_old").eqNullSafe(values))
+
+
+def sync_copy(spark: SparkSession, table: str, copy: str) -> DataFrame:
+    """Bring ``copy``, an older state of people ``table``, up to date; returns what differed.
+
+    One row per person: ``id, change`` (``added`` or ``changed``), the new
+    values and the copy's old ones.  Only differing rows are written, at their
+    write positions, so the copy can take further writes.  If the tables still
+    differ afterwards, because the copy has later writes of its own, this fails.
+    """
+    storage.ensure_checkpoint_dir(spark)
+    found = _differing(spark, table, copy).checkpoint()
+    if not found.isEmpty():
+        keyed.upsert(found, copy, F.col(keyed.VERSION), unique=True)
+        if not _differing(spark, table, copy).isEmpty():
+            raise ValueError(f"{copy} holds later writes than {table}")
+    return found.select(
+        "id",
+        F.when(F.col("_old").isNull(), "added").otherwise("changed").alias("change"),
+        "name",
+        "birth_date",
+        F.col("_old.name").alias("old_name"),
+        F.col("_old.birth_date").alias("old_birth_date"),
+    )
+
+
 def to_camel_case(name: str) -> str:
     head, *rest = name.split("_")
     return head + "".join(p[:1].upper() + p[1:] for p in rest)
