@@ -10,12 +10,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quire.plans import key_value, messages, novels, people, search, sentiment, starter, text_mining, user_jobs, verses
-from quire.streaming import events, visits, words
+from quire.plans import key_value, messages, novels, people, search, sentiment, starter, text_mining, user_jobs, verse_index, verses
+from quire.streaming import events, response_times, visits, words
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-MODULES = (verses, search, novels, messages, sentiment, people, key_value, starter, text_mining, user_jobs, words, events, visits)
+MODULES = (
+    verses, verse_index, search, novels, messages, sentiment, people, key_value, starter, text_mining, user_jobs, words, events,
+    response_times, visits,
+)
 
 
 def available() -> dict[str, Job]:
