@@ -198,10 +198,11 @@ def with_successors(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     n = RANGES * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ids = docs.select("doc_id")
-    # One number per range, whatever the table's size.
-    cuts = ids.agg(F.percentile_approx("doc_id", [i / n for i in range(1, n)], 100 * n)).first()[0] or []
-    cuts = np.unique(np.array(cuts, np.int64))
+    lowest = F.lit(-(2**63))
+    ids = docs.select("doc_id", F.coalesce("doc_id", lowest).alias("key")).repartitionByRange(n, "key").withColumn("range", F.spark_partition_id())
+    # One row per range, whatever the table's size.
+    bounds = ids.groupBy("range").agg(F.min("key").alias("low"), F.max("doc_id").alias("head")).orderBy("low").collect()
+    cuts = np.array([r["low"] for r in bounds[1:]], np.int64)
 
     def deal(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
@@ -209,10 +210,8 @@ def with_successors(docs: DataFrame) -> DataFrame:
             yield pa.array(keys, pa.int64())
 
     part = F.arrow_udf(deal, "long")(F.col("doc_id"))
-    heads = ids.select("doc_id", part.alias("range")).groupBy("range").agg(F.max("doc_id").alias("head")).collect()
-    heads = sorted((r["range"], r["head"]) for r in heads)
     # The first document of a range also ends the range above it, and the very first one the lowest range.
-    above = {head: heads[(i + 1) % len(heads)][0] for i, (_, head) in enumerate(heads)}
+    above = {r["head"]: (i + 1) % len(bounds) for i, r in enumerate(bounds)}
 
     def borrow(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
