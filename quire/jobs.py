@@ -11,7 +11,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from quire.plans import (
-    key_value, messages, novels, people, search, sentiment, spelling, starter, text_mining, topics, user_jobs, verse_index, verses,
+    key_value, messages, novels, people, quotations, search, sentiment, spelling, starter, text_mining, topics, user_jobs, verse_index,
+    verses,
 )
 from quire.streaming import events, response_times, visits, words
 
@@ -19,7 +20,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 MODULES = (
     verses, verse_index, search, novels, messages, sentiment, people, key_value, starter, text_mining, user_jobs, words, events,
-    response_times, visits, spelling, topics,
+    response_times, visits, spelling, topics, quotations,
 )
 
 
