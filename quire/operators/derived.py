@@ -22,6 +22,8 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 from quire.operators import keyed
 
 HOLDS = "_holds"
+#: Rows of the table whose entries are sorted by one task.
+ROWS_PER_FILE = 100_000
 Entries = Callable[[DataFrame], DataFrame]
 
 
@@ -63,8 +65,8 @@ def refresh(spark: SparkSession, table: str, index: str, entries: Entries) -> No
         return
     key = list(keyed.key_spec(spark, table).key)
     after = _current(spark, table, sorted(stored))
+    written = spark.table(table).where(F.col(keyed.ACCEPTED) & F.col(keyed.LOAD).isin(sorted(stored - known)))
     if known:
-        written = spark.table(table).where(F.col(keyed.ACCEPTED) & F.col(keyed.LOAD).isin(sorted(stored - known)))
         touched = written.select(*key).distinct()
         after = after.join(touched, key, "left_semi")
         values = [c for c in after.columns if c not in (*key, keyed.VERSION)]
@@ -80,7 +82,8 @@ def refresh(spark: SparkSession, table: str, index: str, entries: Entries) -> No
         rows = entries(after).withColumn(HOLDS, F.lit(True))
     # One load stands for all that are new; the others get an empty partition, so that the index knows them.
     *others, last = sorted(stored - known)
-    keyed.upsert(rows, index, F.col(keyed.VERSION), load=last, unique=True, ordered=True)
+    files = written.count() // ROWS_PER_FILE
+    keyed.upsert(rows, index, F.col(keyed.VERSION), load=last, unique=True, ordered=True, files=files)
     for load in others:
         spark.sql(f"ALTER TABLE {index} ADD IF NOT EXISTS PARTITION ({keyed.LOAD} = {load}, {keyed.ACCEPTED} = true)")
 

@@ -36,6 +36,14 @@ def test_index_follows_later_and_repeated_loads(spark, sf001, duck001, verse_tab
     assert_same(derived.index_scan(spark, index), duck001, verse_index.VERSE_INDEX_SQL)
 
 
+def test_a_verse_is_split_into_entries_without_a_shuffle(spark):
+    rows = [("abc", 1, 1, "The sea, the SEA; the ship"), ("abc", 1, 2, ""), ("abc", 1, 3, None), ("abc", 1, 4, "a " * 3000)]
+    found = verses.token_entries(spark.createDataFrame([(*r, r[2]) for r in rows], "book string, chapter int, verse int, body string, _version long"))
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    got = {(r["verse"], r["word"]): r["positions"] for r in found.collect()}
+    assert got == {(1, "the"): [1, 3, 5], (1, "sea"): [2, 4], (1, "ship"): [6], (4, "a"): list(range(1, 3001))}
+
+
 SEARCHES = [
     (search.wildcard_search, {"pattern": "*ouse"}),
     (search.wildcard_search, {"pattern": "*"}),
