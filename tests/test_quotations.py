@@ -58,3 +58,12 @@ def test_quotations_of_the_novels(spark, sf001):
     assert all(r["words"] == len(r["text"].split(" ")) >= 5 and r["verses"] >= 1 for r in rows)
     assert len({(r["filename"], r["line_no"], r["pos"]) for r in rows}) == len(rows)
     print(len(rows), rows[:3])
+
+
+def test_a_phrase_that_both_sides_repeat_is_met_once_per_place(spark):
+    """40,000 places and 40,000 verses share one phrase; their pairs would be 1.6 billion rows."""
+    n = 40_000
+    lines = spark.range(2 * n).selectExpr("'one' AS filename", "id AS line_no", "if(id % 2 = 0, 'and it came to pass', '') AS line")
+    verses = spark.range(n).selectExpr("'abc' AS book", "1 AS chapter", "int(id) + 1 AS verse", "concat('v', id, ' And it came to pass, w', id) AS body")
+    found = quotations.quotations(lines, verses).groupBy("words", "text", "verses", "book", "chapter", "verse").count().collect()
+    assert [tuple(r) for r in found] == [(5, "and it came to pass", n, "abc", 1, 1, n)]
