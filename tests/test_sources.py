@@ -60,3 +60,15 @@ def test_delimited_file_keeps_values_as_written(spark, tmp_path):
     codes = delimited_file(spark, str(tmp_path / "codes.tsv"), "code string, name string")
     assert sorted(tuple(r) for r in codes.collect()) == [("Aaa", "First Book "), ("Bbb", "Second Böok ")]
     assert sorted(tuple(r) for r in book_names(codes).collect()) == [("aaa", "First Book"), ("bbb", "Second Böok")]
+
+
+def test_numbering_lines_does_not_shuffle_them(spark, tmp_path):
+    (tmp_path / "a.txt").write_text("one\ntwo\n")
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        plan = text_lines(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
